@@ -1,4 +1,4 @@
-"""Expressions on numeric values.
+"""Literals, and expressions on numeric values.
 
 They are applied to a hundred columns at a time, so they are SQL text: Spark then parses each one
 in a single call instead of receiving it node by node.
@@ -9,15 +9,25 @@ import sys
 from collections.abc import Iterable
 
 
-def double(value: float) -> str:
-    """A literal that parses back to exactly this double. NaN, which means missing, gives null."""
-    if math.isnan(value):
+def double(value: float | None) -> str:
+    """A literal that parses back to exactly this double. None and NaN give null."""
+    if value is None or math.isnan(value):
         return "CAST(NULL AS DOUBLE)"
     if math.isinf(value):
         return f"CAST('{value}' AS DOUBLE)"
     return f"{float(value)!r}D"
 
 
+def text(value: str) -> str:
+    """A string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def quoted(name: str) -> str:
+    """A column name that may hold any character."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def finite(value: str) -> str:
     """The value, or null if it is NaN or infinite."""
     return f"CASE WHEN abs({value}) <= {double(sys.float_info.max)} THEN {value} END"
@@ -37,3 +47,8 @@ def pack(values: Iterable[str]) -> str:
 def count_nulls(values: Iterable[str]) -> str:
     """How many of a row's values are null."""
     return " + ".join(f"CAST({value} IS NULL AS INT)" for value in values)
+
+
+def membership(conditions: Iterable[str]) -> str:
+    """An array that says for each condition whether it holds."""
+    return f"array({', '.join(f'({condition}) IS TRUE' for condition in conditions)})"

@@ -1,6 +1,7 @@
 """Moving between Arrow batches and NumPy arrays inside a task."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,14 @@ def _group_starts(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], changes]))
 
 
+def split_by(rows: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:
+    """The key values and the rows of each group in a chunk."""
+    if keys:
+        rows = rows.sort_by([(key, "ascending") for key in keys])
+    for start, end in pairwise([*_group_starts(rows, keys), rows.num_rows]):
+        yield tuple(rows[key][start].as_py() for key in keys), rows.slice(start, end - start)
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.Table, np.ndarray]]:

@@ -14,14 +14,14 @@ from lagwright.schema import ENCODED_KEYS, HISTORY_COLUMNS, MEAN_COLUMNS
 from lagwright.session import concurrently
 
 
-def with_features(panel: DataFrame) -> DataFrame:
+def with_features(panel: DataFrame, lag_steps: bool = False) -> DataFrame:
     """Add the leakage-free features: no value depends on a target of a later step."""
     df, means = concurrently(
         panel.sparkSession,
-        lambda: with_history(panel).withColumns({"group_id": group_id(), **trend()}),
+        lambda: with_history(panel, lag_steps=lag_steps),
         lambda: point_in_time_means(target_totals(panel, "ts_index")),
     )
-    return attach_by_label(df, means, ["ts_index"])
+    return attach_by_label(df, means, ["ts_index"]).withColumns({"group_id": group_id(), **trend()})
 
 
 def with_features_as_coded(stacked: DataFrame) -> DataFrame:

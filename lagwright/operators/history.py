@@ -32,12 +32,10 @@ def past_targets(series: WindowSpec, reach: int = HISTORY_ROWS, nearest: int = 1
     return F.reverse(F.expr("collect_list(coalesce(y_target, double('NaN')))").over(frame))
 
 
-def with_past(
-    df: DataFrame, keys: Sequence[str] = SERIES_KEYS, reach: int = HISTORY_ROWS
-) -> DataFrame:
-    """Add ``past``, the targets of the ``reach`` rows before each row of a series."""
-    return in_series(df, keys).look_back(
-        reach, ["y_target"], lambda series: {"past": past_targets(series, reach)}
+def with_past(df: DataFrame) -> DataFrame:
+    """Add ``past``, the targets that a row's lags and rolling statistics are made of."""
+    return in_series(df).look_back(
+        HISTORY_ROWS, ["y_target"], lambda series: {"past": past_targets(series)}
     )
 
 
@@ -46,9 +44,19 @@ def with_history(
     keys: Sequence[str] = SERIES_KEYS,
     lags: Sequence[int] = LAGS,
     windows: Sequence[int] = WINDOWS,
+    lag_steps: bool = False,
 ) -> DataFrame:
-    """Add ``lag_k``, ``rolling_mean_n`` and ``rolling_std_n``, with one shuffle and one sort."""
-    rows = with_past(df, keys, max([*lags, *windows]))
+    """Add ``lag_k``, ``rolling_mean_n`` and ``rolling_std_n``, with one shuffle and one sort.
+
+    With ``lag_steps``, ``lag_k_step`` tells which step each lag was taken from.
+    """
+    reach = max([*lags, *windows])
+
+    def columns(series: WindowSpec) -> dict[str, Column]:
+        steps = {f"lag_{k}_step": F.lag("ts_index", k).over(series) for k in lags if lag_steps}
+        return {"past": past_targets(series, reach), **steps}
+
+    rows = in_series(df, keys).look_back(reach, ["y_target"], columns)
     return rows.selectExpr("* EXCEPT (past)", *history_expressions("past", lags, windows))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from lagwright.functions.values import pack
+from lagwright.functions.values import membership, pack
 from lagwright.operators.batches import in_chunks, to_lists, to_matrix, to_vector
 from lagwright.operators.skew import SALT, salt_large_groups
 from lagwright.schema import fields
@@ -98,7 +98,6 @@ def weighted_moments(
 ) -> list[Moments]:
     """The moments of the rows with positive ``weight`` that meet each SQL condition, in one scan."""
     width, n_subsets = len(columns), len(subsets)
-    membership = f"array({', '.join(f'({subset}) <=> true' for subset in subsets)}) AS subsets"
 
     def per_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: Moments.empty(width))
@@ -110,9 +109,8 @@ def weighted_moments(
             flat = to_lists([total.flatten() for total in totals.values()])
             yield pa.record_batch({"subset": list(totals), "moments": flat})
 
-    partial = _weighted_rows(df, columns, membership).mapInArrow(
-        per_task, "subset long, moments array<double>"
-    )
+    rows = _weighted_rows(df, columns, f"{membership(subsets)} AS subsets")
+    partial = rows.mapInArrow(per_task, "subset long, moments array<double>")
     lanes = partial.withColumn("lane", F.spark_partition_id() % _LANES)
     collected = _reduce_groups(lanes, ["subset", "lane"], width).toArrow()
     totals = [Moments.empty(width)] * n_subsets

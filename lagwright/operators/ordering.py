@@ -8,6 +8,7 @@ the window runs per block, and the borrowed rows are dropped again. The result i
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -98,7 +99,7 @@ class OrderedGroups:
         An aggregate must be able to combine its own results, as sums, maxima and sketch unions do.
         """
 
-        def running(window: WindowSpec, end: int = 0 if inclusive else -1) -> dict[str, Column]:
+        def running(window: WindowSpec, end: int) -> dict[str, Column]:
             frame = window.rowsBetween(Window.unboundedPreceding, end)
             return {name: combine(name).over(frame) for name, combine in aggregates.items()}
 
@@ -107,8 +108,10 @@ class OrderedGroups:
         totals = self.blocks.groupBy(*self.keys, BLOCK).agg(
             *(combine(name).alias(name) for name, combine in aggregates.items())
         )
-        carried = totals.withColumns(running(self._across_blocks(), end=-1))
-        return self._per_block(carried, running).drop(BLOCK)
+        across = self._across_blocks()
+        carried = totals.withColumns({**running(across, 0), BLOCK: F.lead(BLOCK).over(across)})
+        columns = partial(running, end=0 if inclusive else -1)
+        return self._per_block(carried.dropna(subset=BLOCK), columns).drop(BLOCK)
 
     def rows_before_blocks(self, reach: int, reads: Sequence[str]) -> DataFrame:
         """The ``reach`` rows that precede each block in its group, labelled with that block."""

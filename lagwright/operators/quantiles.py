@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lagwright.functions.values import pack
+from lagwright.functions.values import membership, pack
 from lagwright.operators.batches import in_chunks, to_lists, to_matrix, to_vector
 from lagwright.session import block_rows
 
@@ -29,7 +29,7 @@ _LATER_BIN_BITS = 10
 
 
 class _Bracket(NamedTuple):
-    """The ``size`` values of a column and subset in ``[low, high]``; ``below`` more lie under."""
+    """The values of a column and subset in ``[low, high]``: ``size`` at most, ``below`` under."""
 
     subset: int
     column: int
@@ -73,80 +73,96 @@ def _bin_numbers(values: np.ndarray, bracket: _Bracket) -> np.ndarray:
     return ((_ordinals(values) - low) >> np.uint64(shift)).astype(np.int64)
 
 
-def _narrow(rows: DataFrame, wanted: dict[_Bracket, list[int]]) -> dict[_Bracket, list[int]]:
-    """Replace each bracket by those bins of its histogram that hold a wanted rank."""
-    brackets = list(wanted)
+def _histograms(rows: DataFrame, brackets: Sequence[_Bracket]) -> pa.Table:
+    """Count and extremes of the occupied bins of each bracket, in order. Their number is fixed."""
 
-    def histograms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def per_chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for inside in _values_inside(batches, brackets):
             parts = []
             for index, values in inside.items():
                 bins = _bin_numbers(values, brackets[index])
                 bins, first, n = np.unique(bins, return_index=True, return_counts=True)
-                parts.append((np.full(len(n), index), bins, n, values[first], values[first + n - 1]))
+                parts.append((np.full_like(n, index), bins, n, values[first], values[first + n - 1]))
             columns = [np.concatenate(column) for column in zip(*parts)]
             yield pa.record_batch(columns, names=["bracket", "bin", "n", "low", "high"])
 
-    bins = (
-        rows.mapInArrow(histograms, "bracket long, bin long, n long, low double, high double")
+    return (
+        rows.mapInArrow(per_chunk, "bracket long, bin long, n long, low double, high double")
         .groupBy("bracket", "bin")
         .agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
         .toArrow()
         .sort_by([("bracket", "ascending"), ("bin", "ascending")])
     )
-    owner, n, low, high = (to_vector(bins[name]) for name in ("bracket", "n", "low", "high"))
-    narrowed = defaultdict(list)
-    for index, bracket in enumerate(brackets):
-        start, end = owner.searchsorted([index, index + 1])
-        below = bracket.below + np.cumsum(n[start:end]) - n[start:end]
-        for rank in wanted[bracket]:
-            hit = below.searchsorted(rank, "right") - 1
-            at = start + hit
-            inner = bracket._replace(low=low[at], high=high[at], below=below[hit], size=n[at])
-            narrowed[inner].append(rank)
-    return narrowed
-
-
-def _gather(
-    rows: DataFrame, wanted: dict[_Bracket, list[int]]
-) -> dict[tuple[int, int, int], float]:
-    """Send the values of each small bracket to one task, and read the wanted ranks off."""
-    brackets = list(wanted)
-
-    def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for inside in _values_inside(batches, brackets):
-            yield pa.record_batch({"bracket": list(inside), "values": to_lists([*inside.values()])})
-
-    def pick(group: pa.Table) -> pa.Table:
-        index = group["bracket"][0].as_py()
-        ranks = np.array(wanted[brackets[index]])
-        values = np.sort(to_vector(pc.list_flatten(group["values"])))[ranks - brackets[index].below]
-        return pa.table({"bracket": [index] * len(ranks), "rank": ranks, "value": values})
-
-    picked = (
-        rows.mapInArrow(slices, "bracket long, values array<double>")
-        .groupBy("bracket")
-        .applyInArrow(pick, "bracket long, rank long, value double")
-    )
-    return {(*brackets[index][:2], rank): value for index, rank, value in picked.collect()}
-
-
-def _order_statistics(
-    rows: DataFrame, wanted: dict[_Bracket, list[int]]
-) -> dict[tuple[int, int, int], float]:
-    """The value at every wanted 0-based rank, by subset, column and rank."""
-    limit = _VALUES_PER_BLOCK_ROW * block_rows(rows.sparkSession)
-    found, small = {}, defaultdict(list)
-    while wanted:
-        large = defaultdict(list)
-        for bracket, ranks in wanted.items():
-            for rank in ranks:
-                if bracket.low == bracket.high:
-                    found[bracket.subset, bracket.column, rank] = bracket.low
+
+
+def _ranks_around(probabilities: np.ndarray, n_values: int) -> list[int]:
+    """The ranks on either side of each quantile, and the last rank."""
+    positions = np.append(probabilities, 1.0) * (n_values - 1)
+    return sorted({*map(int, np.floor(positions)), *map(int, np.ceil(positions))}) if n_values else []
+
+
+class _RankSearch:
+    """Finds the order statistics on either side of each quantile.
+
+    ``ranks`` holds the 0-based ranks sought in each bracket. They depend on the number of non-null
+    values, so a bracket that spans a whole column gets them once a scan has counted it.
+    """
+
+    def __init__(self, rows: DataFrame, probabilities: np.ndarray):
+        self.rows = rows
+        self.probabilities = probabilities
+        self.ranks: dict[_Bracket, list[int]] = defaultdict(list)
+        self.found: dict[tuple[int, int], dict[int, float]] = defaultdict(dict)
+
+    def run(self, brackets: list[_Bracket]) -> dict[tuple[int, int], dict[int, float]]:
+        """Values by subset and column, then by rank. The last rank is always among them."""
+        limit = _VALUES_PER_BLOCK_ROW * block_rows(self.rows.sparkSession)
+        while large := [bracket for bracket in brackets if bracket.size > limit]:
+            brackets = [bracket for bracket in brackets if bracket.size <= limit]
+            brackets += self._narrow(large)
+        if brackets:
+            self._gather(brackets)
+        return self.found
+
+    def _narrow(self, brackets: list[_Bracket]) -> list[_Bracket]:
+        """The bins of the brackets' histograms that hold a rank and more than one value."""
+        bins = _histograms(self.rows, brackets)
+        owner, n, low, high = (to_vector(bins[name]) for name in ("bracket", "n", "low", "high"))
+        narrowed = set()
+        for index, bracket in enumerate(brackets):
+            start, end = owner.searchsorted([index, index + 1])
+            below = bracket.below + np.cumsum(n[start:end]) - n[start:end]
+            ranks = self.ranks.pop(bracket, None)
+            for rank in ranks or _ranks_around(self.probabilities, n[start:end].sum()):
+                hit = below.searchsorted(rank, "right") - 1
+                at = start + hit
+                if low[at] == high[at]:
+                    self.found[bracket[:2]][rank] = low[at]
                 else:
-                    (large if bracket.size > limit else small)[bracket].append(rank)
-        wanted = _narrow(rows, large) if large else {}
-    return found | _gather(rows, small) if small else found
+                    inner = _Bracket(*bracket[:2], low[at], high[at], below[hit], n[at])
+                    self.ranks[inner].append(rank)
+                    narrowed.add(inner)
+        return sorted(narrowed)
+
+    def _gather(self, brackets: list[_Bracket]) -> None:
+        """Send the values of each small bracket to one task, and read its ranks off."""
+        sought, probabilities = [self.ranks[bracket] for bracket in brackets], self.probabilities
+
+        def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for inside in _values_inside(batches, brackets):
+                yield pa.record_batch({"bracket": [*inside], "values": to_lists([*inside.values()])})
+
+        def pick(group: pa.Table) -> pa.Table:
+            index = group["bracket"][0].as_py()
+            values = np.sort(to_vector(pc.list_flatten(group["values"])))
+            ranks = np.array(sought[index] or _ranks_around(probabilities, len(values)))
+            picked = values[ranks - brackets[index].below]
+            return pa.table({"bracket": [index] * len(ranks), "rank": ranks, "value": picked})
+
+        gathered = self.rows.mapInArrow(slices, "bracket long, values array<double>")
+        picks = gathered.groupBy("bracket").applyInArrow(pick, "bracket long, rank long, value double")
+        for index, rank, value in picks.collect():
+            self.found[brackets[index][:2]][rank] = value
 
 
 def exact_quantiles(
@@ -160,30 +176,17 @@ def exact_quantiles(
     ``subsets`` are SQL conditions, which may overlap; they all share the same scans. Nulls are
     skipped, other values must be finite, and a column without values gives NaN.
     """
-    membership = f"array({', '.join(f'({subset}) <=> true' for subset in subsets)}) AS subsets"
-    rows = df.selectExpr(f"{pack(columns)} AS values", membership)
-    counts = _count_values(df, columns, membership, len(subsets))
-    positions = np.multiply.outer(counts - 1, probabilities)
-    lower, upper = np.floor(positions).astype(int), np.ceil(positions).astype(int)
-    cells = [(int(subset), int(column)) for subset, column in np.argwhere(counts)]
-    wanted = {
-        _Bracket(*cell, -np.inf, np.inf, 0, counts[cell]): sorted({*lower[cell], *upper[cell]})
-        for cell in cells
-    }
-    value_at = _order_statistics(rows, wanted)
-    quantiles = np.full(positions.shape, np.nan)
-    for cell in cells:
-        low, high = (np.array([value_at[*cell, r] for r in side[cell]]) for side in (lower, upper))
-        quantiles[cell] = low + (high - low) * (positions[cell] - lower[cell])
-    return quantiles.swapaxes(1, 2)
-
-
-def _count_values(
-    df: DataFrame, columns: Sequence[str], membership: str, n_subsets: int
-) -> np.ndarray:
-    """The number of non-null values, by subset and column."""
-    per_column = F.expr(f"array({', '.join(f'count({column})' for column in columns)})")
-    counts = np.zeros((n_subsets, len(columns)), dtype=int)
-    for member, n in df.groupBy(F.expr(membership)).agg(per_column).collect():
-        counts[member] += n
-    return counts
+    sizes = df.selectExpr(*(f"count_if({subset})" for subset in subsets)).first()
+    whole_columns = [
+        _Bracket(subset, column, -np.inf, np.inf, 0, size)
+        for subset, size in enumerate(sizes)
+        for column in range(len(columns))
+    ]
+    rows = df.selectExpr(f"{pack(columns)} AS values", f"{membership(subsets)} AS subsets")
+    found = _RankSearch(rows, np.array(probabilities)).run(whole_columns)
+    quantiles = np.full((len(subsets), len(probabilities), len(columns)), np.nan)
+    for (subset, column), value_at in found.items():
+        ranks, values = zip(*sorted(value_at.items()))
+        positions = np.multiply(probabilities, ranks[-1])
+        quantiles[subset, :, column] = np.interp(positions, ranks, values)
+    return quantiles

@@ -8,7 +8,7 @@ again for every model.
 """
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -95,6 +95,11 @@ class TrainingSummary:
         """The weighted mean target; NaN without a positively weighted row."""
         return self.moments.mean[-1] if self.moments.weight else np.nan
 
+    def including(self, rows: DataFrame) -> "TrainingSummary":
+        """The summary with further complete rows in its moments. Scaling and bounds stay."""
+        (added,) = weighted_moments(rows, [*self.scaler.inputs, "y_target"])
+        return replace(self, moments=self.moments + added)
+
     def solve(self, alpha: float = ALPHA, without: Collection[str] = ()) -> RidgeModel:
         """The model for one penalty. Inputs in ``without`` are left out and get coefficient 0."""
         scaler, moments = self.scaler, self.moments

@@ -52,18 +52,23 @@ class Lookup:
         """The table, marked for broadcast if it is small enough."""
         return F.broadcast(self.table) if self.fits_broadcast else self.table
 
-    def attach(self, rows: DataFrame, keys: Sequence[str], salt_by: str = "id") -> DataFrame:
-        """Left-join the table to ``rows``: by broadcast if it fits, else by a salted shuffle."""
+    def attach(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "left", salt_by: str = "id"
+    ) -> DataFrame:
+        """Join the table to ``rows``: by broadcast if it fits, else by a salted shuffle.
+
+        ``how`` is a left, inner, semi or anti join. ``salt_by`` tells the rows of a group apart.
+        """
         if self.fits_broadcast:
-            return join_on_keys(rows, self.hinted, keys, "left")
+            return join_on_keys(rows, self.hinted, keys, how)
         salted, copies = spread(rows, self.table, keys, salt_by)
-        return join_on_keys(salted, copies, [*keys, SALT], "left").drop(SALT)
+        return join_on_keys(salted, copies, [*keys, SALT], how).drop(SALT)
 
 
-def large_groups(df: DataFrame, keys: Sequence[str]) -> Lookup | None:
+def large_groups(df: DataFrame, keys: Sequence[str], limit: int | None = None) -> Lookup | None:
     """The keys and sizes of the groups that are too large for one task, if there are any."""
     sizes = df.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
-    large = sizes.where(f"{GROUP_ROWS} > {block_rows(df.sparkSession)}")
+    large = sizes.where(f"{GROUP_ROWS} > {limit or block_rows(df.sparkSession)}")
     return None if large.isEmpty() else Lookup.of(large)
 
 

@@ -4,11 +4,11 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lagwright.functions.keys import split_name
 from lagwright.functions.values import double, pack
 from lagwright.operators.feature_sets import with_features_as_coded
+from lagwright.operators.profiling import column_ranges
 from lagwright.operators.releases import usable_truths
 from lagwright.operators.ridge import ALPHA, RidgeModel, fit_ridge, predict_per_group
 from lagwright.operators.scaling import fit_scaler
@@ -25,6 +25,7 @@ from lagwright.sources.submission_files import write_submission
 from lagwright.sources.tables import read_panels, read_releases
 
 MODEL_FOLDER = "model"
+FORECAST_FOLDER = "forecast_details"
 SUBMISSION_FOLDER = "submission"
 RANGE_REPORT_FOLDER = "range_report"
 
@@ -34,6 +35,13 @@ AS_CODED_INPUTS = (*MODEL_INPUTS, "code_mean", "sub_category_mean")
 logger = logging.getLogger(__name__)
 
 
+def submit(forecasts: DataFrame, folder: str) -> DataFrame:
+    """Store forecasts with their details, write the CSV submission from them, and return them."""
+    stored = overwrite_table(forecasts, f"{folder}/{FORECAST_FOLDER}")
+    write_submission(stored, f"{folder}/{SUBMISSION_FOLDER}")
+    return stored
+
+
 def prediction_range(model: RidgeModel, forecasts: DataFrame) -> DataFrame:
     """One row with the training target range beside the range of the predictions."""
     return forecasts.selectExpr(
@@ -112,27 +120,19 @@ def feature_clip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     A high share means that the model sees little of what that input really holds.
     """
     tables = store_features(*read_panels(spark, data_dir))
-    train, test = (
-        table.selectExpr(f"posexplode({pack(MODEL_INPUTS)}) AS (input, value)") for table in tables
-    )
-    extremes = train.groupBy("input").agg(F.min("value"), F.max("value")).orderBy("input").collect()
-    low, high = (
-        f"get({pack(double(row[side]) for row in extremes)}, input)" for side in (1, 2)
-    )
-    counted = test.groupBy("input").agg(
-        F.min("value").alias("test_min"),
-        F.max("value").alias("test_max"),
-        F.expr("count_if(value IS NULL) AS n_imputed"),
-        F.expr(f"count_if(value < {low}) AS n_below"),
-        F.expr(f"count_if(value > {high}) AS n_above"),
-        F.count("*").alias("n_rows"),
-    )
-    return counted.selectExpr(
-        f"array{MODEL_INPUTS}[input] AS feature",
-        f"{low} AS train_min",
-        f"{high} AS train_max",
-        "* EXCEPT (input, n_rows)",
-        "(n_imputed + n_below + n_above) / n_rows AS altered_share",
+    rows = []
+    for name, *bounds in column_ranges(tables.train, MODEL_INPUTS).collect():
+        low, high = map(double, bounds)
+        rows.append(
+            f"""named_struct(
+                'feature', '{name}', 'train_min', {low}, 'train_max', {high},
+                'test_min', double(min({name})), 'test_max', double(max({name})),
+                'n_imputed', count(*) - count({name}),
+                'n_below', count_if({name} < {low}), 'n_above', count_if({name} > {high}))"""
+        )
+    totals = tables.test.selectExpr(f"array({', '.join(rows)}) AS each", "count(*) AS n_rows")
+    return totals.selectExpr("inline(each)", "n_rows").selectExpr(
+        "* EXCEPT (n_rows)", "try_divide(n_imputed + n_below + n_above, n_rows) AS altered_share"
     )
 
 

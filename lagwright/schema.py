@@ -44,6 +44,24 @@ MEAN_COLUMNS = tuple(f"{prefix}_mean" for prefix in ENCODED_KEYS.values())
 
 MODEL_INPUTS = ("horizon", *RAW_FEATURES, *HISTORY_COLUMNS, *TREND_COLUMNS, *MEAN_COLUMNS)
 
+ROLES = {
+    "id": ("id", "group_id"),
+    "key": SERIES_KEYS,
+    "order": ("ts_index",),
+    "raw": RAW_FEATURES,
+    "target": ("y_target",),
+    "weight": ("weight",),
+    "lag": LAG_COLUMNS,
+    "rolling": ROLLING_COLUMNS,
+    "trend": TREND_COLUMNS,
+    "mean": MEAN_COLUMNS,
+}
+
+
+def column_role(name: str) -> str:
+    """What a column of the feature tables is for."""
+    return next(role for role, names in ROLES.items() if name in names)
+
 
 def fields(data_type: DataType, *names: str) -> list[StructField]:
     """Nullable fields of one type."""
@@ -81,6 +99,12 @@ SUBMISSION_LINE_SCHEMA = StructType(
 )
 SUBMISSION_SCHEMA = StructType(fields(LongType(), "submission_id"))
 FOLD_SCHEMA = StructType(fields(LongType(), "fold_id", "cutoff_ts", "gap_steps", "span_steps"))
+STEP_TOTALS_SCHEMA = StructType(
+    fields(StringType(), "key_column", "label")
+    + fields(LongType(), "ts_index")
+    + fields(DoubleType(), "target_sum")
+    + fields(LongType(), "target_count")
+)
 FORECAST_SCHEMA = StructType(fields(StringType(), "id") + fields(DoubleType(), "prediction"))
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType
 
 from lagwright.operators.batches import to_vector
-from lagwright.operators.ridge import RidgeModel
+from lagwright.operators.moments import Moments
+from lagwright.operators.ridge import RidgeModel, TrainingSummary
 from lagwright.operators.scaling import STATISTICS, Scaler
 from lagwright.schema import fields
 from lagwright.sources.store import Table, Versions
@@ -50,3 +51,32 @@ def load_model(spark: SparkSession, root: str, before: int | None = None) -> Rid
     scaler = Scaler(tuple(table["term"].to_pylist()[:-1]), *statistics[:, :-1])
     target_min, *_, target_max = statistics[:, -1]
     return RidgeModel(scaler, coefficients[:-1], coefficients[-1], target_min, target_max)
+
+
+class SavedFits:
+    """Numbered models with the moments behind them, from which fitting can be continued."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.models = Table(spark, f"{folder}/model", MODEL_SCHEMA)
+        self._moments = Table(spark, f"{folder}/moments", StructType.fromDDL("flat array<double>"))
+
+    def versions(self) -> list[int]:
+        """The numbers of the complete fits."""
+        return list(self.models.committed())
+
+    def save(self, summary: TrainingSummary, alpha: float, number: int) -> None:
+        """Solve and save a model. It is committed last, so its moments are always there."""
+        flat = small_table(self.spark, [(summary.moments.flatten(),)], self._moments.schema)
+        self._moments.write(flat, number)
+        save_model(self.spark, summary.solve(alpha), self.models.root, number)
+
+    def model(self, before: int | None = None) -> RidgeModel:
+        """The newest model, or the newest below a number."""
+        return load_model(self.spark, self.models.root, before)
+
+    def load(self, before: int) -> TrainingSummary:
+        """The summary behind the newest model below a number."""
+        model = self.model(before)
+        moments = Moments.from_flat(np.array(self._moments.read(before).first().flat))
+        return TrainingSummary(model.scaler, moments, model.target_min, model.target_max)

@@ -59,8 +59,8 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir.rstrip("/") if output_dir else scratch_folder(spark)
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, *partition_by: str) -> DataFrame:
     """Compute a DataFrame once, and return it as a scan of the stored result."""
     path = f"{scratch_folder(df.sparkSession)}/rows"
-    parquet_writer(df).save(path)
+    parquet_writer(df).partitionBy(*partition_by).save(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -64,14 +64,17 @@ class Versions:
 class Table(Versions):
     """Versions of a Parquet table: either each replaces the last, or together they form a log."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType, partition_by: Sequence[str] = ()
+    ):
         super().__init__(spark, root)
         self.schema = schema
+        self.partition_by = partition_by
 
     def write(self, df: DataFrame, number: int | None = None) -> DataFrame:
         """Publish rows as a version, and return that version as stored."""
-        folder = self.publish(parquet_writer(df.selectExpr(*self.schema.names)).save, number)
-        return read_folders(self.spark, [folder], self.schema)
+        writer = parquet_writer(df.selectExpr(*self.schema.names)).partitionBy(*self.partition_by)
+        return read_folders(self.spark, [self.publish(writer.save, number)], self.schema)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of the newest version; none if nothing was written yet."""
@@ -82,9 +85,9 @@ class Table(Versions):
         return read_folders(self.spark, list(self.committed(before).values()), self.schema)
 
 
-def overwrite_table(df: DataFrame, root: str) -> DataFrame:
+def overwrite_table(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``df`` the content of the table at ``root``, and return it as stored."""
-    return Table(df.sparkSession, root, df.schema).write(df)
+    return Table(df.sparkSession, root, df.schema, partition_by).write(df)
 
 
 class KeyedTable:

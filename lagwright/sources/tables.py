@@ -89,9 +89,11 @@ def read_panels(
     return train, test
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_feed(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Late rows, corrections and withdrawals for the training panel."""
-    return _read(spark, data_dir, "panel_feed", FEED_SCHEMA)
+    return _read(spark, data_dir, "panel_feed", FEED_SCHEMA, columns)
 
 
 def read_releases(spark: SparkSession, data_dir: str) -> DataFrame:
