@@ -164,7 +164,7 @@ def horizon_safe_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 def expanding_mean_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and mean of the targets of each training row's category and code at earlier steps."""
     train = read_train(spark, data_dir, OBSERVATION_COLUMNS)
-    encoded = with_point_in_time_means(train, counts=True)
+    encoded = with_point_in_time_means(train)
     return encoded.select("id", "category_count", "category_mean", "code_count", "code_mean")
 
 

@@ -173,6 +173,11 @@ def ridge_per_group(
     return predict_per_group(*tables, keys, fit_ridge(tables.train))
 
 
+def forecast_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The stored forecast of every test id, which a refit renews."""
+    return KeyedTable(spark, f"{output_dir}/forecasts", FORECAST_SCHEMA)
+
+
 def ridge_refit_with_releases(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -197,7 +202,7 @@ def ridge_refit_with_releases(
     (model, forecasts), (new_model, renewed) = concurrently(
         spark, lambda: forecast(train, test), forecast_with_releases
     )
-    table = KeyedTable(spark, f"{folder}/forecasts", FORECAST_SCHEMA)
+    table = forecast_table(spark, folder)
     save_model(spark, model, f"{folder}/{MODEL_FOLDER}", number=0)
     table.create(forecasts)
     save_model(spark, new_model, f"{folder}/{MODEL_FOLDER}")

@@ -22,7 +22,6 @@ from lagwright.operators.target_means import (
     point_in_time_means,
     target_totals,
 )
-from lagwright.plans.features import store_features
 from lagwright.schema import (
     HISTORY_COLUMNS,
     MODEL_INPUTS,
@@ -34,9 +33,8 @@ from lagwright.schema import (
 )
 from lagwright.session import concurrently
 from lagwright.sources.model_files import SavedFits
-from lagwright.sources.scratch import scratch_scope, stage
+from lagwright.sources.scratch import stage
 from lagwright.sources.store import Table
-from lagwright.sources.tables import small_table
 from lagwright.streaming.base import StreamJob
 
 _ROW_COLUMNS = ("id", *SERIES_KEYS, "ts_index")
@@ -55,21 +53,19 @@ class _LiveForecast(StreamJob):
         self.totals = Table(spark, f"{output_dir}/totals", STEP_TOTALS_SCHEMA)
         self.history = Table(spark, f"{output_dir}/history", _row_schema("y_target double, is_test int"))
 
-    def initialise(self, train: DataFrame) -> None:
-        """Fit the model to a raw training panel and store its history, unless that was done."""
+    def initialise(self, train: DataFrame, train_features: DataFrame) -> None:
+        """Store the raw panel's history and fit the model to its features, unless that was done."""
 
         def fit() -> None:
             if not self.fits.versions():
-                tables = store_features(train, small_table(self.spark, [], TEST_SCHEMA))
-                self.fits.save(*summarise(tables.train), ALPHA, 0)
-
-        with scratch_scope(self.spark):
-            concurrently(
-                self.spark,
-                fit,
-                lambda: self.totals.write(target_totals(train, "ts_index"), 0),
-                lambda: self.history.write(self._starting_history(flag_origin(train, False)), 0),
-            )
+                self.fits.save(*summarise(train_features), ALPHA, 0)
+
+        concurrently(
+            self.spark,
+            fit,
+            lambda: self.totals.write(target_totals(train, "ts_index"), 0),
+            lambda: self.history.write(self._starting_history(flag_origin(train, False)), 0),
+        )
 
     def _starting_history(self, train: DataFrame) -> DataFrame:
         return train
