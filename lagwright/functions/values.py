@@ -18,11 +18,6 @@ def double(value: float | None) -> str:
     return f"{float(value)!r}D"
 
 
-def text(value: str) -> str:
-    """A string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def quoted(name: str) -> str:
     """A column name that may hold any character."""
     return "`" + name.replace("`", "``") + "`"

@@ -39,7 +39,8 @@ def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
-def _group_starts(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
+def group_starts(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """The first row of each group, in rows that are sorted by ``keys``."""
     changes = np.zeros(rows.num_rows - 1, dtype=bool)
     for key in keys:
         codes = pc.dictionary_encode(rows[key].combine_chunks(), null_encoding="encode").indices
@@ -51,24 +52,5 @@ def split_by(rows: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Ta
     """The key values and the rows of each group in a chunk."""
     if keys:
         rows = rows.sort_by([(key, "ascending") for key in keys])
-    for start, end in pairwise([*_group_starts(rows, keys), rows.num_rows]):
+    for start, end in pairwise([*group_starts(rows, keys), rows.num_rows]):
         yield tuple(rows[key][start].as_py() for key in keys), rows.slice(start, end - start)
-
-
-def whole_groups(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
-) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """A partition sorted by ``keys``, in pieces of many whole groups, with each group's first row.
-
-    Unlike a grouped map, this lets one NumPy call serve many small groups.
-    """
-    unfinished = None
-    for rows in in_chunks(batches):
-        if unfinished is not None:
-            rows = pa.concat_tables([unfinished, rows])
-        starts = _group_starts(rows, keys)
-        if len(starts) > 1:
-            yield rows.slice(0, starts[-1]), starts[:-1]
-        unfinished = rows.slice(starts[-1])
-    if unfinished is not None:
-        yield unfinished, np.zeros(1, dtype=int)

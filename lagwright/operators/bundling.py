@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lagwright.functions.values import pack
-from lagwright.schema import RAW_FEATURES
+from lagwright.schema import RAW_FEATURES, ROLLING_COLUMNS, WINDOWS
 
 BUNDLE = "raw_features"
 
+_LONGEST_MEAN = f"rolling_mean_{max(WINDOWS)}"
 _ELEMENTS = {name: f"get({BUNDLE}, {index})" for index, name in enumerate(RAW_FEATURES)}
 
 
@@ -34,10 +35,16 @@ def unbundle(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def is_complete(columns: Sequence[str]) -> str:
-    """SQL for whether none of the columns is null, nor any raw feature if the bundle is listed."""
+    """SQL for whether none of the columns is null, nor any raw feature if the bundle is listed.
+
+    A filter derives the columns that it tests a second time. Of the rolling statistics it
+    therefore tests only the longest mean, which is null whenever another one is.
+    """
+    implied = set(ROLLING_COLUMNS) - {_LONGEST_MEAN} if _LONGEST_MEAN in columns else set()
     # A search for an absent value gives null exactly when the array holds a null.
     probes = (
-        f"array_contains({name}, double('NaN'))" if name == BUNDLE else name for name in columns
+        f"array_contains({name}, double('NaN'))" if name == BUNDLE else name
+        for name in columns
+        if name not in implied
     )
-    # One indivisible test, so that no part is pushed down and derives its column a second time.
     return f"NOT array_contains(array({', '.join(f'{probe} IS NULL' for probe in probes)}), true)"

@@ -2,15 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from lagwright.functions.history import history_expressions
 from lagwright.functions.keys import group_id, trend
-from lagwright.operators.history import with_history
-from lagwright.operators.target_means import (
-    attach_by_label,
-    point_in_time_means,
-    target_totals,
-    with_running_means,
-)
-from lagwright.schema import ENCODED_KEYS, HISTORY_COLUMNS, MEAN_COLUMNS
+from lagwright.operators.history import past_targets, with_history
+from lagwright.operators.running_means import by_group_id, with_running_means
+from lagwright.operators.target_means import attach_by_label, point_in_time_means, target_totals
+from lagwright.schema import HISTORY_ROWS
 from lagwright.session import concurrently
 
 
@@ -27,13 +24,11 @@ def with_features(panel: DataFrame, lag_steps: bool = False) -> DataFrame:
 def with_features_as_coded(stacked: DataFrame) -> DataFrame:
     """Add the features of the "as coded" variant, kept for models that were trained on them.
 
-    A series is one ``group_id``, and the target means run down the whole sorted table. That takes
-    several shuffles, so they move only the few columns involved, and the wide rows move once.
+    A series is one ``group_id``, and the target means run down the whole sorted table.
     """
-    row_key = ["is_test", "id"]
-    narrow = stacked.select(
-        *row_key, group_id().alias("group_id"), *ENCODED_KEYS, "ts_index", "y_target"
+    series = by_group_id(stacked)
+    rows = series.look_back(
+        HISTORY_ROWS, ["y_target"], lambda window: {"past": past_targets(window)}, keep_blocks=True
     )
-    derived = with_history(with_running_means(narrow), ["group_id"])
-    derived = derived.select(*row_key, "group_id", *HISTORY_COLUMNS, *MEAN_COLUMNS)
-    return stacked.join(derived.hint("merge"), row_key).withColumns(trend())
+    rows = with_running_means(series, rows).withColumns(trend())
+    return rows.selectExpr("* EXCEPT (past)", *history_expressions())

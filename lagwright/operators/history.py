@@ -63,18 +63,18 @@ def with_history(
 def horizon_safe_history(df: DataFrame) -> DataFrame:
     """Per id, the history features when a target becomes known only ``horizon`` steps later.
 
-    This is an as-of join within each series, done without a join: every row publishes the past
-    that ends with it at the step when it becomes known, and picks up the newest one published.
+    This is an as-of join within each series, done without a join. Every row publishes the past that
+    ends with it, and also reads the newest past that was published ``horizon`` steps before it.
     """
     ending_here = in_series(df).look_back(
         HISTORY_ROWS, ["y_target"], lambda series: {"past": past_targets(series, nearest=0)}
     )
-    events = ending_here.selectExpr(
+    events = ending_here.selectExpr("*", "explode(array(false, true)) AS is_reader").selectExpr(
         "id",
         *SERIES_KEYS,
-        """stack(2,
-                 try_add(ts_index, greatest(horizon, 1)), false, struct(ts_index, id, past),
-                 ts_index, true, NULL) AS (happens_at, is_reader, known)""",
+        "is_reader",
+        "if(is_reader, try_subtract(ts_index, greatest(horizon, 1)), ts_index) AS happens_at",
+        "if(is_reader, NULL, struct(ts_index, id, past)) AS known",
     )
     timeline = OrderedGroups.of(events, SERIES_KEYS, ["happens_at", "is_reader", "id"])
     readers = timeline.accumulate({"known": F.max}).where("is_reader")

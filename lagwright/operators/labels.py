@@ -7,6 +7,7 @@ from lagwright.functions.keys import label
 from lagwright.operators.ordering import OrderedGroups
 from lagwright.operators.skew import Lookup
 from lagwright.schema import TEXT_KEYS
+from lagwright.sources.scratch import stage
 
 
 def build_vocabulary(stacked: DataFrame) -> DataFrame:
@@ -24,8 +25,8 @@ def build_vocabulary(stacked: DataFrame) -> DataFrame:
         )
         .withColumn("place", F.lit(1))
     )
-    ranked = OrderedGroups.in_ranges(counted, ["key_column"], ["label"]).accumulate({"place": F.sum})
-    return ranked.selectExpr(
+    in_order = OrderedGroups.of(stage(counted), ["key_column"], ["label"])
+    return in_order.accumulate({"place": F.sum}).selectExpr(
         "key_column",
         "label",
         "CAST(place - 1 AS INT) AS label_index",

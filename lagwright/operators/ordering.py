@@ -2,27 +2,31 @@
 
 A plain window sends a whole group to one task. Here a group that is too large for that is cut
 into blocks of consecutive rows. Each block borrows the little it needs from the blocks before it,
-the window runs per block, and the borrowed rows are dropped again. The result is the same.
+the window runs per block, and the borrowed rows are dropped again. The result is the same, and the
+full rows are still read and shuffled only once.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from lagwright.operators.skew import GROUP_ROWS, MAX_PIECES, join_on_keys, large_groups
+from lagwright.operators.skew import MAX_PIECES
 from lagwright.session import block_rows
-from lagwright.sources.scratch import stage
 
 BLOCK = "_block"
-BORROWED = "_borrowed"
 
+_BORROWED = "_borrowed"
+_SAMPLES_PER_BLOCK = 20
 
-def ascending(columns: Sequence[str]) -> list[Column]:
-    """The sort order used throughout: ascending, text by code point, nulls last."""
+WindowColumns = Callable[[WindowSpec], dict[str, Column]]
+
+
+def nulls_last(columns: Sequence[str]) -> list[Column]:
+    """The order in which rows are presented: ascending, text by code point, nulls last."""
     return [F.asc_nulls_last(column) for column in columns]
 
 
@@ -31,64 +35,88 @@ def last_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int =
 
     Spark applies the limit in every task before it shuffles, so a large group does no harm.
     """
-    backwards = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_first, order))
+    backwards = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
     ranked = df.withColumn("_from_end", F.row_number().over(backwards))
     return ranked.where(f"_from_end <= {n}").drop("_from_end")
 
 
-def _range_blocks(df: DataFrame, order: Sequence[str], n_blocks: int | None = None) -> DataFrame:
-    """Number consecutive ranges of the order. Their bounds are sampled, so storing pins them."""
-    count = [] if n_blocks is None else [n_blocks]
-    ranges = df.repartitionByRange(*count, *ascending(order))
-    return stage(ranges.withColumn(BLOCK, F.spark_partition_id()))
+def _cut(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], size: float
+) -> tuple[Column, Column]:
+    """Cut groups about every ``size`` rows: whether a row's group has a cut, and the row's block.
+
+    The cuts are sampled once and become a literal. A row's block thus depends on that row alone,
+    and is the same in every branch of a plan and in every retry of a task. Groups are told apart
+    by a hash, since a collision only cuts a group that had no need of it.
+    """
+    group = F.xxhash64(F.lit(0), *keys).alias("group")
+    sample = df.select(group, *order).sample(min(_SAMPLES_PER_BLOCK / size, 1.0), seed=0)
+    number = F.row_number().over(Window.partitionBy("group").orderBy(*order))
+    chosen = (
+        sample.select("group", F.to_json(F.struct("*")).alias("place"), number.alias("number"))
+        .where(F.col("number") % _SAMPLES_PER_BLOCK == 0)
+        .collect()
+    )
+    as_json = F.lit(f"[{','.join(cut.place for cut in chosen)}]")
+    cuts, place = F.sort_array(F.from_json(as_json, ArrayType(sample.schema))), F.struct(group, *order)
+
+    def bisect(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
+
+    strides = [1 << bit for bit in reversed(range(len(chosen).bit_length() or 1))]
+    cut_groups = [F.expr(f"{value}L") for value in {cut.group for cut in chosen}]
+    return group.isin(cut_groups), F.aggregate(F.lit(strides), F.lit(0), bisect)
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys`` and ordered, without ties, by ``order``.
 
-    ``whole`` holds the groups that were left in one piece and ``blocks`` those that were cut.
+    If any group was cut, all ``rows`` have a block number and ``is_cut`` picks the cut groups.
     """
 
+    rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    whole: DataFrame | None
-    blocks: DataFrame | None
+    is_cut: Column | None = None
 
     @classmethod
-    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Count the groups and cut only the large ones. Suits many groups, such as series."""
-        large = large_groups(df, keys)
-        if large is None:
-            return cls(keys, order, df, None)
-        n_rows = large.table.agg(F.sum(GROUP_ROWS)).first()[0]
-        n_blocks = min(math.ceil(2 * n_rows / block_rows(df.sparkSession)), MAX_PIECES)
-        to_cut = join_on_keys(df, large.hinted, keys, "left_semi")
-        whole = join_on_keys(df, large.hinted, keys, "left_anti")
-        return cls(keys, order, whole, _range_blocks(to_cut, [*keys, *order], n_blocks))
-
-    @classmethod
-    def in_ranges(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Cut everything. Suits a few large groups, or no keys at all."""
-        return cls(keys, order, None, _range_blocks(df, [*keys, *order]))
+    def of(
+        cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], fineness: int = 2
+    ) -> "OrderedGroups":
+        """Count the groups, and cut the large ones into ``fineness`` blocks per task-load."""
+        limit = block_rows(df.sparkSession)
+        sizes = df.groupBy(*keys).count()
+        n_rows, largest = sizes.selectExpr("sum(count)", "zeroifnull(max(count))").first()
+        if largest <= limit:
+            return cls(df, keys, order)
+        size = max(limit / fineness, n_rows / MAX_PIECES)
+        is_cut, block = _cut(df, keys, order, size)
+        return cls(df.withColumn(BLOCK, F.when(is_cut, block).otherwise(0)), keys, order, is_cut)
 
     @classmethod
     def by_step(cls, df: DataFrame, keys: Sequence[str], step: str) -> "OrderedGroups":
         """Cut groups that have at most one row per integer ``step`` into spans of steps."""
-        span = F.expr(f"{step} DIV {block_rows(df.sparkSession)}")
-        return cls(keys, [step], None, df.withColumn(BLOCK, span))
+        rows = df.withColumn(BLOCK, F.expr(f"{step} DIV {block_rows(df.sparkSession)}"))
+        return cls(rows, keys, [step], F.lit(True))
+
+    @property
+    def blocks(self) -> DataFrame:
+        """The rows of the groups that were cut."""
+        return self.rows.where(self.is_cut)
+
+    @property
+    def piece_keys(self) -> list[str]:
+        """The columns that divide the rows into pieces that fit in a task."""
+        return [*self.keys] if self.is_cut is None else [*self.keys, BLOCK]
 
     def look_back(
-        self,
-        reach: int,
-        reads: Sequence[str],
-        columns: Callable[[WindowSpec], dict[str, Column]],
-        keep_blocks: bool = False,
+        self, reach: int, reads: Sequence[str], columns: WindowColumns, keep_blocks: bool = False
     ) -> DataFrame:
         """Add window ``columns`` that need only the columns ``reads`` of ``reach`` earlier rows."""
-        if self.blocks is None:
-            return self.whole.withColumns(columns(self._window()))
-        result = self._per_block(self.rows_before_blocks(reach, reads), columns)
+        if self.is_cut is None:
+            return self.rows.withColumns(columns(self.window()))
+        result = self._with_borrowed(self.rows_before_blocks(reach, reads), columns)
         return result if keep_blocks else result.drop(BLOCK)
 
     def accumulate(
@@ -104,42 +132,37 @@ class OrderedGroups:
             return {name: combine(name).over(frame) for name, combine in aggregates.items()}
 
         columns = partial(running, end=0 if inclusive else -1)
-        if self.blocks is None:
-            return self.whole.withColumns(columns(self._window()))
-        totals = self.blocks.groupBy(*self.keys, BLOCK).agg(
+        if self.is_cut is None:
+            return self.rows.withColumns(columns(self.window()))
+        totals = self.blocks.groupBy(*self.piece_keys).agg(
             *(combine(name).alias(name) for name, combine in aggregates.items())
         )
+        # A block borrows one row with the total before it. Its order is null, so it comes first.
         across = self._across_blocks()
         carried = totals.withColumns({**running(across, 0), BLOCK: F.lead(BLOCK).over(across)})
-        return self._per_block(carried.dropna(subset=BLOCK), columns).drop(BLOCK)
+        return self._with_borrowed(carried.dropna(subset=BLOCK), columns).drop(BLOCK)
 
     def rows_before_blocks(self, reach: int, reads: Sequence[str]) -> DataFrame:
         """The ``reach`` rows that precede each block in its group, labelled with that block."""
-        columns = list(dict.fromkeys([*self.order, *reads]))
         tails = (
-            last_rows(self.blocks, [*self.keys, BLOCK], self.order, reach)
-            .groupBy(*self.keys, BLOCK)
-            .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("_tail"))
+            last_rows(self.blocks, self.piece_keys, self.order, reach)
+            .groupBy(*self.piece_keys)
+            .agg(F.sort_array(F.collect_list(F.struct(*self.order, *reads))).alias("_tail"))
         )
         # A block can be shorter than the reach, so several earlier blocks may have to contribute.
         earlier = F.collect_list("_tail").over(self._across_blocks().rowsBetween(-reach, -1))
         nearest = F.slice(F.reverse(F.flatten(earlier)), 1, reach)
-        return tails.withColumn("_tail", nearest).select(*self.keys, BLOCK, F.inline("_tail"))
+        return tails.withColumn("_tail", nearest).select(*self.piece_keys, F.inline("_tail"))
 
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(*ascending(self.order))
+    def window(self) -> WindowSpec:
+        """The window over each piece by itself."""
+        return Window.partitionBy(*self.piece_keys).orderBy(*self.order)
 
     def _across_blocks(self) -> WindowSpec:
         """A window for tables with one row per block."""
         return Window.partitionBy(*self.keys).orderBy(BLOCK)
 
-    def _per_block(
-        self, borrowed: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]]
-    ) -> DataFrame:
-        rows = self.blocks
-        if self.whole is not None:
-            rows = rows.unionByName(self.whole, allowMissingColumns=True)
-        borrowed = borrowed.withColumn(BORROWED, F.lit(True))
-        rows = rows.unionByName(borrowed, allowMissingColumns=True)
-        window = Window.partitionBy(*self.keys, BLOCK).orderBy(*ascending([BORROWED, *self.order]))
-        return rows.withColumns(columns(window)).where(f"{BORROWED} IS NULL").drop(BORROWED)
+    def _with_borrowed(self, borrowed: DataFrame, columns: WindowColumns) -> DataFrame:
+        borrowed = borrowed.withColumn(_BORROWED, F.lit(True))
+        rows = self.rows.unionByName(borrowed, allowMissingColumns=True)
+        return rows.withColumns(columns(self.window())).where(F.isnull(_BORROWED)).drop(_BORROWED)

@@ -1,47 +1,100 @@
-"""Summaries of a table's columns and of a panel's keys."""
+"""Summaries of a table's columns and of a panel's keys, each in one scan."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lagwright.functions.values import finite, quoted, text
+from lagwright.functions.values import finite, pack, quoted
+from lagwright.operators.batches import in_chunks, to_matrix
 from lagwright.schema import SERIES_KEYS
 from lagwright.sources.tables import small_table
 
 
 def name_positions(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Replace ``position`` by the ``feature`` there, adding a row of nulls for any that has none."""
+    """Replace ``position`` by the ``feature`` there, adding a row of nulls for any without one."""
     named = small_table(df.sparkSession, enumerate(names), "position int, feature string")
     return named.join(df, "position", "left").drop("position")
 
 
-def describe_columns(df: DataFrame, *whole_table: str) -> DataFrame:
-    """Name, position, type and ``n_missing`` of each column, beside ``n_rows``, in one scan.
+def list_columns(df: DataFrame) -> DataFrame:
+    """Name, 1-based position and type of each column."""
+    columns = [(name, position, kind) for position, (name, kind) in enumerate(df.dtypes, start=1)]
+    return small_table(df.sparkSession, columns, "column_name string, position int, data_type string")
 
-    NaN and infinity count as missing. ``whole_table`` are further SQL aggregates for every row.
+
+def describe_columns(df: DataFrame) -> DataFrame:
+    """``list_columns`` with ``n_missing``, which counts nulls, NaN and infinities.
+
+    Each row lists only the positions of its missing values. They are few, so counting them is
+    cheaper than an aggregate per column.
     """
-    columns = []
-    for position, (name, data_type) in enumerate(df.dtypes, start=1):
-        value = finite(quoted(name)) if data_type in ("float", "double") else quoted(name)
-        columns.append(f"({text(name)}, {position}, {text(data_type)}, count_if({value} IS NULL))")
-    totals = df.selectExpr(f"array({', '.join(columns)}) AS each", "count(*) AS n_rows", *whole_table)
-    return totals.selectExpr(
-        "inline(each) AS (column_name, position, data_type, n_missing)", "* EXCEPT (each)"
-    )
+    holes = []
+    for position, (name, kind) in enumerate(df.dtypes, start=1):
+        value = finite(quoted(name)) if kind in ("float", "double") else quoted(name)
+        holes.append(f"if({value} IS NULL, {position}, 0)")
+    per_row = df.selectExpr(f"array_remove(array({', '.join(holes)}), 0) AS positions")
+    missing = per_row.select(F.explode_outer("positions").alias("position"))
+    counts = missing.groupBy("position").agg(F.count("*").alias("n_missing"))
+    described = list_columns(df).join(counts, "position", "left").fillna(0, "n_missing")
+    return described.select("column_name", "position", "data_type", "n_missing")
 
 
-def count_keys(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Exact distinct counts of each series key, and ``n_series`` of their null-free combinations."""
-    series = df.select(*by, *SERIES_KEYS).distinct()
-    return series.groupBy(*by).agg(
-        *(F.count_distinct(key).alias(key) for key in SERIES_KEYS),
-        F.expr(f"count({', '.join(SERIES_KEYS)})").alias("n_series"),
+def describe_keys(panel: DataFrame) -> DataFrame:
+    """One row: each key's exact distinct count, ``n_rows``, the time range and ``n_series``.
+
+    Null is not a value here, so a series with a null key is not counted.
+    """
+    series = panel.groupBy(*SERIES_KEYS).agg(
+        F.count("*").alias("n"), F.min("ts_index").alias("first"), F.max("ts_index").alias("last")
+    )
+    return series.selectExpr(
+        *(f"count(DISTINCT {key}) AS {key}" for key in SERIES_KEYS),
+        "zeroifnull(sum(n)) AS n_rows",
+        "min(first) AS ts_min",
+        "max(last) AS ts_max",
+        f"count({', '.join(SERIES_KEYS)}) AS n_series",
     )
 
 
-def column_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``min_value`` and ``max_value`` of each numeric column, in order and in one scan."""
-    ranges = (f"({text(name)}, double(min({name})), double(max({name})))" for name in columns)
-    totals = df.selectExpr(f"array({', '.join(ranges)}) AS each")
-    return totals.selectExpr("inline(each) AS (feature, min_value, max_value)")
+def column_ranges(
+    df: DataFrame,
+    columns: Sequence[str],
+    low: np.ndarray | float = -np.inf,
+    high: np.ndarray | float = np.inf,
+) -> DataFrame:
+    """Per numeric column, its extremes and how many values are null, below or above its limits.
+
+    As SQL this would be five aggregates per column, which take longer to compile than to run.
+    """
+
+    def per_chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            values = to_matrix(chunk["values"])
+            yield pa.record_batch(
+                {
+                    "position": np.arange(len(columns)),
+                    "min_value": pa.array(np.fmin.reduce(values), from_pandas=True),
+                    "max_value": pa.array(np.fmax.reduce(values), from_pandas=True),
+                    "n_rows": np.full(len(columns), len(values)),
+                    "n_null": np.isnan(values).sum(axis=0),
+                    "n_below": (values < low).sum(axis=0),
+                    "n_above": (values > high).sum(axis=0),
+                }
+            )
+
+    counts = ["n_rows", "n_null", "n_below", "n_above"]
+    schema = "position long, min_value double, max_value double, " + " long, ".join(counts) + " long"
+    totals = (
+        df.selectExpr(f"{pack(columns)} AS values")
+        .mapInArrow(per_chunk, schema)
+        .groupBy("position")
+        .agg(
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            *(F.sum(name).alias(name) for name in counts),
+        )
+    )
+    return name_positions(totals, columns).fillna(0, counts)

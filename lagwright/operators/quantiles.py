@@ -12,12 +12,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagwright.functions.values import membership, pack
-from lagwright.operators.batches import in_chunks, to_lists, to_matrix, to_vector
+from lagwright.operators.batches import in_chunks, to_matrix, to_vector
 from lagwright.session import block_rows
 
 # A task can hold far more single values than whole rows.
@@ -150,16 +149,17 @@ class _RankSearch:
 
         def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for inside in _values_inside(batches, brackets):
-                yield pa.record_batch({"bracket": [*inside], "values": to_lists([*inside.values()])})
+                packed = [values.tobytes() for values in inside.values()]
+                yield pa.record_batch({"bracket": list(inside), "values": packed})
 
         def pick(group: pa.Table) -> pa.Table:
             index = group["bracket"][0].as_py()
-            values = np.sort(to_vector(pc.list_flatten(group["values"])))
+            values = np.sort(np.frombuffer(b"".join(group["values"].to_pylist())))
             ranks = np.array(sought[index] or _ranks_around(probabilities, len(values)))
             picked = values[ranks - brackets[index].below]
             return pa.table({"bracket": [index] * len(ranks), "rank": ranks, "value": picked})
 
-        gathered = self.rows.mapInArrow(slices, "bracket long, values array<double>")
+        gathered = self.rows.mapInArrow(slices, "bracket long, values binary")
         picks = gathered.groupBy("bracket").applyInArrow(pick, "bracket long, rank long, value double")
         for index, rank, value in picks.collect():
             self.found[brackets[index][:2]][rank] = value

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from lagwright.functions.history import history_values
 from lagwright.functions.values import pack
-from lagwright.operators.batches import to_matrix, to_vector, whole_groups
+from lagwright.operators.batches import group_starts, in_chunks, to_matrix, to_vector
 from lagwright.operators.ordering import BLOCK, OrderedGroups
 from lagwright.operators.ridge import RidgeModel
 from lagwright.operators.skew import join_on_keys
@@ -36,6 +36,10 @@ Predict = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Predictor = Callable[[pa.Table], Predict]
 
 _HISTORY_SLOTS = [MODEL_INPUTS.index(name) for name in HISTORY_COLUMNS]
+_DISTANCES = np.arange(1, HISTORY_ROWS + 1)
+
+# A step costs about as much for many blocks as for one, so long series are cut finely.
+_BLOCKS_SIDE_BY_SIDE = 50
 
 
 def ridge_predictor(model: RidgeModel) -> Predictor:
@@ -78,30 +82,31 @@ def walk(
 ) -> DataFrame:
     """Replace the array ``inputs`` of the ``future`` rows by their ``step`` and ``prediction``.
 
-    ``history`` supplies the known targets; it may interleave with the future. If it has an
-    ``is_test`` flag, rows with 1 are ordered like future rows. ``models`` has at most one row per
-    series, which the predictor receives as that series' first; ``has_model`` says if there was one.
+    ``history`` supplies the known targets, and may interleave with the future. Its rows count as
+    training rows unless it has an ``is_test`` flag. ``models`` has at most one row per series, which
+    the predictor receives as that series' first; the added ``has_model`` says if there was one.
     """
     flag = "is_test" if "is_test" in history.columns else "0 AS is_test"
     known = history.selectExpr("id", *keys, "ts_index", flag, "y_target AS _target")
     rows = known.unionByName(flag_origin(future, True), allowMissingColumns=True)
-    series = OrderedGroups.of(rows, keys, time_order(rows))
+    series = OrderedGroups.of(rows, keys, time_order(rows), _BLOCKS_SIDE_BY_SIDE)
     kept = [name for name in future.columns if name != "inputs"]
-    forecasts = _walk_groups(series.whole, keys, models, predictor, kept)
-    if series.blocks is None:
-        return forecasts
-    return forecasts.union(_walk_blocks(series, models, predictor, kept).select(*forecasts.columns))
+    if series.is_cut is None:
+        return _walk_groups(rows, keys, models, predictor, kept)
+    short = _walk_groups(rows.where(~series.is_cut), keys, models, predictor, kept)
+    long = _walk_blocks(replace(series, rows=stage(series.blocks)), models, predictor, kept)
+    return short.union(long.select(*short.columns))
 
 
 def _walk_blocks(
     series: OrderedGroups, models: DataFrame | None, predictor: Predictor, kept: Sequence[str]
 ) -> DataFrame:
-    keys = [*series.keys, BLOCK]
+    keys = series.piece_keys
     if models is not None:
         models = join_on_keys(series.blocks.select(*keys).distinct(), models, series.keys, "inner")
 
     def lead_ins(rows: DataFrame) -> DataFrame:
-        return stage(replace(series, blocks=rows).rows_before_blocks(HISTORY_ROWS, ["_target"]))
+        return stage(replace(series, rows=rows).rows_before_blocks(HISTORY_ROWS, ["_target"]))
 
     known = series.blocks.where("inputs IS NULL")
     guess = lead_ins(series.blocks)
@@ -113,8 +118,9 @@ def _walk_blocks(
         if improved.exceptAll(guess).isEmpty():
             break
         guess = improved
-    steps = replace(series, whole=None, blocks=walked.withColumn("step", F.lit(1)))
-    return steps.accumulate({"step": F.sum}).withColumn("step", F.col("step").cast("int"))
+    ones = walked.withColumn("step", F.lit(1))
+    numbered = replace(series, rows=ones).accumulate({"step": F.sum})
+    return numbered.withColumn("step", F.col("step").cast("int"))
 
 
 def _walk_groups(
@@ -131,35 +137,52 @@ def _walk_groups(
     schema = StructType([rows.schema[name] for name in kept] + added).toNullable()
 
     def forecast(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, starts in whole_groups(batches, keys):
-            open_rows = np.flatnonzero(to_vector(chunk["inputs"].is_valid()))
-            if len(open_rows):
-                columns = chunk.select(kept).take(open_rows).columns
-                columns += _advance(chunk, starts, open_rows, predictor)
-                yield from pa.table(columns, names=schema.names).to_batches()
+        walker = _Walker(keys, predictor)
+        for chunk in in_chunks(batches):
+            columns = chunk.select(kept).filter(chunk["inputs"].is_valid()).columns
+            yield from pa.table(columns + walker.advance(chunk), names=schema.names).to_batches()
 
     in_order = rows.repartition(*keys).sortWithinPartitions(*keys, *time_order(rows))
     return in_order.mapInArrow(forecast, schema)
 
 
-def _advance(
-    rows: pa.Table, starts: np.ndarray, open_rows: np.ndarray, predictor: Predictor
-) -> list[pa.Array]:
-    """Predict the first open row of every series, then the second, and so on."""
-    first_rows = rows.take(starts)
-    predict = predictor(first_rows)
-    targets, inputs = to_vector(rows["_target"]).copy(), to_matrix(rows["inputs"])
-    series = starts.searchsorted(open_rows, "right") - 1
-    steps = np.arange(len(series)) - series.searchsorted(series)
-    distances = np.arange(1, HISTORY_ROWS + 1)
-    for now in np.split(np.argsort(steps, kind="stable"), np.cumsum(np.bincount(steps))[:-1]):
-        earlier = open_rows[now, None] - distances
-        past = np.where(earlier < starts[series[now], None], np.nan, targets.take(earlier, mode="clip"))
-        current = inputs[now]
-        current[:, _HISTORY_SLOTS] = history_values(past)
-        targets[open_rows[now]] = predict(current, series[now])
-    return [
-        pa.array(steps + 1, pa.int32()),
-        pa.array(targets[open_rows], from_pandas=True),
-        first_rows["ts_index"].is_null().take(series),
-    ]
+class _Walker:
+    """Walks a sorted partition chunk by chunk, remembering just enough of the unfinished series."""
+
+    def __init__(self, keys: Sequence[str], predictor: Predictor):
+        self.keys = keys
+        self.predictor = predictor
+        self.carried: list[pa.Table] = []
+        self.carried_steps = 0
+
+    def advance(self, chunk: pa.Table) -> list[pa.Array]:
+        """``step``, ``prediction`` and ``has_model`` of the chunk's open rows."""
+        rows = pa.concat_tables([*self.carried, chunk.drop_columns("inputs")])
+        starts = group_starts(rows, self.keys)
+        first_rows, targets = rows.take(starts), to_vector(rows["_target"]).copy()
+        open_rows = np.flatnonzero(to_vector(chunk["inputs"].is_valid())) + len(rows) - len(chunk)
+        series = starts.searchsorted(open_rows, "right") - 1
+        turns = np.arange(len(series)) - series.searchsorted(series)
+
+        if len(open_rows):
+            predict, inputs = self.predictor(first_rows), to_matrix(chunk["inputs"])
+            # All series take their first open row together, then their second, and so on.
+            for now in np.split(np.argsort(turns), np.cumsum(np.bincount(turns))[:-1]):
+                earlier = open_rows[now, None] - _DISTANCES
+                in_series = earlier >= starts[series[now], None]
+                past = np.where(in_series, targets.take(earlier, mode="clip"), np.nan)
+                current = inputs[now]
+                current[:, _HISTORY_SLOTS] = history_values(past)
+                targets[open_rows[now]] = predict(current, series[now])
+
+        steps_before = np.zeros(len(starts), dtype=int)
+        steps_before[0] = self.carried_steps
+        self.carried_steps = steps_before[-1] + np.count_nonzero(series == len(starts) - 1)
+        tail = range(max(starts[-1] + 1, len(rows) - HISTORY_ROWS), len(rows))
+        settled = rows.set_column(rows.column_names.index("_target"), "_target", pa.array(targets))
+        self.carried = [settled.take([starts[-1], *tail])]
+        return [
+            pa.array(steps_before[series] + turns + 1, pa.int32()),
+            pa.array(targets[open_rows], from_pandas=True),
+            first_rows["ts_index"].is_null().take(series),
+        ]

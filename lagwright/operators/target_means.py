@@ -6,14 +6,12 @@ are unweighted, skip missing targets, and are null for a null key.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagwright.operators.ordering import OrderedGroups
 from lagwright.operators.skew import Lookup
-from lagwright.operators.stacking import time_order
 from lagwright.schema import ENCODED_KEYS
 
 LABEL_KEYS = ("key_column", "label")
@@ -100,31 +98,3 @@ def with_out_of_fold_means(stacked: DataFrame, n_folds: int = ENCODING_FOLDS) ->
     outside = add_totals(per_fold.withColumn("fold", F.explode(F.expr(others))), "fold")
     means = Lookup.of(outside.select(*LABEL_KEYS, "fold", mean_of_totals()))
     return attach_by_label(rows, means, ["fold"])
-
-
-def with_running_means(df: DataFrame) -> DataFrame:
-    """Add means that run down the whole table, sorted by ``group_id`` and time.
-
-    Each row contributes the target of the nearest earlier row with its key, and the mean covers
-    the contributions of all rows so far, whatever their key. It therefore mixes categories and
-    sees the future of every series that sorts earlier. Prefer ``with_point_in_time_means``.
-    """
-    table = OrderedGroups.in_ranges(df, [], ["group_id", *time_order(df)])
-    totals = {}
-    for key, prefix in ENCODED_KEYS.items():
-        rows = replace(table, keys=[key]).look_back(
-            1, ["y_target"], lambda label: {"_last": F.lag("y_target").over(label)}, True
-        )
-        contribution = f"CASE WHEN {key} IS NOT NULL THEN _last END"
-        rows = rows.selectExpr(
-            "* EXCEPT (_last)",
-            f"{contribution} AS _{prefix}_sum",
-            f"CAST({contribution} IS NOT NULL AS BIGINT) AS _{prefix}_count",
-        )
-        table = replace(table, blocks=rows)
-        totals |= {f"_{prefix}_sum": F.sum, f"_{prefix}_count": F.sum}
-    means = {
-        f"{prefix}_mean": F.try_divide(f"_{prefix}_sum", f"_{prefix}_count")
-        for prefix in ENCODED_KEYS.values()
-    }
-    return table.accumulate(totals).withColumns(means).drop(*totals)

@@ -8,7 +8,7 @@ from lagwright.functions.metrics import is_scorable
 from lagwright.functions.values import clamp
 from lagwright.operators.correlation import weighted_correlations
 from lagwright.operators.history import in_series
-from lagwright.operators.ordering import ascending
+from lagwright.operators.ordering import nulls_last
 from lagwright.operators.sketches import approximate_quantiles
 from lagwright.operators.skew import join_on_keys
 from lagwright.schema import LAGS, OBSERVATION_COLUMNS, RAW_FEATURES, SERIES_KEYS
@@ -53,7 +53,7 @@ def first_entity_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leading_series(train: DataFrame, n_series: int) -> DataFrame:
     """Keys, ``series_no`` and ``group_id`` of the first series in key order."""
-    order = ascending(SERIES_KEYS)
+    order = nulls_last(SERIES_KEYS)
     first = train.select(*SERIES_KEYS).distinct().orderBy(*order).limit(n_series)
     return first.withColumns(
         {"series_no": F.row_number().over(Window.orderBy(*order)), "group_id": group_id()}

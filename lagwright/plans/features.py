@@ -31,7 +31,6 @@ from lagwright.schema import (
     ROLLING_MEAN_COLUMNS,
     ROLLING_STD_COLUMNS,
     SERIES_KEYS,
-    TEST_SCHEMA,
     TREND_COLUMNS,
 )
 from lagwright.session import concurrently
@@ -59,7 +58,7 @@ def store_features(
     root = f"{output_folder(spark, output_dir)}/{FEATURES_FOLDER}"
     features = derive(stack(bundle(train), bundle(test)))
     kept = features.where(f"is_test = 1 OR {is_complete(features.columns)}")
-    write_feature_tables(unbundle(kept.withColumn("split", split_name()), ["split", *FEATURE_SCHEMA.names]), root, number)
+    write_feature_tables(unbundle(kept, [*FEATURE_SCHEMA.names, "is_test"]), root, number)
     return read_feature_tables(spark, root)
 
 
@@ -119,18 +118,17 @@ def features_basic(spark: SparkSession, data_dir: str, output_dir: str | None =
     target, which suits exploration but flatters any validation.
     """
     folder = output_folder(spark, output_dir)
-    panels = read_panels(spark, data_dir)
-    train, test = (bundle(panel).withColumn("group_id", group_id()) for panel in panels)
+    train, test = (df.withColumn("group_id", group_id()) for df in read_panels(spark, data_dir))
     vocabulary, means, lagged = concurrently(
         spark,
         lambda: Lookup.of(build_vocabulary(stack(train, test))),
         lambda: all_time_means(train),
-        lambda: with_history(train).withColumns(trend()),
+        lambda: with_history(bundle(train)).withColumns(trend()),
     )
     featured = attach_by_label(lagged, means)
     complete = encode_labels(featured, vocabulary).where(is_complete(featured.columns))
     train_table = unbundle(complete, FEATURE_SCHEMA.names)
-    test_table = unbundle(encode_labels(test, vocabulary), [*TEST_SCHEMA.names, "group_id"])
+    test_table = encode_labels(test, vocabulary)
     stored = concurrently(
         spark,
         lambda: overwrite_table(train_table, f"{folder}/basic_train_features"),

@@ -9,7 +9,7 @@ from lagwright.functions.keys import split_name
 from lagwright.functions.values import count_nulls
 from lagwright.operators.changes import apply_changes, invalid_deliveries, winning_deliveries
 from lagwright.operators.bundling import bundle
-from lagwright.operators.ordering import ascending
+from lagwright.operators.ordering import nulls_last
 from lagwright.operators.skew import Lookup
 from lagwright.operators.stacking import stack
 from lagwright.schema import RAW_FEATURES, SERIES_KEYS, TEXT_KEYS, TRAIN_SCHEMA
@@ -49,15 +49,14 @@ def with_ingest_status(panel: DataFrame) -> DataFrame:
 def panel_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check both raw panels, and store their usable rows apart from a quarantine of the others.
 
-    Each table is written in one pass, to the folders ``area=clean`` and ``area=quarantine``. The
+    Each table is written in one pass, to the folders ``quarantine=0`` and ``quarantine=1``. The
     result lists every row with its status and its number of missing features.
     """
     folder = output_folder(spark, output_dir)
 
     def ingest(panel: DataFrame, name: str) -> DataFrame:
-        area = "if(status = 'ok', 'clean', 'quarantine') AS area"
-        rows = with_ingest_status(panel).selectExpr("*", area)
-        stored = overwrite_table(rows, f"{folder}/{name}", partition_by=["area"])
+        rows = with_ingest_status(panel).selectExpr("*", "int(status != 'ok') AS quarantine")
+        stored = overwrite_table(rows, f"{folder}/{name}", partition_by=["quarantine"])
         return stored.selectExpr("id", "status", f"{count_nulls(RAW_FEATURES)} AS n_missing_features")
 
     train, test = read_panels(spark, data_dir)
@@ -69,41 +68,42 @@ def panel_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def first_rows(panel: DataFrame, n_rows: int = HEAD_ROWS) -> DataFrame:
     """The head of a panel in series and time order."""
-    return panel.orderBy(*ascending(PANEL_ORDER)).limit(n_rows)
+    return panel.orderBy(*nulls_last(PANEL_ORDER)).limit(n_rows)
 
 
-def _positions(stored: DataFrame) -> DataFrame:
-    """Number the rows of a panel that is stored in order, from their places in their files."""
-    rows = stored.select("id", *SERIES_KEYS, "ts_index", "_metadata.file_name", "_metadata.row_index")
+def _rows_before_files(rows: DataFrame) -> Lookup:
+    """For each file of a sorted panel, how many rows lie in the files before it."""
     files = rows.groupBy("file_name").count().join(rows.where("row_index = 0"), "file_name")
     # This window sees one row per file.
-    rows_before = F.sum("count").over(Window.orderBy(*ascending(PANEL_ORDER))) - F.col("count")
-    offsets = Lookup.of(files.select("file_name", rows_before.alias("rows_before")))
-    placed = offsets.attach(rows, ["file_name"]).selectExpr(
-        "id", *SERIES_KEYS, "ts_index", "rows_before + row_index + 1 AS position"
-    )
-    starts = Lookup.of(placed.groupBy(*SERIES_KEYS).agg(F.min("position").alias("start")))
-    return starts.attach(placed, SERIES_KEYS).selectExpr(
-        "* EXCEPT (start)", "position - start + 1 AS series_position"
-    )
+    rows_before = F.sum("count").over(Window.orderBy(*nulls_last(PANEL_ORDER))) - F.col("count")
+    return Lookup.of(files.select("file_name", rows_before.alias("rows_before")))
 
 
 def panel_sort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the training panel in series and time order, with a preview of its first rows.
 
-    The result gives each row's position in the whole table and in its series.
+    The result gives each row's position in the whole table and in its series. Both follow from
+    the row's place in its file, so the panel is sorted only once.
     """
     folder = output_folder(spark, output_dir)
-    in_order = read_train(spark, data_dir).orderBy(*ascending(PANEL_ORDER))
+    in_order = read_train(spark, data_dir).orderBy(*nulls_last(PANEL_ORDER))
     stored = overwrite_table(in_order, f"{folder}/sorted_panel")
-    head, positions = concurrently(
-        spark,
-        lambda: overwrite_table(first_rows(stored), f"{folder}/sorted_panel_head"),
-        lambda: _positions(stored),
-    )
+    rows = stored.select(*PANEL_ORDER, "_metadata.file_name", "_metadata.row_index")
+    files = _rows_before_files(rows)
+
+    leading = [row.file_name for row in files.table.where(f"rows_before < {HEAD_ROWS}").collect()]
+    head = first_rows(stored.where(F.col("_metadata.file_name").isin(leading)))
+    head = overwrite_table(head, f"{folder}/sorted_panel_head")
     if logger.isEnabledFor(logging.INFO):
         logger.info("the sorted panel begins with\n%s", head.toPandas())
-    return positions
+
+    placed = files.attach(rows, ["file_name"]).selectExpr(
+        "id", *SERIES_KEYS, "ts_index", "rows_before + row_index + 1 AS position"
+    )
+    starts = Lookup.of(placed.groupBy(*SERIES_KEYS).agg(F.min("position").alias("start")))
+    return starts.attach(placed, SERIES_KEYS).selectExpr(
+        "* EXCEPT (start)", "position - start + 1 AS series_position"
+    )
 
 
 def panel_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

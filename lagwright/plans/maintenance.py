@@ -153,7 +153,7 @@ def feature_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
     tables = store_features(*read_panels(spark, data_dir), folder)
     train, test = (
         describe_columns(table).selectExpr(
-            "column_name", "position", "data_type", f"n_rows - n_missing AS n_{split}_filled"
+            "column_name", "position", "data_type", f"{table.count()} - n_missing AS n_{split}_filled"
         )
         for split, table in tables._asdict().items()
     )

@@ -8,7 +8,7 @@ from lagwright.operators.bundling import is_complete
 from lagwright.operators.feature_sets import with_features
 from lagwright.operators.history import in_series, with_history
 from lagwright.operators.ordering import OrderedGroups
-from lagwright.operators.profiling import count_keys, describe_columns, name_positions
+from lagwright.operators.profiling import describe_columns, describe_keys, name_positions
 from lagwright.operators.sketches import approximate_quantiles
 from lagwright.operators.stacking import stack
 from lagwright.schema import (
@@ -37,32 +37,30 @@ def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each row also carries its table's size, time range and number of series.
     """
-    columns, keys = [], []
-    for name in ("panel_train", "panel_test"):
-        table = scan(spark, data_dir, name)
-        tag = f"'{name}' AS table_name"
-        time_range = "min(ts_index) AS ts_min", "max(ts_index) AS ts_max"
-        columns.append(describe_columns(table, tag, *time_range))
-        keys.append(table.selectExpr(tag, *SERIES_KEYS))
-    key_counts = count_keys(DataFrame.union(*keys), ["table_name"])
     cases = " ".join(f"WHEN '{key}' THEN {key}" for key in SERIES_KEYS)
-    return (
-        DataFrame.union(*columns)
-        .join(key_counts, "table_name", "left")
-        .fillna(0, [*SERIES_KEYS, "n_series"])
-        .selectExpr(
-            "table_name",
-            "column_name",
-            "position",
-            "data_type",
-            "n_missing",
-            f"CASE column_name {cases} END AS n_distinct",
-            "n_rows",
-            "ts_min",
-            "ts_max",
-            "n_series",
+
+    def profile(name: str) -> DataFrame:
+        table = scan(spark, data_dir, name)
+        each_column = F.explode(F.sequence(F.lit(1), F.lit(len(table.columns))))
+        figures = describe_keys(table).withColumn("position", each_column)
+        return (
+            describe_columns(table)
+            .join(figures, "position")
+            .selectExpr(
+                f"'{name}' AS table_name",
+                "column_name",
+                "position",
+                "data_type",
+                "n_missing",
+                f"CASE column_name {cases} END AS n_distinct",
+                "n_rows",
+                "ts_min",
+                "ts_max",
+                "n_series",
+            )
         )
-    )
+
+    return profile("panel_train").union(profile("panel_test"))
 
 
 def top_null_columns(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
@@ -78,7 +76,7 @@ def top_null_columns(spark: SparkSession, data_dir: str, top: int = 10) -> DataF
             "column_name",
             F.row_number().over(Window.orderBy(*most_first)).alias("place"),
             "n_missing",
-            F.try_divide("n_missing", "n_rows").alias("missing_share"),
+            F.try_divide("n_missing", F.lit(stacked.count())).alias("missing_share"),
         )
     )
 

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from lagwright.functions.keys import split_name
@@ -22,7 +23,7 @@ from lagwright.sources.model_files import load_model, save_model
 from lagwright.sources.scratch import output_folder, stage
 from lagwright.sources.store import KeyedTable, overwrite_table
 from lagwright.sources.submission_files import write_submission
-from lagwright.sources.tables import read_panels, read_releases
+from lagwright.sources.tables import read_panels, read_releases, small_table
 
 MODEL_FOLDER = "model"
 FORECAST_FOLDER = "forecast_details"
@@ -120,19 +121,22 @@ def feature_clip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     A high share means that the model sees little of what that input really holds.
     """
     tables = store_features(*read_panels(spark, data_dir))
-    rows = []
-    for name, *bounds in column_ranges(tables.train, MODEL_INPUTS).collect():
-        low, high = map(double, bounds)
-        rows.append(
-            f"""named_struct(
-                'feature', '{name}', 'train_min', {low}, 'train_max', {high},
-                'test_min', double(min({name})), 'test_max', double(max({name})),
-                'n_imputed', count(*) - count({name}),
-                'n_below', count_if({name} < {low}), 'n_above', count_if({name} > {high}))"""
-        )
-    totals = tables.test.selectExpr(f"array({', '.join(rows)}) AS each", "count(*) AS n_rows")
-    return totals.selectExpr("inline(each)", "n_rows").selectExpr(
-        "* EXCEPT (n_rows)", "try_divide(n_imputed + n_below + n_above, n_rows) AS altered_share"
+    trained = {row.feature: row for row in column_ranges(tables.train, MODEL_INPUTS).collect()}
+    low, high = (
+        np.array([trained[name][bound] for name in MODEL_INPUTS], dtype=float)
+        for bound in ("min_value", "max_value")
+    )
+    bounds = small_table(
+        spark, zip(MODEL_INPUTS, low, high), "feature string, train_min double, train_max double"
+    )
+    return bounds.join(column_ranges(tables.test, MODEL_INPUTS, low, high), "feature").selectExpr(
+        *bounds.columns,
+        "min_value AS test_min",
+        "max_value AS test_max",
+        "n_null AS n_imputed",
+        "n_below",
+        "n_above",
+        "try_divide(n_null + n_below + n_above, n_rows) AS altered_share",
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lagwright.functions.metrics import score_columns, squared_error, weighted_bias
 from lagwright.operators.bootstrap import rmse_interval
-from lagwright.operators.ordering import ascending
+from lagwright.operators.ordering import nulls_last
 from lagwright.operators.releases import usable_truths
 from lagwright.operators.skew import Lookup
 from lagwright.operators.submissions import (
@@ -165,7 +165,7 @@ def worst_series_by_error(spark: SparkSession, data_dir: str, top: int = 20) ->
     errors = _errors_by_series(spark, data_dir)
     totals = errors.groupBy("submission_id").agg(F.sum("squared_error").alias("total"))
     worst_first = Window.partitionBy("submission_id").orderBy(
-        F.desc("squared_error"), *ascending(SERIES_KEYS)
+        F.desc("squared_error"), *nulls_last(SERIES_KEYS)
     )
     return (
         errors.withColumn("place", F.row_number().over(worst_first))

@@ -12,12 +12,18 @@ from lagwright.functions.keys import group_id, split_name, trend
 from lagwright.operators.bundling import bundle, is_complete, unbundle
 from lagwright.operators.history import with_history
 from lagwright.operators.labels import build_vocabulary, encode_labels
-from lagwright.operators.profiling import column_ranges, count_keys, describe_columns
+from lagwright.operators.profiling import (
+    column_ranges,
+    describe_columns,
+    describe_keys,
+    list_columns,
+)
 from lagwright.operators.ridge import RidgeModel, fit_ridge
+from lagwright.operators.running_means import by_group_id, with_running_means
 from lagwright.operators.scaling import Scaler, fit_scaler
 from lagwright.operators.skew import Lookup
 from lagwright.operators.stacking import stack, unstack
-from lagwright.operators.target_means import all_time_means, attach_by_label, with_running_means
+from lagwright.operators.target_means import all_time_means, attach_by_label
 from lagwright.plans.exploration import leading_series
 from lagwright.plans.features import store_features
 from lagwright.plans.ingestion import first_rows
@@ -62,7 +68,9 @@ def first_series(spark: SparkSession, data_dir: str, n_series: int = 10) -> Data
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of the stored training panel, and the name and type of each column."""
     table = scan(spark, data_dir, "panel_train")
-    return describe_columns(table, f"{len(table.columns)} AS n_columns").drop("n_missing")
+    return list_columns(table).selectExpr(
+        "*", f"{table.count()}L AS n_rows", f"{len(table.columns)} AS n_columns"
+    )
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,13 +80,13 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of different values of each series key in training."""
-    counts = count_keys(read_train(spark, data_dir, SERIES_KEYS))
+    counts = describe_keys(read_train(spark, data_dir, OBSERVATION_COLUMNS))
     return counts.unpivot([], list(SERIES_KEYS), "key_column", "n_distinct")
 
 
 def series_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of training series without a null key."""
-    return count_keys(read_train(spark, data_dir, SERIES_KEYS)).select("n_series")
+    return describe_keys(read_train(spark, data_dir, OBSERVATION_COLUMNS)).select("n_series")
 
 
 def time_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +148,8 @@ def group_mean_attach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expanding_mean_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """The "as coded" target means of every row, which run down the whole sorted stack."""
-    rows = _observations(spark, data_dir).withColumn("group_id", group_id())
-    return with_running_means(rows).select(split_name(), "id", *MEAN_COLUMNS)
+    series = by_group_id(_observations(spark, data_dir))
+    return with_running_means(series).select(split_name(), "id", *MEAN_COLUMNS)
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +195,8 @@ def feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training minimum and maximum of each model input."""
-    return column_ranges(feature_sink(spark, data_dir), MODEL_INPUTS)
+    ranges = column_ranges(feature_sink(spark, data_dir), MODEL_INPUTS)
+    return ranges.select("feature", "min_value", "max_value")
 
 
 def _test_inputs(spark: SparkSession, data_dir: str, step: Callable[[Scaler], list[str]]) -> DataFrame:

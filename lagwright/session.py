@@ -15,6 +15,15 @@ MAX_CONCURRENT_ACTIONS = 8
 _METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 _HOTSPOT_METHOD_LIMIT = "8000"
 
+# A job generates a few hundred classes, and a stream needs the same ones for every batch. With
+# Spark's default cache of 100 they would be compiled and warmed up again and again.
+_SESSION_DEFAULTS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -23,8 +32,7 @@ def build_session(
     builder = SparkSession.builder.appName("lagwright")
     if master is not None:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map=defaults | (settings or {})).getOrCreate()
+    return builder.config(map=_SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
 def tune_for_wide_rows(spark: SparkSession) -> None:

@@ -10,8 +10,8 @@ from lagwright.sources.files import list_names, parquet_writer
 from lagwright.sources.store import Versions
 from lagwright.sources.tables import small_table
 
-TRAIN_FOLDER = "split=train"
-TEST_FOLDER = "split=test"
+TRAIN_FOLDER = "is_test=0"
+TEST_FOLDER = "is_test=1"
 
 
 class FeatureTables(NamedTuple):
@@ -24,12 +24,12 @@ class FeatureTables(NamedTuple):
 def write_feature_tables(features: DataFrame, root: str, number: int | None = None) -> None:
     """Overwrite both tables in one pass and one commit.
 
-    ``features`` has the feature columns and ``split``, which picks a row's folder and is not stored.
+    The flag ``is_test`` of ``features`` picks a row's folder, and is not a column of the files.
     """
     spark = features.sparkSession
 
     def write(folder: str) -> None:
-        parquet_writer(features).partitionBy("split").save(folder)
+        parquet_writer(features).partitionBy("is_test").save(folder)
         for empty in {TRAIN_FOLDER, TEST_FOLDER} - set(list_names(spark, folder)):
             parquet_writer(small_table(spark, [], FEATURE_SCHEMA)).save(f"{folder}/{empty}")
 

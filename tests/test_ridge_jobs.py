@@ -113,7 +113,7 @@ def test_prediction_steps(spark, odd_dir):
 
 def test_a_run_resumes_without_reading_half_written_output(spark, odd_dir, tmp_path):
     # Made-up remains of a run that died while it was writing.
-    for leftover in ("features/000001-dead/split=train", "submission/000002-dead"):
+    for leftover in ("features/000001-dead/is_test=0", "submission/000002-dead"):
         (tmp_path / leftover).mkdir(parents=True)
         (tmp_path / leftover / "part-00000").write_text("torn")
     kept, test = feature_tables(*panels(odd_dir), as_coded=True)
