@@ -1,7 +1,7 @@
 """Uncertainty of a weighted RMSE, by resampling whole clusters of rows.
 
 Drawing n clusters with replacement would need them all in one place. Giving each cluster an
-independent Poisson(1) number of copies has the same distribution for all but the smallest n, and
+independent Poisson(1) number of copies has nearly the same distribution unless n is tiny, and
 every task can do it alone. The copies come from a hash, so reruns and retries agree.
 """
 
@@ -36,9 +36,8 @@ def rmse_interval(
 
     ``clusters`` has one row per group and cluster, with ``squared_error`` and ``weight_sum``.
     """
-    seeded = clusters.select(
-        by, "squared_error", "weight_sum", F.xxhash64(F.to_json(F.struct(*cluster_keys))).alias("seed")
-    )
+    seed = F.xxhash64(F.to_json(F.struct(*cluster_keys)))
+    seeded = clusters.select(by, "squared_error", "weight_sum", seed.alias("seed"))
     # The rows are about to multiply, so a small input must not be merged into a single task.
     n_partitions = int(clusters.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     scores = (

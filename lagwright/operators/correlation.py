@@ -15,6 +15,7 @@ from lagwright.functions.values import pack
 from lagwright.operators.batches import in_chunks, to_matrix, to_vector
 from lagwright.sources.scratch import stage
 
+# Rows, weight, the means of feature x and target y, products about those means, and extremes.
 _PARTS = ("n", "w", "x", "y", "xx", "yy", "xy", "x_min", "x_max", "y_min", "y_max")
 
 
@@ -57,9 +58,12 @@ def weighted_correlations(df: DataFrame, features: Sequence[str]) -> DataFrame:
     rows = df.selectExpr("horizon", "y_target", "weight", f"{pack(features)} AS x")
     parts = stage(rows.mapInArrow(per_chunk, schema))
     means = parts.groupBy(*keys).agg(
-        F.expr("try_divide(sum(w * x), sum(w)) AS x0"), F.expr("try_divide(sum(w * y), sum(w)) AS y0")
+        F.expr("try_divide(sum(w * x), sum(w)) AS x0"),
+        F.expr("try_divide(sum(w * y), sum(w)) AS y0"),
     )
-    xx, yy, xy = (f"sum({a}{b} + w * ({a} - {a}0) * ({b} - {b}0))" for a, b in ("xx", "yy", "xy"))
+    xx = "sum(xx + w * (x - x0) * (x - x0))"
+    yy = "sum(yy + w * (y - y0) * (y - y0))"
+    xy = "sum(xy + w * (x - x0) * (y - y0))"
     varies = "min(x_min) < max(x_max) AND min(y_min) < max(y_max)"
     return (
         parts.join(means, keys)

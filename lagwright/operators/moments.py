@@ -96,7 +96,7 @@ def _reduce_groups(rows: DataFrame, keys: Sequence[str], width: int) -> DataFram
 def weighted_moments(
     df: DataFrame, columns: Sequence[str], subsets: Sequence[str] = ("true",)
 ) -> list[Moments]:
-    """The moments of the rows with positive ``weight`` that meet each SQL condition, in one scan."""
+    """The moments of the positively weighted rows that meet each SQL condition, in one scan."""
     width, n_subsets = len(columns), len(subsets)
 
     def per_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

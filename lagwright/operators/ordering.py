@@ -45,27 +45,32 @@ def _cut(
 ) -> tuple[Column, Column]:
     """Cut groups about every ``size`` rows: whether a row's group has a cut, and the row's block.
 
-    The cuts are sampled once and become a literal. A row's block thus depends on that row alone,
-    and is the same in every branch of a plan and in every retry of a task. Groups are told apart
-    by a hash, since a collision only cuts a group that had no need of it.
+    The cuts, of which there are about ``MAX_PIECES`` at most, are sampled once and become a
+    literal. A row's block thus depends on that row alone. Unlike the number of a range partition,
+    it is the same in every branch of a plan, without the rows having to be stored first. Groups
+    are told apart by a hash, since a collision only cuts a group that had no need of it.
     """
-    group = F.xxhash64(F.lit(0), *keys).alias("group")
-    sample = df.select(group, *order).sample(min(_SAMPLES_PER_BLOCK / size, 1.0), seed=0)
-    number = F.row_number().over(Window.partitionBy("group").orderBy(*order))
+    group = f"xxhash64({', '.join(['0', *keys])})"
+    places = df.selectExpr(f"{group} AS group_hash", *order)
+    number = F.row_number().over(Window.partitionBy("group_hash").orderBy(*order))
     chosen = (
-        sample.select("group", F.to_json(F.struct("*")).alias("place"), number.alias("number"))
+        places.sample(min(_SAMPLES_PER_BLOCK / size, 1.0), seed=0)
+        .select("group_hash", F.to_json(F.struct("*")).alias("place"), number.alias("number"))
         .where(F.col("number") % _SAMPLES_PER_BLOCK == 0)
         .collect()
     )
-    as_json = F.lit(f"[{','.join(cut.place for cut in chosen)}]")
-    cuts, place = F.sort_array(F.from_json(as_json, ArrayType(sample.schema))), F.struct(group, *order)
+    if not chosen:
+        return F.lit(False), F.lit(0)
+    as_json = f"[{','.join(cut.place for cut in chosen)}]"
+    cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(places.schema)))
+    place = F.struct(F.expr(group).alias("group_hash"), *order)
 
     def bisect(passed: Column, stride: Column) -> Column:
         return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
 
-    strides = [1 << bit for bit in reversed(range(len(chosen).bit_length() or 1))]
-    cut_groups = [F.expr(f"{value}L") for value in {cut.group for cut in chosen}]
-    return group.isin(cut_groups), F.aggregate(F.lit(strides), F.lit(0), bisect)
+    strides = [1 << bit for bit in reversed(range(len(chosen).bit_length()))]
+    cut_groups = ", ".join({f"{cut.group_hash}L" for cut in chosen})
+    return F.expr(f"{group} IN ({cut_groups})"), F.aggregate(F.lit(strides), F.lit(0), bisect)
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,8 @@ def name_positions(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def list_columns(df: DataFrame) -> DataFrame:
     """Name, 1-based position and type of each column."""
     columns = [(name, position, kind) for position, (name, kind) in enumerate(df.dtypes, start=1)]
-    return small_table(df.sparkSession, columns, "column_name string, position int, data_type string")
+    schema = "column_name string, position int, data_type string"
+    return small_table(df.sparkSession, columns, schema)
 
 
 def describe_columns(df: DataFrame) -> DataFrame:
@@ -86,7 +87,8 @@ def column_ranges(
             )
 
     counts = ["n_rows", "n_null", "n_below", "n_above"]
-    schema = "position long, min_value double, max_value double, " + " long, ".join(counts) + " long"
+    count_fields = ", ".join(f"{name} long" for name in counts)
+    schema = f"position long, min_value double, max_value double, {count_fields}"
     totals = (
         df.selectExpr(f"{pack(columns)} AS values")
         .mapInArrow(per_chunk, schema)

@@ -3,7 +3,7 @@
 Spark's ``percentile`` gathers every distinct value of a column in one task. Here each wanted rank
 is held in a bracket of values instead. One scan builds a histogram of every bracket, which narrows
 it a thousandfold, and once a bracket is small its values are gathered and the rank is read off.
-A million rows take one scan, and a hundred billion typically take three.
+A million rows take one scan, and each further thousandfold about one more.
 """
 
 from collections import defaultdict
@@ -52,7 +52,8 @@ def _values_inside(
         inside = {}
         for index, bracket in enumerate(brackets):
             column = columns[bracket.subset][bracket.column]
-            start, end = column.searchsorted(bracket.low), column.searchsorted(bracket.high, "right")
+            start = column.searchsorted(bracket.low, "left")
+            end = column.searchsorted(bracket.high, "right")
             if end > start:
                 inside[index] = column[start:end]
         if inside:
@@ -81,7 +82,8 @@ def _histograms(rows: DataFrame, brackets: Sequence[_Bracket]) -> pa.Table:
             for index, values in inside.items():
                 bins = _bin_numbers(values, brackets[index])
                 bins, first, n = np.unique(bins, return_index=True, return_counts=True)
-                parts.append((np.full_like(n, index), bins, n, values[first], values[first + n - 1]))
+                low, high = values[first], values[first + n - 1]
+                parts.append((np.full_like(n, index), bins, n, low, high))
             columns = [np.concatenate(column) for column in zip(*parts)]
             yield pa.record_batch(columns, names=["bracket", "bin", "n", "low", "high"])
 
@@ -96,8 +98,10 @@ def _histograms(rows: DataFrame, brackets: Sequence[_Bracket]) -> pa.Table:
 
 def _ranks_around(probabilities: np.ndarray, n_values: int) -> list[int]:
     """The ranks on either side of each quantile, and the last rank."""
+    if not n_values:
+        return []
     positions = np.append(probabilities, 1.0) * (n_values - 1)
-    return sorted({*map(int, np.floor(positions)), *map(int, np.ceil(positions))}) if n_values else []
+    return np.union1d(np.floor(positions), np.ceil(positions)).astype(int).tolist()
 
 
 class _RankSearch:
@@ -159,8 +163,11 @@ class _RankSearch:
             picked = values[ranks - brackets[index].below]
             return pa.table({"bracket": [index] * len(ranks), "rank": ranks, "value": picked})
 
-        gathered = self.rows.mapInArrow(slices, "bracket long, values binary")
-        picks = gathered.groupBy("bracket").applyInArrow(pick, "bracket long, rank long, value double")
+        picks = (
+            self.rows.mapInArrow(slices, "bracket long, values binary")
+            .groupBy("bracket")
+            .applyInArrow(pick, "bracket long, rank long, value double")
+        )
         for index, rank, value in picks.collect():
             self.found[brackets[index][:2]][rank] = value
 

@@ -119,6 +119,8 @@ def summarise(
     train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, subsets: Sequence[str] = ("true",)
 ) -> list[TrainingSummary]:
     """Summarise complete training rows once for each SQL condition; all share the same scans."""
+    if not subsets:
+        return []
     columns = [*inputs, "y_target"]
     quantiles, moments = concurrently(
         train.sparkSession,

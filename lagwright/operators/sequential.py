@@ -44,7 +44,11 @@ _BLOCKS_SIDE_BY_SIDE = 50
 
 def ridge_predictor(model: RidgeModel) -> Predictor:
     """One ridge model for all series."""
-    return lambda first_rows: lambda inputs, series: model.predict_values(inputs)
+
+    def prepare(first_rows: pa.Table) -> Predict:
+        return lambda inputs, series: model.predict_values(inputs)
+
+    return prepare
 
 
 def boosted_predictor(settings: TreeSettings, fallback: RidgeModel) -> Predictor:
@@ -83,8 +87,8 @@ def walk(
     """Replace the array ``inputs`` of the ``future`` rows by their ``step`` and ``prediction``.
 
     ``history`` supplies the known targets, and may interleave with the future. Its rows count as
-    training rows unless it has an ``is_test`` flag. ``models`` has at most one row per series, which
-    the predictor receives as that series' first; the added ``has_model`` says if there was one.
+    training rows unless it has an ``is_test`` flag. ``models`` has at most one row per series,
+    which the predictor receives as that series' first; ``has_model`` says if there was one.
     """
     flag = "is_test" if "is_test" in history.columns else "0 AS is_test"
     known = history.selectExpr("id", *keys, "ts_index", flag, "y_target AS _target")

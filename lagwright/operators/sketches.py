@@ -90,7 +90,8 @@ def approximate_quantiles(
                 for position, values in enumerate(to_matrix(rows["_values"]).T.copy()):
                     present = ~np.isnan(values)
                     if present.any():
-                        sketches[*group, position].append(_sketch(values[present], weights[present]))
+                        sketch = _sketch(values[present], weights[present])
+                        sketches[*group, position].append(sketch)
         if sketches:
             yield from _to_table(sketches, arrow_schema).to_batches()
 

@@ -30,7 +30,9 @@ def fit_with_fallback(
 ) -> tuple[GroupModels, RidgeModel]:
     """Boosted models per group, and the ridge model that serves groups too small for one."""
     models, fallback = concurrently(
-        train.sparkSession, lambda: fit_group_models(train, keys, settings), lambda: fit_ridge(train)
+        train.sparkSession,
+        lambda: fit_group_models(train, keys, settings),
+        lambda: fit_ridge(train),
     )
     return models, fallback
 
@@ -75,7 +77,9 @@ def horizon_boosted_forecast(
     return submit(_forecast(*tables, ["horizon"], POOLED_SETTINGS, "horizon"), folder)
 
 
-def boosted_round_selection(spark: SparkSession, data_dir: str, last_fit_step: int = 210) -> DataFrame:
+def boosted_round_selection(
+    spark: SparkSession, data_dir: str, last_fit_step: int = 210
+) -> DataFrame:
     """Learning curves of the per-horizon models, and the number of trees that validates best.
 
     The steps up to ``last_fit_step`` are fitted, and the later ones held out.
@@ -121,8 +125,9 @@ def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         [(index, name, column_role(name)) for index, name in enumerate(MODEL_INPUTS)],
         "input int, feature string, role string",
     )
+    per_input = inputs.join(reliance, "input", "left").fillna(0)
     # The windows below see one row per model input.
-    return inputs.join(reliance, "input", "left").fillna(0).selectExpr(
+    return per_input.selectExpr(
         "feature",
         "role",
         "n_models",

@@ -24,7 +24,8 @@ def each(template: str, items: Iterable, separator: str = ", ") -> str:
 
 def cleaned(table: str, columns: Iterable[str]) -> str:
     """A table with null for NaN and infinity in some columns."""
-    return f"(SELECT * REPLACE ({each('if(isfinite({0}), {0}, NULL) AS {0}', columns)}) FROM {table})"
+    finite = each("if(isfinite({0}), {0}, NULL) AS {0}", columns)
+    return f"(SELECT * REPLACE ({finite}) FROM {table})"
 
 
 def same(left: str, right: str, keys: Iterable[str] = SERIES_KEYS) -> str:

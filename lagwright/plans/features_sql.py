@@ -18,15 +18,7 @@ from lagwright.plans.common_sql import (
     history,
     same,
 )
-from lagwright.schema import (
-    HISTORY_COLUMNS,
-    LAGS,
-    MEAN_COLUMNS,
-    RAW_FEATURES,
-    TEXT_KEYS,
-    TREND_COLUMNS,
-    WINDOWS,
-)
+from lagwright.schema import LAGS, RAW_FEATURES, TEXT_KEYS, WINDOWS
 
 _PACKED = f"""{SPLIT}, id, {KEYS}, ts_index, [{', '.join(RAW_FEATURES)}] AS raw_features,
     y_target, weight, group_id, [{each('lag_{0}', LAGS)}] AS lags,
@@ -41,9 +33,9 @@ ALL_TIME_MEANS = """
 def running_means(stack: str) -> str:
     """A stacked table with the means that run down all of it."""
     order = "ORDER BY group_id, ts_index, is_test, id"
-    previous = f"if({{0}} IS NULL, NULL, lag(y_target) OVER (PARTITION BY {{0}} {order})) AS z_{{n}}"
+    previous = f"if({{0}} IS NULL, NULL, lag(y_target) OVER (PARTITION BY {{0}} {order})) AS z{{n}}"
     return f"""(
-        SELECT *, avg(z_1) OVER ({order}) AS category_mean, avg(z_2) OVER ({order}) AS code_mean
+        SELECT *, avg(z1) OVER ({order}) AS category_mean, avg(z2) OVER ({order}) AS code_mean
         FROM (SELECT *, {each(previous, ['sub_category', 'code'])}
               FROM (SELECT *, {GROUP_ID} AS group_id FROM {stack})))"""
 
@@ -54,7 +46,8 @@ def out_of_fold_means(stack: str) -> str:
         WHERE o.is_test = 0 AND o.{0} = r.{0} AND o.fold IS DISTINCT FROM r.fold)"""
     return f"""(
         WITH folded AS (
-            SELECT *, if(is_test = 0, CAST((ts_index % 5 + 5) % 5 AS INT), NULL) AS fold FROM {stack})
+            SELECT *, if(is_test = 0, CAST((ts_index % 5 + 5) % 5 AS INT), NULL) AS fold
+            FROM {stack})
         SELECT *, {mean.format('sub_category')} AS category_mean, {mean.format('code')} AS code_mean
         FROM folded r)"""
 
@@ -79,8 +72,10 @@ SELECT key_column, label,
        n_train = 0 AS is_unseen
 FROM ({_LABELS}) GROUP BY key_column, label"""
 
-_RANKS = each("CAST(dense_rank() OVER (ORDER BY coalesce({0}, 'None')) - 1 AS INT) AS {0}", TEXT_KEYS)
-ENCODED_STACK = f"(SELECT * REPLACE ({_RANKS}) FROM (SELECT *, {GROUP_ID} AS group_id FROM {STACK}))"
+_RANK = "CAST(dense_rank() OVER (ORDER BY coalesce({0}, 'None')) - 1 AS INT) AS {0}"
+ENCODED_STACK = f"""(
+    SELECT * REPLACE ({each(_RANK, TEXT_KEYS)})
+    FROM (SELECT *, {GROUP_ID} AS group_id FROM {STACK}))"""
 
 FEATURES_BASIC = f"""
 WITH derived AS (SELECT id, 0 AS is_test, {TRAIN_HISTORY}, {TREND}, {ALL_TIME_MEANS} FROM {TRAIN})

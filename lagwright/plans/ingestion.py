@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lagwright.functions.keys import split_name
 from lagwright.functions.values import count_nulls
-from lagwright.operators.changes import apply_changes, invalid_deliveries, winning_deliveries
 from lagwright.operators.bundling import bundle
+from lagwright.operators.changes import apply_changes, invalid_deliveries, winning_deliveries
 from lagwright.operators.ordering import nulls_last
 from lagwright.operators.skew import Lookup
 from lagwright.operators.stacking import stack
@@ -57,7 +57,8 @@ def panel_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = No
     def ingest(panel: DataFrame, name: str) -> DataFrame:
         rows = with_ingest_status(panel).selectExpr("*", "int(status != 'ok') AS quarantine")
         stored = overwrite_table(rows, f"{folder}/{name}", partition_by=["quarantine"])
-        return stored.selectExpr("id", "status", f"{count_nulls(RAW_FEATURES)} AS n_missing_features")
+        n_missing = F.expr(count_nulls(RAW_FEATURES)).alias("n_missing_features")
+        return stored.select("id", "status", n_missing)
 
     train, test = read_panels(spark, data_dir)
     ingested = concurrently(

@@ -151,21 +151,21 @@ def feature_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Describe each column of the stored feature tables, and write the feature list as text."""
     folder = output_folder(spark, output_dir)
     tables = store_features(*read_panels(spark, data_dir), folder)
-    train, test = (
-        describe_columns(table).selectExpr(
-            "column_name", "position", "data_type", f"{table.count()} - n_missing AS n_{split}_filled"
-        )
-        for split, table in tables._asdict().items()
-    )
+    names = small_table(spark, zip(tables.train.columns), "column_name string")
+    Versions(spark, f"{folder}/feature_list").publish(names.coalesce(1).write.text)
+
+    def filled(table: DataFrame, name: str) -> DataFrame:
+        return describe_columns(table).withColumn(name, table.count() - F.col("n_missing"))
+
     roles = small_table(
         spark,
         [(name, column_role(name), name in MODEL_INPUTS) for name in FEATURE_SCHEMA.names],
         "column_name string, role string, is_input boolean",
     )
-    Versions(spark, f"{folder}/feature_list").publish(roles.select("column_name").coalesce(1).write.text)
     identity = ["column_name", "position", "data_type"]
     return (
-        train.join(test, identity)
+        filled(tables.train, "n_train_filled")
+        .join(filled(tables.test, "n_test_filled"), identity)
         .join(roles, "column_name")
         .select(*identity, "role", "is_input", "n_train_filled", "n_test_filled")
     )

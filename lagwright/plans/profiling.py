@@ -142,7 +142,7 @@ def key_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def sketch(*keys: str) -> Column:
         present = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-        return F.expr(f"hll_sketch_agg(if({present}, xxhash64({', '.join(keys)}), NULL), {SKETCH_BITS})")
+        return F.hll_sketch_agg(F.when(F.expr(present), F.xxhash64(*keys)), SKETCH_BITS)
 
     rows = stack(*read_panels(spark, data_dir, [*SERIES_KEYS, "ts_index"]))
     period = f"(ts_index - 1 - pmod(ts_index - 1, {STEPS_PER_PERIOD})) DIV {STEPS_PER_PERIOD}"
@@ -153,7 +153,8 @@ def key_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         F.hll_sketch_estimate(sketch(*SERIES_KEYS)).alias("n_series"),
         sketch(*SERIES_KEYS).alias("seen"),
     )
-    so_far = OrderedGroups.by_step(stage(periods), [], "period").accumulate({"seen": F.hll_union_agg})
+    in_order = OrderedGroups.by_step(stage(periods), [], "period")
+    so_far = in_order.accumulate({"seen": F.hll_union_agg})
     return so_far.selectExpr("* EXCEPT (seen)", "hll_sketch_estimate(seen) AS n_series_so_far")
 
 

@@ -39,7 +39,8 @@ N_SERIES = f"count(DISTINCT ({KEYS})) FILTER (NOT ({_any_null(SERIES_KEYS)}))"
 
 
 def _profile(name: str, table: str) -> str:
-    distinct = each(f"WHEN '{{0}}' THEN (SELECT count(DISTINCT {{0}}) FROM {name})", SERIES_KEYS, " ")
+    case = f"WHEN '{{0}}' THEN (SELECT count(DISTINCT {{0}}) FROM {name})"
+    distinct = each(case, SERIES_KEYS, " ")
     return f"""
         SELECT '{name}' AS table_name, column_name, position, data_type, n_missing,
                CASE column_name {distinct} END AS n_distinct, n_rows,

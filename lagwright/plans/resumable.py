@@ -8,37 +8,53 @@ from lagwright.operators.feature_sets import with_features, with_features_as_cod
 from lagwright.plans.features import FEATURES_FOLDER, store_features
 from lagwright.plans.ridge import (
     AS_CODED_INPUTS,
+    RANGE_REPORT_FOLDER,
     SUBMISSION_FOLDER,
     submit_ridge_forecast,
     with_all_time_means,
 )
 from lagwright.schema import MODEL_INPUTS
 from lagwright.sources.feature_tables import read_feature_tables
+from lagwright.sources.files import list_names
 from lagwright.sources.scratch import output_folder
 from lagwright.sources.store import Versions
 from lagwright.sources.submission_files import read_submission
 from lagwright.sources.tables import read_panels
 
 
+def _begin_run(spark: SparkSession, output_dir: str, as_coded: bool) -> int:
+    """Record a new run and return its number. A folder serves only the variant it began with."""
+    variant = "as_coded" if as_coded else "leakage_free"
+    if set(list_names(spark, f"{output_dir}/runs")) - {variant}:
+        raise ValueError(f"{output_dir} holds a run of the other variant")
+    runs = Versions(spark, f"{output_dir}/runs/{variant}")
+    number = max(runs.committed(), default=0) + 1
+    runs.publish(lambda folder: None, number)
+    return number
+
+
 def run_forecast(
     spark: SparkSession,
     data_dir: str,
     output_dir: str,
-    as_coded: bool = True,
+    as_coded: bool = False,
     features_only: bool = False,
 ) -> DataFrame:
-    """Run the stages that ``output_dir`` still lacks, and describe what it then holds.
+    """Run the stages from raw files to submission that ``output_dir`` still lacks.
 
     The stages hand over through stored files alone. Each output is committed under the number of
-    the run that wrote it, so a half-written one is never read and is simply made again.
+    the run that wrote it, so a half-written one is never read and is simply made again. The result
+    describes what the folder then holds.
     """
-    runs = Versions(spark, f"{output_dir}/runs")
-    run = max(runs.committed(), default=0) + 1
-    runs.publish(lambda folder: None, run)
-    if not Versions(spark, f"{output_dir}/{FEATURES_FOLDER}").committed():
+
+    def is_finished(output: str) -> bool:
+        return bool(Versions(spark, f"{output_dir}/{output}").committed())
+
+    run = _begin_run(spark, output_dir, as_coded)
+    if not is_finished(FEATURES_FOLDER):
         derive = with_features_as_coded if as_coded else with_features
         store_features(*read_panels(spark, data_dir), output_dir, derive, run)
-    if not features_only and not Versions(spark, f"{output_dir}/{SUBMISSION_FOLDER}").committed():
+    if not features_only and not is_finished(RANGE_REPORT_FOLDER):
         tables, inputs = read_feature_tables(spark, f"{output_dir}/{FEATURES_FOLDER}"), MODEL_INPUTS
         if as_coded:
             tables, inputs = with_all_time_means(tables), AS_CODED_INPUTS
@@ -79,6 +95,6 @@ def forecast_run_resumable(
     to do. ``written_by_run`` shows that no finished stage was repeated.
     """
     folder = output_folder(spark, output_dir)
-    run_forecast(spark, data_dir, folder, features_only=True)
-    run_forecast(spark, data_dir, folder)
-    return run_forecast(spark, data_dir, folder)
+    run_forecast(spark, data_dir, folder, as_coded=True, features_only=True)
+    run_forecast(spark, data_dir, folder, as_coded=True)
+    return run_forecast(spark, data_dir, folder, as_coded=True)

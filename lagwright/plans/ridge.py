@@ -70,8 +70,9 @@ def submit_ridge_forecast(
     model = fit_ridge(tables.train, inputs, alpha)
     forecasts = model.predict(tables.test, "id")
     submission = write_submission(forecasts, f"{folder}/{SUBMISSION_FOLDER}", number)
-    overwrite_table(prediction_range(model, submission), f"{folder}/{RANGE_REPORT_FOLDER}")
-    logger.info("wrote the submission and its range report under %s", folder)
+    report = overwrite_table(prediction_range(model, submission), f"{folder}/{RANGE_REPORT_FOLDER}")
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("training targets span [%s, %s], predictions [%s, %s]", *report.first())
     return submission
 
 

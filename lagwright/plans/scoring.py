@@ -80,7 +80,7 @@ def submission_ingest(
 
 
 def submission_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each submission forecasts every test id once, cleanly and within the target range."""
+    """Check that each submission forecasts every test id once, and within the target range."""
     test = read_test(spark, data_dir, ["id"])
     targets = read_train(spark, data_dir, ["y_target"])
     n_test, target_range = concurrently(
@@ -119,7 +119,7 @@ def submission_check(spark: SparkSession, data_dir: str) -> DataFrame:
             "prediction_min",
             "prediction_max",
         )
-        .withColumn("is_valid", F.expr("n_superseded + n_rejected + n_missing + n_out_of_range = 0"))
+        .selectExpr("*", "n_superseded + n_rejected + n_missing + n_out_of_range = 0 AS is_valid")
     )
 
 

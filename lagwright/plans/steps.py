@@ -199,7 +199,9 @@ def feature_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges.select("feature", "min_value", "max_value")
 
 
-def _test_inputs(spark: SparkSession, data_dir: str, step: Callable[[Scaler], list[str]]) -> DataFrame:
+def _test_inputs(
+    spark: SparkSession, data_dir: str, step: Callable[[Scaler], list[str]]
+) -> DataFrame:
     tables = store_features(*read_panels(spark, data_dir))
     values = step(fit_scaler(tables.train, MODEL_INPUTS))
     return tables.test.selectExpr("id", *map("{} AS {}".format, values, MODEL_INPUTS))

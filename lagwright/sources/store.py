@@ -2,9 +2,11 @@
 
 Every write goes to a new folder and counts only once its marker exists. A reader therefore sees
 the earlier content or the new one, never half of it, and a stopped job can simply be run again.
-Superseded folders are left for the owner's retention policy; nothing here deletes.
+Superseded folders are left for the owner's retention policy; nothing here deletes. Each
+output takes one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -18,6 +20,8 @@ from lagwright.sources.tables import read_folders
 
 _MARKER = "_committed_"
 
+logger = logging.getLogger(__name__)
+
 
 class Versions:
     """Numbered versions of one output, such as a table, a model or a submission."""
@@ -58,6 +62,7 @@ class Versions:
         name = f"{number:06d}-{uuid.uuid4().hex[:8]}"
         write(f"{self.root}/{name}")
         touch(self.spark, f"{self.root}/{_MARKER}{name}")
+        logger.info("wrote %s/%s", self.root, name)
         return f"{self.root}/{name}"
 
 

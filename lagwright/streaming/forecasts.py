@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lagwright.functions.keys import trend
-from lagwright.operators.bundling import is_complete
 from lagwright.operators.history import series_tails, with_history
 from lagwright.operators.releases import latest_releases, usable_truths
 from lagwright.operators.ridge import ALPHA, summarise
@@ -24,6 +23,7 @@ from lagwright.operators.target_means import (
 )
 from lagwright.schema import (
     HISTORY_COLUMNS,
+    LABEL_COLUMNS,
     MODEL_INPUTS,
     RELEASE_SCHEMA,
     SERIES_KEYS,
@@ -51,7 +51,8 @@ class _LiveForecast(StreamJob):
         super().__init__(spark, output_dir)
         self.fits = SavedFits(spark, output_dir)
         self.totals = Table(spark, f"{output_dir}/totals", STEP_TOTALS_SCHEMA)
-        self.history = Table(spark, f"{output_dir}/history", _row_schema("y_target double, is_test int"))
+        history = _row_schema("y_target double, is_test int")
+        self.history = Table(spark, f"{output_dir}/history", history)
 
     def initialise(self, train: DataFrame, train_features: DataFrame) -> None:
         """Store the raw panel's history and fit the model to its features, unless that was done."""
@@ -72,7 +73,8 @@ class _LiveForecast(StreamJob):
 
     def _with_inputs(self, rows: DataFrame) -> DataFrame:
         """Raw test rows with all the model inputs that do not depend on earlier predictions."""
-        new_steps = target_totals(rows.withColumn("y_target", F.lit(None).cast("double")), "ts_index")
+        unlabelled = rows.withColumn("y_target", F.lit(None).cast("double"))
+        new_steps = target_totals(unlabelled, "ts_index")
         means = point_in_time_means(add_totals(self.totals.read().union(new_steps), "ts_index"))
         return rows_to_forecast(attach_by_label(rows, means, ["ts_index"]).withColumns(trend()))
 
@@ -86,29 +88,28 @@ class SequentialForecastStream(_LiveForecast):
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         counts = feature_fields(SERIES_KEYS).add("n_forecast", "integer")
+        forecasts = _row_schema("step int, prediction double")
         self.counts = Table(spark, f"{output_dir}/counts", counts)
-        self.forecasts = Table(spark, f"{output_dir}/forecasts", _row_schema("step int, prediction double"))
+        self.forecasts = Table(spark, f"{output_dir}/forecasts", forecasts)
 
     def process(self, batch: DataFrame, number: int) -> None:
         history, counts = self.history.read(before=number), self.counts.read(before=number)
-        (first, last), (forecast_until,), future, earlier, model = concurrently(
+        last_step, future, earlier, model = concurrently(
             self.spark,
-            batch.agg(F.min("ts_index"), F.max("ts_index")).first,
-            history.where("is_test = 1").agg(F.max("ts_index")).first,
+            lambda: self._checked_last_step(batch, history),
             lambda: self._with_inputs(batch),
             lambda: Lookup.of(counts),
             self.fits.model,
         )
-        if first is None:
+        if last_step is None:
             return
-        if forecast_until is not None and first <= forecast_until:
-            raise ValueError(f"step {first} arrived after step {forecast_until} was forecast")
         walked = earlier.attach(walk(history, future, ridge_predictor(model)), SERIES_KEYS)
         numbered = walked.withColumn("step", F.expr("step + coalesce(n_forecast, 0)"))
         forecasts = self.forecasts.write(numbered, number)
 
-        known = history.union(forecasts.selectExpr(*_ROW_COLUMNS, "prediction", "1"))
-        is_past = F.col("ts_index") <= last
+        fed_back = forecasts.selectExpr(*_ROW_COLUMNS, "prediction AS y_target", "1 AS is_test")
+        known = history.unionByName(fed_back)
+        is_past = F.col("ts_index") <= last_step
         carried = series_tails(known.where(is_past)).union(known.where(~is_past))
         steps = counts.union(forecasts.select(*SERIES_KEYS, "step")).groupBy(*SERIES_KEYS)
         concurrently(
@@ -117,6 +118,14 @@ class SequentialForecastStream(_LiveForecast):
             lambda: self.counts.write(steps.agg(F.max("n_forecast").alias("n_forecast")), number),
         )
 
+    @staticmethod
+    def _checked_last_step(batch: DataFrame, history: DataFrame) -> int | None:
+        first, last = batch.agg(F.min("ts_index"), F.max("ts_index")).first()
+        (reached,) = history.where("is_test = 1").agg(F.max("ts_index")).first()
+        if first is not None and reached is not None and first <= reached:
+            raise ValueError(f"step {first} arrived after step {reached} was forecast")
+        return last
+
     def read(self) -> DataFrame:
         """Every forecast, with its row's position among the series' test rows."""
         return self.forecasts.read_all().select("id", "step", "prediction")
@@ -150,10 +159,9 @@ class OnlineRefitStream(_LiveForecast):
     def process(self, batch: DataFrame, number: int) -> None:
         arrived = batch.where("release_id IS NOT NULL").withColumn("batch", F.lit(number))
         self.releases.write(latest_releases(arrived), number)
+        rows = batch.where("release_id IS NULL").selectExpr(*TEST_SCHEMA.names)
         history, future = concurrently(
-            self.spark,
-            lambda: self._learn(number),
-            lambda: self._with_inputs(batch.where("release_id IS NULL").selectExpr(*TEST_SCHEMA.names)),
+            self.spark, lambda: self._learn(number), lambda: self._with_inputs(rows)
         )
         version = max(self.fits.versions())
         future = future.withColumns({"given": F.col("inputs"), "model_version": F.lit(version)})
@@ -162,19 +170,23 @@ class OnlineRefitStream(_LiveForecast):
     def _learn(self, number: int) -> DataFrame:
         """Refit if it is due, and return the history with the best value known for every row."""
         releases = self.releases.read_all(before=number + 1)
-        forecast = self.forecasts.read_all(before=number).join(usable_truths(releases), "id", "left")
-        best_known = forecast.withColumn("y_target", F.coalesce("y_target", "prediction"))
-        history = self.history.read().unionByName(flag_origin(best_known, True), allowMissingColumns=True)
+        forecasts = flag_origin(self.forecasts.read_all(before=number), True)
+        labelled = forecasts.join(usable_truths(releases), "id", "left")
+        best_known = labelled.withColumn("y_target", F.coalesce("y_target", "prediction"))
+        history = self.history.read().unionByName(best_known, allowMissingColumns=True)
         if releases.where(f"batch > {max(self.fits.versions())}").count() >= self.refit_after:
-            inputs = (
-                name if name in HISTORY_COLUMNS else f"given[{index}] AS {name}"
-                for index, name in enumerate(MODEL_INPUTS)
-            )
-            released = with_history(history).where("weight > 0").selectExpr(*inputs, "y_target", "weight")
-            complete = stage(released).where(is_complete(MODEL_INPUTS))
-            self.fits.save(self.fits.load(before=1).including(complete), ALPHA, number)
+            self._refit(history, number)
         return history
 
+    def _refit(self, history: DataFrame, number: int) -> None:
+        inputs = (
+            name if name in HISTORY_COLUMNS else f"given[{index}] AS {name}"
+            for index, name in enumerate(MODEL_INPUTS)
+        )
+        released = with_history(history).where("weight > 0").selectExpr(*inputs, *LABEL_COLUMNS)
+        training = self.fits.load(before=1)
+        self.fits.save(training.including(stage(released).dropna()), ALPHA, number)
+
     def read(self) -> DataFrame:
         """Every forecast, with the batch in which its model was fitted; 0 for the first model."""
         return self.forecasts.read_all().select("id", "ts_index", "model_version", "prediction")

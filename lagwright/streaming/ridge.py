@@ -53,8 +53,10 @@ class RidgeUpdateStream(StreamJob):
         if self.fits.versions():
             return
         (summary,) = summarise(train)
-        centre = {name: np.nan_to_num(getattr(summary.scaler, name)) for name in ("q1", "median", "q3")}
-        self.fits.save(replace(summary, scaler=replace(summary.scaler, **centre)), self.alpha, 0)
+        scaler = summary.scaler
+        q1, median, q3 = np.nan_to_num([scaler.q1, scaler.median, scaler.q3])
+        scaler = replace(scaler, q1=q1, median=median, q3=q3)
+        self.fits.save(replace(summary, scaler=scaler), self.alpha, 0)
 
     def process(self, batch: DataFrame, number: int) -> None:
         self.fits.save(self.fits.load(before=number).including(batch), self.alpha, number)

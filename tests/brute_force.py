@@ -13,7 +13,9 @@ import pandas as pd
 KEYS = ["code", "sub_code", "sub_category", "horizon"]
 LAGS = [1, 2, 3, 7, 14, 30]
 WINDOWS = [7, 14, 30]
-HISTORY = [f"lag_{k}" for k in LAGS] + [f"rolling_{s}_{n}" for n in WINDOWS for s in ("mean", "std")]
+HISTORY = [f"lag_{k}" for k in LAGS]
+HISTORY += [f"rolling_{statistic}_{n}" for n in WINDOWS for statistic in ("mean", "std")]
+MEANS = ["category_mean", "code_mean"]
 NOT_INPUTS = {"id", "group_id", *KEYS[:3], "ts_index", "y_target", "weight", "is_test"}
 
 
@@ -116,7 +118,8 @@ class Ridge:
         self.scale = np.where(q3 == q1, 1, q3 - q1)
         self.target_range = kept.y_target.min(), kept.y_target.max()
         rows = (kept if fit_rows is None else fit_rows).query("weight > 0")
-        design = np.c_[(rows[self.inputs].to_numpy(float) - self.median) / self.scale, [1] * len(rows)]
+        scaled = (rows[self.inputs].to_numpy(float) - self.median) / self.scale
+        design = np.c_[scaled, np.ones(len(rows))]
         root_weight = np.sqrt(rows.weight.to_numpy())
         penalty = np.sqrt(alpha) * np.eye(len(self.inputs) + 1)[:-1]
         solution = np.linalg.lstsq(
@@ -159,6 +162,22 @@ def sequential_forecast(train: pd.DataFrame, test: pd.DataFrame) -> pd.DataFrame
     return walk(features, Ridge(features[features.is_test == 0].dropna()))
 
 
+def online_forecast(
+    train: pd.DataFrame, kept: pd.DataFrame, batches: list[pd.DataFrame], labels: pd.DataFrame
+) -> pd.DataFrame:
+    """Walk batch after batch, each time refitting with the labels of all earlier batches."""
+    means = all_features(train, pd.concat(batches))[["id", "ts_index", *MEANS]]
+    known, forecasts = train.assign(weight=np.nan), []
+    for batch in batches:
+        features = all_features(known, batch).drop(columns=MEANS).merge(means)
+        released = features.dropna(subset=[*inputs_of(kept), "weight"])
+        forecasts.append(walk(features, Ridge(kept, fit_rows=pd.concat([kept, released]))))
+        settled = batch.merge(forecasts[-1][["id", "prediction"]]).merge(labels, how="left")
+        settled["y_target"] = settled.y_target.fillna(settled.pop("prediction"))
+        known = pd.concat([known, settled])
+    return pd.concat(forecasts)[["id", "prediction"]]
+
+
 class Fold:
     """One fold of a validation, built from a panel whose later targets are really removed."""
 

@@ -121,7 +121,8 @@ def _releases(rng: np.random.Generator, test: list[dict]) -> list[dict]:
 def _submission_lines(rng: np.random.Generator, test: list[dict]) -> list[dict]:
     ids = [row["id"] for row in test if row["id"] not in ODD_IDS]
     complete = ["id,prediction", *(f"{name},{0.05 * rng.normal():.5f}" for name in ids)]
-    spreadsheet = ['\ufeff"ID", "Prediction"\r', *(f'"{name}",{rng.normal():.2E}\r' for name in ids)]
+    spreadsheet = ['\ufeff"ID", "Prediction"\r']
+    spreadsheet += [f'"{name}",{rng.normal():.2E}\r' for name in ids]
     # Deliberately corrupted lines, made up for the test.
     numbers = ["1.", ".5", "+1e2", "-0", ".", "", "1e", "1e999", "NaN", "inf", "0x10", "1d", "1_0"]
     numbers += ["1.2.3", "\u0661", " 1 ", "\t1", "1\n", '"1"', '""1""', '" 1"', '"', "9" * 2000]
@@ -129,7 +130,8 @@ def _submission_lines(rng: np.random.Generator, test: list[dict]) -> list[dict]:
     broken += ["\u0130d,prediction", "unknown,1", f"{ids[0].upper()}x,1", f"{ids[1]},1\r\r"]
     broken += [f"{name},{number}" for name, number in zip(ids, numbers)]
     broken += [f" {ids[40]} ,{index}" for index in range(600)]
-    files = {1: complete, 2: spreadsheet, 3: broken, 4: complete[::-1], 5: complete[:9], 99: complete[:3]}
+    files = {1: complete, 2: spreadsheet, 3: broken, 4: complete[::-1]}
+    files |= {5: complete[:9], 99: complete[:3]}
     lines = [(submission, text) for submission, texts in files.items() for text in texts]
     return [
         {"line_id": number, "submission_id": submission, "line_text": text}

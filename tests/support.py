@@ -12,6 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from lagwright.sources.store import Versions
+
 Rows = DataFrame | pd.DataFrame | pa.Table
 
 
@@ -38,10 +40,10 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def read_csv_files(folder: str) -> pd.DataFrame:
-    """A submission as the standard library reads it. Every file must begin with the header."""
+def read_csv_files(spark: SparkSession, output_dir: Path) -> pd.DataFrame:
+    """A job's submission as the standard library reads it. Each file must have the header."""
     rows = []
-    for path in Path(folder).glob("*.csv"):
+    for path in Path(Versions(spark, f"{output_dir}/submission").latest()).glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as lines:
             header, *forecasts = csv.reader(lines)
         assert header == ["id", "prediction"]

@@ -10,7 +10,6 @@ from lagwright.operators.boosting import fit_group_models
 from lagwright.operators.trees import Forests, TreeSettings, fit_trees
 from lagwright.plans import boosting, sequential
 from lagwright.schema import MODEL_INPUTS
-from lagwright.sources.store import Versions
 from tests import brute_force
 from tests.brute_force import KEYS, rmse
 from tests.support import assert_same_rows, read_csv_files
@@ -27,13 +26,16 @@ def exhaustive_tree(inputs, residual, weight, depth: int, penalty: int) -> np.nd
     def worth(rows: np.ndarray) -> float:
         return (weight[rows] @ residual[rows]) ** 2 / (weight[rows].sum() + penalty)
 
-    splits = [column <= value for column in inputs.T for value in np.unique(column)] if depth else []
+    values = np.full(len(inputs), weight @ residual / (weight.sum() + penalty))
+    if depth == 0:
+        return values
+    splits = [column <= value for column in inputs.T for value in np.unique(column)]
     splits = [left for left in splits if min(weight[left].sum(), weight[~left].sum()) >= penalty]
     best = max(splits, key=lambda left: worth(left) + worth(~left), default=None)
-    values = np.full(len(inputs), weight @ residual / (weight.sum() + penalty))
     if best is not None and worth(best) + worth(~best) > worth(best | ~best):
         for side in best, ~best:
-            values[side] = exhaustive_tree(inputs[side], residual[side], weight[side], depth - 1, penalty)
+            rows = inputs[side], residual[side], weight[side]
+            values[side] = exhaustive_tree(*rows, depth - 1, penalty)
     return values
 
 
@@ -68,7 +70,8 @@ def test_large_and_small_groups_learn_their_own_signal_in_any_row_order(spark, s
     rng = np.random.default_rng(2)
     rows = pd.DataFrame(rng.normal(size=(1_520, len(MODEL_INPUTS))), columns=MODEL_INPUTS)
     group = np.repeat(["large", "small", "tiny"], [1_200, 300, 20])
-    signal = np.where(group == "large", (rows.feature_a > 0) * (rows.lag_1 > 0), 5 - (rows.time > 0))
+    interaction = (rows.feature_a > 0) & (rows.lag_1 > 0)
+    signal = np.where(group == "large", interaction, 5 - (rows.time > 0))
     rows = rows.assign(id=rows.index.astype(str), group=group, y_target=signal * 1.0, weight=2.0)
     held_out = rows[::4].assign(inputs=rows[::4][list(MODEL_INPUTS)].to_numpy().tolist())
     train = rows.drop(held_out.index)
@@ -76,8 +79,9 @@ def test_large_and_small_groups_learn_their_own_signal_in_any_row_order(spark, s
     settings = TreeSettings(rounds=8, depth=2, learning_rate=0.6, bins=32, min_leaf_rows=3)
 
     def predictions(train: pd.DataFrame, n_partitions: int) -> pd.DataFrame:
-        models = fit_group_models(spark.createDataFrame(train).repartition(n_partitions), ["group"], settings)
-        return models.predict(spark.createDataFrame(held_out[["id", "group", "y_target", "inputs"]])).toPandas()
+        df = spark.createDataFrame(train).repartition(n_partitions)
+        test = spark.createDataFrame(held_out[["id", "group", "y_target", "inputs"]])
+        return fit_group_models(df, ["group"], settings).predict(test).toPandas()
 
     first = predictions(pd.concat([train, misleading]), 1)
     errors = (first.boosted - first.y_target).abs().groupby(first.group).mean()
@@ -99,7 +103,9 @@ def relative_error(forecasts: pd.DataFrame, kept: pd.DataFrame, data_dir: str) -
         (boosting.horizon_boosted_forecast, ["horizon"], "horizon", 0.8),
     ],
 )
-def test_forecast_beats_a_constant_and_falls_back_to_ridge(spark, sample_dir, tmp_path, job, keys, name, bar):
+def test_forecast_beats_a_constant_and_falls_back_to_ridge(
+    spark, sample_dir, tmp_path, job, keys, name, bar
+):
     kept, test = brute_force.feature_tables(*brute_force.panels(sample_dir))
     sizes = kept[kept.weight > 0].groupby(keys).size().rename("n_train")
     expected = test.assign(prediction=brute_force.Ridge(kept).predict(test)).join(sizes, keys)
@@ -112,18 +118,23 @@ def test_forecast_beats_a_constant_and_falls_back_to_ridge(spark, sample_dir, tm
     assert_same_rows(*(rows.loc[rows.model == "fallback", forecast] for rows in (actual, expected)))
     assert actual.prediction.between(kept.y_target.min(), kept.y_target.max()).all()
     assert relative_error(actual[actual.model == name], kept, sample_dir) < bar
-    assert_same_rows(read_csv_files(Versions(spark, f"{tmp_path}/submission").latest()), actual[forecast])
+    assert_same_rows(read_csv_files(spark, tmp_path), actual[forecast])
 
 
 def test_sequential_walk_starts_like_the_batch_forecast(spark, data_dir):
-    walked = sequential.boosted_sequential_forecast(spark, data_dir).toPandas().set_index("id")
-    batch = boosting.group_boosted_forecast(spark, data_dir).toPandas().set_index("id").loc[walked.index]
-    by_ridge = brute_force.sequential_forecast(*brute_force.panels(data_dir)).set_index("id")
-    assert_same_rows(walked.step.reset_index(), by_ridge.step.reset_index())
+    walked, batch, by_ridge = (
+        forecasts.set_index("id").sort_index()
+        for forecasts in (
+            sequential.boosted_sequential_forecast(spark, data_dir).toPandas(),
+            boosting.group_boosted_forecast(spark, data_dir).toPandas(),
+            brute_force.sequential_forecast(*brute_force.panels(data_dir)),
+        )
+    )
+    assert walked.step.to_dict() == by_ridge.step.to_dict()
     assert walked.model.equals(batch.model)
     first, own = walked.step == 1, walked.model == "group"
     np.testing.assert_allclose(walked.prediction[first], batch.prediction[first], atol=1e-12)
-    np.testing.assert_allclose(walked.prediction[~own], by_ridge.prediction[walked.index[~own]], atol=1e-12)
+    np.testing.assert_allclose(walked.prediction[~own], by_ridge.prediction[~own], atol=1e-12)
     assert (walked.prediction != batch.prediction)[own & ~first].any()
 
 
@@ -139,7 +150,8 @@ def test_round_selection(spark, sample_dir):
         assert set(zip(curve.n_fit, curve.n_valid)) == {(len(fit), len(valid))}
         assert curve.fit_rmse[0] == pytest.approx(rmse(fit, mean))
         assert curve.valid_rmse[0] == pytest.approx(rmse(valid, mean))
-        assert curve.fit_rmse.is_monotonic_decreasing and curve.fit_rmse[30] < 0.9 * curve.fit_rmse[0]
+        assert curve.fit_rmse.is_monotonic_decreasing
+        assert curve.fit_rmse[30] < 0.9 * curve.fit_rmse[0]
         assert list(curve.index[curve.is_best]) == [curve.valid_rmse.idxmin()] != [0]
 
 

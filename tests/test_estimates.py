@@ -45,10 +45,11 @@ def test_weighted_target_quantiles(spark, data_dir):
 
 def test_sketches_keep_their_bound_on_sorted_input_with_concentrated_weights(spark):
     rng = np.random.default_rng(3)
-    size = 300_000
-    rows = pd.DataFrame({"y_target": np.sort(rng.standard_cauchy(size)), "weight": rng.pareto(1.1, size)})
+    targets = np.sort(rng.standard_cauchy(300_000))
+    rows = pd.DataFrame({"y_target": targets, "weight": rng.pareto(1.1, len(targets))})
     shares = {f"p{percent}": percent / 100 for percent in range(1, 100, 7)}
-    row = approximate_quantiles(spark.createDataFrame(rows), ["y_target"], shares, weight="weight").first()
+    df = spark.createDataFrame(rows)
+    row = approximate_quantiles(df, ["y_target"], shares, weight="weight").first()
     for name, share in shares.items():
         assert_weighted_quantile(rows, share, row[name])
 
@@ -67,7 +68,8 @@ def test_key_cardinalities(spark, data_dir):
 
 
 def test_score_intervals_agree_with_drawing_series_with_replacement(spark, data_dir):
-    per_series = f"""{WITH_SCORED} SELECT submission_id, {SQUARED_ERROR} AS error, sum(weight) AS weight
+    per_series = f"""{WITH_SCORED}
+        SELECT submission_id, {SQUARED_ERROR} AS error, sum(weight) AS weight
         FROM scored GROUP BY submission_id, {', '.join(KEYS)} ORDER BY ALL"""
     submissions = dict(list(run_sql(per_series, data_dir).to_pandas().groupby("submission_id")))
     intervals = scoring.score_confidence_interval(spark, data_dir).collect()

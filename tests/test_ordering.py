@@ -19,7 +19,7 @@ def rows(spark) -> DataFrame:
     """Two large groups, one of them null and crowded on a single step, and many small ones."""
     rng = np.random.default_rng(0)
     keys = ['large "\\\n'] * 2_000 + [None] * 1_500 + [f"small {n}" for n in range(50)] * 10
-    steps = np.r_[rng.integers(-(2**62), 2**62, 2_000), np.full(1_500, 5), rng.integers(9, size=500)]
+    steps = np.r_[rng.integers(-(2**62), 2**62, 2_000), [5] * 1_500, rng.integers(9, size=500)]
     values = np.where(rng.random(4_000) < 0.1, np.nan, rng.integers(100, size=4_000))
     table = pd.DataFrame({"id": rng.permutation(4_000).astype(str), "key": keys, "step": steps})
     return spark.createDataFrame(table.assign(value=values)).replace(np.nan, None)

@@ -29,7 +29,7 @@ def test_forecast_submission_and_range_report(spark, data_dir, tmp_path):
     kept, test = feature_tables(*panels(data_dir))
     expected = test[["id"]].assign(prediction=Ridge(kept).predict(test))
     assert_same_rows(ridge.ridge_forecast(spark, data_dir, str(tmp_path)), expected)
-    assert_same_rows(read_csv_files(Versions(spark, f"{tmp_path}/submission").latest()), expected)
+    assert_same_rows(read_csv_files(spark, tmp_path), expected)
     report = pd.read_parquet(Versions(spark, f"{tmp_path}/range_report").latest())
     extremes = [*kept.y_target.agg(["min", "max"]), *expected.prediction.agg(["min", "max"])]
     np.testing.assert_allclose(report.iloc[0], extremes)
@@ -70,7 +70,8 @@ def test_scoring_from_a_saved_model(spark, odd_dir, tmp_path):
 
 def test_one_model_per_code_and_horizon(spark, data_dir):
     kept, test = feature_tables(*panels(data_dir))
-    expected = test[["id"]].assign(model="fallback", n_train=0, prediction=Ridge(kept).predict(test))
+    shared = Ridge(kept).predict(test)
+    expected = test[["id"]].assign(model="fallback", n_train=0, prediction=shared)
     for (code, horizon), rows in kept[kept.weight > 0].groupby(["code", "horizon"]):
         own = (test.code == code) & (test.horizon == horizon)
         expected.loc[own, "n_train"] = len(rows)
@@ -85,7 +86,8 @@ def test_refit_renews_open_forecasts_and_keeps_settled_ones(spark, odd_dir, tmp_
     train, test = panels(odd_dir)
     released = test.merge(brute_force.truths(odd_dir))
     previous = brute_force.ridge_forecast(train, test)
-    renewed = brute_force.ridge_forecast(pd.concat([train, released]), test[~test.id.isin(released.id)])
+    still_open = test[~test.id.isin(released.id)]
+    renewed = brute_force.ridge_forecast(pd.concat([train, released]), still_open)
     expected = renewed.merge(previous.rename(columns={"prediction": "previous_prediction"}))
     assert_same_rows(ridge.ridge_refit_with_releases(spark, odd_dir, str(tmp_path)), expected)
     stored = ridge.forecast_table(spark, str(tmp_path)).read()
@@ -96,7 +98,7 @@ def test_refit_renews_open_forecasts_and_keeps_settled_ones(spark, odd_dir, tmp_
 def test_sequential_forecast(spark, data_dir, tmp_path):
     expected = brute_force.sequential_forecast(*panels(data_dir))
     assert_same_rows(sequential.sequential_forecast(spark, data_dir, str(tmp_path)), expected)
-    submission = read_csv_files(Versions(spark, f"{tmp_path}/submission").latest())
+    submission = read_csv_files(spark, tmp_path)
     assert_same_rows(submission, expected[["id", "prediction"]])
 
 
@@ -104,7 +106,8 @@ def test_prediction_steps(spark, odd_dir):
     kept, test = feature_tables(*panels(odd_dir))
     model = Ridge(kept)
     raw, bounded = model.raw(test[model.inputs].to_numpy(float)), model.predict(test)
-    expected = test[["id"]].assign(raw_prediction=raw, prediction=bounded, is_clipped=raw != bounded)
+    expected = test[["id"]].assign(raw_prediction=raw, prediction=bounded)
+    expected["is_clipped"] = raw != bounded
     assert_same_rows(steps.clip_predictions(spark, odd_dir), expected)
     assert_same_rows(steps.prediction_sink(spark, odd_dir), expected[["id", "prediction"]])
     extremes = [*model.target_range, bounded.min(), bounded.max()]
@@ -127,5 +130,7 @@ def test_a_run_resumes_without_reading_half_written_output(spark, odd_dir, tmp_p
         columns=["output_name", "n_rows", "n_columns", "written_by_run", "value_min", "value_max"],
     )
     assert_same_rows(resumable.forecast_run_resumable(spark, odd_dir, str(tmp_path)), expected)
-    assert list(Versions(spark, f"{tmp_path}/runs").committed()) == [1, 2, 3]
-    assert_same_rows(read_csv_files(Versions(spark, f"{tmp_path}/submission").latest()), forecast)
+    assert list(Versions(spark, f"{tmp_path}/runs/as_coded").committed()) == [1, 2, 3]
+    assert_same_rows(read_csv_files(spark, tmp_path), forecast)
+    with pytest.raises(ValueError, match="other variant"):
+        resumable.run_forecast(spark, odd_dir, str(tmp_path))

@@ -30,7 +30,8 @@ def forecast(spark: SparkSession, model: RidgeModel, n_steps: int, n_series: int
         f"array_repeat(0D, {len(MODEL_INPUTS)}) AS inputs",
     )
     history, future = rows.where("ts_index = 0"), rows.where("ts_index > 0")
-    return walk(history, future, ridge_predictor(model), ["key"]).select("key", "step", "prediction")
+    walked = walk(history, future, ridge_predictor(model), ["key"])
+    return walked.select("key", "step", "prediction")
 
 
 @pytest.mark.parametrize(("limit", "expected"), [(np.inf, [6, 4, 3]), (5, [5, 3.5, 2.75])])
