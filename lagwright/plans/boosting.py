@@ -37,10 +37,11 @@ def fit_with_fallback(
     return models, fallback
 
 
-def _forecast(
-    train: DataFrame, test: DataFrame, keys: Sequence[str], settings: TreeSettings, name: str
+def boosted_forecasts(
+    models: GroupModels, fallback: RidgeModel, test: DataFrame, name: str = "group"
 ) -> DataFrame:
-    models, fallback = fit_with_fallback(train, keys, settings)
+    """Bounded predictions with their keys, ``n_train`` and ``model``: ``name`` or ``fallback``."""
+    keys = models.keys
     rows = models.predict(fallback.predict(test, "id", *keys, _INPUTS).drop("raw_prediction"))
     bounded = clamp("boosted", fallback.target_min, fallback.target_max)
     return rows.selectExpr(
@@ -61,8 +62,8 @@ def group_boosted_forecast(
     """
     folder = output_folder(spark, output_dir)
     tables = store_features(*read_panels(spark, data_dir), folder)
-    forecasts = _forecast(*tables, SERIES_KEYS, SERIES_SETTINGS, "group")
-    return submit(forecasts.drop(*SERIES_KEYS), folder)
+    models, fallback = fit_with_fallback(tables.train, SERIES_KEYS, SERIES_SETTINGS)
+    return submit(boosted_forecasts(models, fallback, tables.test).drop(*SERIES_KEYS), folder)
 
 
 def horizon_boosted_forecast(
@@ -74,7 +75,8 @@ def horizon_boosted_forecast(
     """
     folder = output_folder(spark, output_dir)
     tables = store_features(*read_panels(spark, data_dir), folder)
-    return submit(_forecast(*tables, ["horizon"], POOLED_SETTINGS, "horizon"), folder)
+    models, fallback = fit_with_fallback(tables.train, ["horizon"], POOLED_SETTINGS)
+    return submit(boosted_forecasts(models, fallback, tables.test, "horizon"), folder)
 
 
 def boosted_round_selection(

@@ -6,8 +6,8 @@ sees medians in their place.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lagwright.operators.boosting import SERIES_SETTINGS
-from lagwright.operators.ridge import fit_ridge
+from lagwright.operators.boosting import SERIES_SETTINGS, GroupModels
+from lagwright.operators.ridge import RidgeModel, fit_ridge
 from lagwright.operators.sequential import (
     boosted_predictor,
     ridge_predictor,
@@ -22,6 +22,23 @@ from lagwright.sources.scratch import output_folder
 from lagwright.sources.tables import read_panels
 
 
+def walk_with_ridge(model: RidgeModel, history: DataFrame, test: DataFrame) -> DataFrame:
+    """``step`` and ``prediction`` of each test feature row, given the raw training panel."""
+    walked = walk(history, rows_to_forecast(test), ridge_predictor(model))
+    return walked.select("id", "step", "prediction")
+
+
+def walk_with_trees(
+    models: GroupModels, fallback: RidgeModel, history: DataFrame, test: DataFrame
+) -> DataFrame:
+    """``walk_with_ridge`` with each series' own trees where it has any, as ``model`` tells."""
+    fitted = models.table.where("base IS NOT NULL")
+    predictor = boosted_predictor(models.settings, fallback)
+    walked = walk(history, rows_to_forecast(test), predictor, models=fitted)
+    model = "if(has_model, 'group', 'fallback') AS model"
+    return walked.selectExpr("id", "step", model, "prediction")
+
+
 def sequential_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -29,9 +46,7 @@ def sequential_forecast(
     folder = output_folder(spark, output_dir)
     train, test = read_panels(spark, data_dir)
     tables = store_features(train, test, folder)
-    predictor = ridge_predictor(fit_ridge(tables.train))
-    forecasts = walk(train, rows_to_forecast(tables.test), predictor)
-    return submit(forecasts.select("id", "step", "prediction"), folder)
+    return submit(walk_with_ridge(fit_ridge(tables.train), train, tables.test), folder)
 
 
 def boosted_sequential_forecast(
@@ -45,8 +60,4 @@ def boosted_sequential_forecast(
     train, test = read_panels(spark, data_dir)
     tables = store_features(train, test, folder)
     models, fallback = fit_with_fallback(tables.train, SERIES_KEYS, SERIES_SETTINGS)
-    fitted = models.table.where("base IS NOT NULL")
-    predictor = boosted_predictor(models.settings, fallback)
-    forecasts = walk(train, rows_to_forecast(tables.test), predictor, models=fitted)
-    model = "if(has_model, 'group', 'fallback') AS model"
-    return submit(forecasts.selectExpr("id", "step", model, "prediction"), folder)
+    return submit(walk_with_trees(models, fallback, train, tables.test), folder)

@@ -12,8 +12,17 @@ BLOCK_ROWS_SETTING = "spark.lagwright.blockRows"
 DEFAULT_BLOCK_ROWS = 50_000
 MAX_CONCURRENT_ACTIONS = 8
 
-_METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
-_HOTSPOT_METHOD_LIMIT = "8000"
+# HotSpot only interprets methods above 8000 bytes, and whole-stage code over 94 columns is longer
+# than that. Telling Spark about the limit makes a scan of the panel five times faster.
+_WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+# No row is dropped for being late, so the state of a stream keeps growing and belongs on disk.
+_STREAM_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 # A job generates a few hundred classes, and a stream needs the same ones for every batch. With
 # Spark's default cache of 100 they would be compiled and warmed up again and again.
@@ -35,14 +44,20 @@ def build_session(
     return builder.config(map=_SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
+def _set_unless_chosen(spark: SparkSession, settings: dict[str, str]) -> None:
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def tune_for_wide_rows(spark: SparkSession) -> None:
-    """Keep generated methods small enough to be compiled, unless the session says otherwise.
+    """Keep generated methods small enough to be compiled, unless the session says otherwise."""
+    _set_unless_chosen(spark, _WIDE_ROW_SETTINGS)
+
 
-    HotSpot only interprets methods above 8000 bytes, and whole-stage code over 94 columns is
-    longer than that. Telling Spark about the limit makes a scan of the panel five times faster.
-    """
-    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
-        spark.conf.set(_METHOD_LIMIT_SETTING, _HOTSPOT_METHOD_LIMIT)
+def tune_for_streams(spark: SparkSession) -> None:
+    """Keep the state of streams in RocksDB, unless the session says otherwise."""
+    _set_unless_chosen(spark, _WIDE_ROW_SETTINGS | _STREAM_STATE_SETTINGS)
 
 
 def block_rows(spark: SparkSession) -> int:

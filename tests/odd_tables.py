@@ -45,6 +45,7 @@ _SERIES = {
     ("None", "s", "X", 1): (range(175, 241), range(241, 245)),
     ("A", None, "Y", 1): (range(170, 225), range(241, 243)),
     ("A", "s", None, -2): (range(170, 225), range(241, 243)),
+    (None, "keyless", None, 1): (range(176, 184), range(241, 243)),
     ("A", "s", "None", -2): (range(172, 228), []),
     ("\uffee", "constant", "Y", 10): (range(160, 241), range(241, 250)),
     ("\U0001f600", "weightless", "Y", 20): (range(180, 241), range(241, 245)),
@@ -139,9 +140,9 @@ def _submission_lines(rng: np.random.Generator, test: list[dict]) -> list[dict]:
     ]
 
 
-def odd_tables() -> dict[str, list[dict]]:
+def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     """The rows of every raw table."""
-    rng = np.random.default_rng(7)
+    rng = np.random.default_rng(seed)
     train, test = _panel(rng, 0), _panel(rng, 1)
     for row in test[10:20]:
         row["feature_a"] = 50.0 * rng.normal()

@@ -34,7 +34,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with a view for each table of a folder."""
-    with duckdb.connect() as connection:
+    # With several threads, DuckDB's window aggregates occasionally differ from run to run.
+    with duckdb.connect(config={"threads": 1}) as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return pa.table(connection.sql(statement))

@@ -8,7 +8,7 @@ import pytest
 from lagwright.operators.batches import to_lists
 from lagwright.operators.boosting import fit_group_models
 from lagwright.operators.trees import Forests, TreeSettings, fit_trees
-from lagwright.plans import boosting, sequential
+from lagwright.plans import boosting, comparison, sequential
 from lagwright.schema import MODEL_INPUTS
 from tests import brute_force
 from tests.brute_force import KEYS, rmse
@@ -161,3 +161,25 @@ def test_importance_finds_the_planted_signal(spark, odd_dir):
     assert list(ranking.place) == list(range(1, 104))
     assert ranking.importance.sum() == pytest.approx(1)
     assert ranking.set_index("feature").n_models["feature_d"] == 0
+
+
+def test_comparison_scores_every_method_on_the_same_rows(spark, sample_dir):
+    train, test = brute_force.panels(sample_dir)
+    truths = brute_force.truths(sample_dir).merge(test[["id", "horizon"]])
+    kept, _ = brute_force.feature_tables(train, test)
+    constant = np.average(kept.y_target, weights=kept.weight)
+    known = {
+        "constant": test[["id"]].assign(prediction=constant),
+        "ridge": brute_force.ridge_forecast(train, test),
+        "ridge_sequential": brute_force.sequential_forecast(train, test),
+    }
+    table = comparison.forecast_comparison(spark, sample_dir).toPandas()
+    assert table.groupby("method").size().tolist() == [truths.horizon.nunique() + 1] * 6
+    for row in table.itertuples():
+        rows = truths if np.isnan(row.horizon) else truths[truths.horizon == row.horizon]
+        assert row.n_scored == len(rows)
+        assert row.rmse_ratio == pytest.approx(row.weighted_rmse / rmse(rows, constant))
+        if row.method in known:
+            scored = rows.merge(known[row.method])
+            assert row.weighted_rmse == pytest.approx(rmse(scored, scored.prediction))
+    assert (table[table.horizon.isna() & (table.method != "constant")].rmse_ratio < 1).all()
