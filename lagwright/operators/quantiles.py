@@ -1,13 +1,13 @@
 """Exact quantiles of many columns at once, without sorting the table.
 
 Spark's ``percentile`` gathers every distinct value of a column in one task. Here each wanted rank
-is held in a bracket of values instead. One scan builds a histogram of every bracket, which narrows
-it a thousandfold, and once a bracket is small its values are gathered and the rank is read off.
-A million rows take one scan, and each further thousandfold about one more.
+is held in a bracket of values instead. One scan builds a histogram of every bracket and narrows it
+to a single bin. Once a bracket is small, its values are gathered and the rank is read off. A
+million rows take one scan and a hundred billion usually three, each of the unsettled columns only.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +22,11 @@ from lagwright.session import block_rows
 # A task can hold far more single values than whole rows.
 _VALUES_PER_BLOCK_ROW = 20
 
-# The first histogram spans all doubles and is almost empty, so it can afford more bins.
+# The first histogram spans all doubles and is almost empty, so it can afford many bins. A later
+# one gets eight times the bins that evenly spread values would need, within a limit.
 _FIRST_BIN_BITS = 16
-_LATER_BIN_BITS = 10
+_SPARE_BIN_BITS = 3
+_MAX_BIN_BITS = 12
 
 
 class _Bracket(NamedTuple):
@@ -38,64 +40,21 @@ class _Bracket(NamedTuple):
     size: int
 
 
-def _values_inside(
-    batches: Iterable[pa.RecordBatch], brackets: Sequence[_Bracket]
-) -> Iterator[dict[int, np.ndarray]]:
-    """For each chunk of a partition, the sorted values of every bracket that it has any of."""
-    for chunk in in_chunks(batches):
-        values, member = to_matrix(chunk["values"]), to_matrix(chunk["subsets"])
-        columns = {}
-        for subset in {bracket.subset for bracket in brackets}:
-            # Adding zero turns -0.0 into 0.0, so that equal values have equal bits.
-            columns[subset] = np.add(values[member[:, subset]].T, 0.0, order="C")
-            columns[subset].sort()
-        inside = {}
-        for index, bracket in enumerate(brackets):
-            column = columns[bracket.subset][bracket.column]
-            start = column.searchsorted(bracket.low, "left")
-            end = column.searchsorted(bracket.high, "right")
-            if end > start:
-                inside[index] = column[start:end]
-        if inside:
-            yield inside
-
-
 def _ordinals(values: np.ndarray) -> np.ndarray:
     """Unsigned integers that are ordered like the doubles."""
     bits = values.view(np.uint64)
     return np.where(values < 0, ~bits, bits | np.uint64(1 << 63))
 
 
-def _bin_numbers(values: np.ndarray, bracket: _Bracket) -> np.ndarray:
+def _bin_numbers(values: np.ndarray, bracket: _Bracket, limit: int) -> np.ndarray:
     low, high = _ordinals(np.array([bracket.low, bracket.high]))
-    bits = _FIRST_BIN_BITS if np.isinf(bracket.low) else _LATER_BIN_BITS
+    bits = min(int(bracket.size // limit).bit_length() + _SPARE_BIN_BITS, _MAX_BIN_BITS)
+    if np.isinf(bracket.low):
+        bits = _FIRST_BIN_BITS
     shift = max(int(high - low).bit_length() - bits, 0)
     return ((_ordinals(values) - low) >> np.uint64(shift)).astype(np.int64)
 
 
-def _histograms(rows: DataFrame, brackets: Sequence[_Bracket]) -> pa.Table:
-    """Count and extremes of the occupied bins of each bracket, in order. Their number is fixed."""
-
-    def per_chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for inside in _values_inside(batches, brackets):
-            parts = []
-            for index, values in inside.items():
-                bins = _bin_numbers(values, brackets[index])
-                bins, first, n = np.unique(bins, return_index=True, return_counts=True)
-                low, high = values[first], values[first + n - 1]
-                parts.append((np.full_like(n, index), bins, n, low, high))
-            columns = [np.concatenate(column) for column in zip(*parts)]
-            yield pa.record_batch(columns, names=["bracket", "bin", "n", "low", "high"])
-
-    return (
-        rows.mapInArrow(per_chunk, "bracket long, bin long, n long, low double, high double")
-        .groupBy("bracket", "bin")
-        .agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
-        .toArrow()
-        .sort_by([("bracket", "ascending"), ("bin", "ascending")])
-    )
-
-
 def _ranks_around(probabilities: np.ndarray, n_values: int) -> list[int]:
     """The ranks on either side of each quantile, and the last rank."""
     if not n_values:
@@ -111,25 +70,92 @@ class _RankSearch:
     values, so a bracket that spans a whole column gets them once a scan has counted it.
     """
 
-    def __init__(self, rows: DataFrame, probabilities: np.ndarray):
-        self.rows = rows
-        self.probabilities = probabilities
+    def __init__(
+        self,
+        df: DataFrame,
+        columns: Sequence[str],
+        probabilities: Sequence[float],
+        subsets: Sequence[str],
+    ):
+        self.df = df
+        self.columns = columns
+        self.probabilities = np.array(probabilities)
+        self.subsets = subsets
+        self.limit = _VALUES_PER_BLOCK_ROW * block_rows(df.sparkSession)
         self.ranks: dict[_Bracket, list[int]] = defaultdict(list)
         self.found: dict[tuple[int, int], dict[int, float]] = defaultdict(dict)
 
-    def run(self, brackets: list[_Bracket]) -> dict[tuple[int, int], dict[int, float]]:
+    def run(self) -> dict[tuple[int, int], dict[int, float]]:
         """Values by subset and column, then by rank. The last rank is always among them."""
-        limit = _VALUES_PER_BLOCK_ROW * block_rows(self.rows.sparkSession)
-        while large := [bracket for bracket in brackets if bracket.size > limit]:
-            brackets = [bracket for bracket in brackets if bracket.size <= limit]
+        sizes = self.df.selectExpr(*(f"count_if({subset})" for subset in self.subsets)).first()
+        brackets = [
+            _Bracket(subset, column, -np.inf, np.inf, 0, size)
+            for subset, size in enumerate(sizes)
+            for column in range(len(self.columns))
+        ]
+        while large := [bracket for bracket in brackets if bracket.size > self.limit]:
+            brackets = [bracket for bracket in brackets if bracket.size <= self.limit]
             brackets += self._narrow(large)
         if brackets:
             self._gather(brackets)
         return self.found
 
-    def _narrow(self, brackets: list[_Bracket]) -> list[_Bracket]:
-        """The bins of the brackets' histograms that hold a rank and more than one value."""
-        bins = _histograms(self.rows, brackets)
+    def _scan(
+        self,
+        brackets: Sequence[_Bracket],
+        summarise: Callable[[dict[int, np.ndarray]], pa.RecordBatch],
+        schema: str,
+    ) -> DataFrame:
+        """For each chunk of rows, ``summarise`` the sorted values that it has of each bracket."""
+        needed = sorted({bracket.column for bracket in brackets})
+        slot_of = {column: slot for slot, column in enumerate(needed)}
+
+        def per_chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in in_chunks(batches):
+                # Adding zero turns -0.0 into 0.0, so that equal values have equal bits.
+                by_column = np.add(to_matrix(chunk["values"]).T, 0.0, order="C")
+                members = to_matrix(chunk["subsets"]).T
+                ordered = [np.sort(by_column.compress(rows, axis=1)) for rows in members]
+                inside = {}
+                for index, bracket in enumerate(brackets):
+                    values = ordered[bracket.subset][slot_of[bracket.column]]
+                    start = values.searchsorted(bracket.low, "left")
+                    end = values.searchsorted(bracket.high, "right")
+                    if end > start:
+                        inside[index] = values[start:end]
+                if inside:
+                    yield summarise(inside)
+
+        packed = pack(self.columns[column] for column in needed)
+        rows = self.df.selectExpr(f"{packed} AS values", f"{membership(self.subsets)} AS subsets")
+        return rows.mapInArrow(per_chunk, schema)
+
+    def _histograms(self, brackets: Sequence[_Bracket]) -> pa.Table:
+        """Count and extremes of each bracket's occupied bins, in order. Their number is bounded."""
+        limit = self.limit
+
+        def count_bins(inside: dict[int, np.ndarray]) -> pa.RecordBatch:
+            parts = []
+            for index, values in inside.items():
+                bins = _bin_numbers(values, brackets[index], limit)
+                bins, first, n = np.unique(bins, return_index=True, return_counts=True)
+                low, high = values[first], values[first + n - 1]
+                parts.append((np.full_like(n, index), bins, n, low, high))
+            columns = [np.concatenate(column) for column in zip(*parts)]
+            return pa.record_batch(columns, names=["bracket", "bin", "n", "low", "high"])
+
+        schema = "bracket long, bin long, n long, low double, high double"
+        return (
+            self._scan(brackets, count_bins, schema)
+            .groupBy("bracket", "bin")
+            .agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+            .toArrow()
+            .sort_by([("bracket", "ascending"), ("bin", "ascending")])
+        )
+
+    def _narrow(self, brackets: Sequence[_Bracket]) -> list[_Bracket]:
+        """The bins that hold a sought rank, except where the bin's extremes already give it."""
+        bins = self._histograms(brackets)
         owner, n, low, high = (to_vector(bins[name]) for name in ("bracket", "n", "low", "high"))
         narrowed = set()
         for index, bracket in enumerate(brackets):
@@ -139,22 +165,23 @@ class _RankSearch:
             for rank in ranks or _ranks_around(self.probabilities, n[start:end].sum()):
                 hit = below.searchsorted(rank, "right") - 1
                 at = start + hit
-                if low[at] == high[at]:
-                    self.found[bracket[:2]][rank] = low[at]
+                inner = bracket._replace(low=low[at], high=high[at], below=below[hit], size=n[at])
+                if rank == inner.below or inner.low == inner.high:
+                    self._record(bracket, rank, inner.low)
+                elif rank == inner.below + inner.size - 1:
+                    self._record(bracket, rank, inner.high)
                 else:
-                    inner = _Bracket(*bracket[:2], low[at], high[at], below[hit], n[at])
                     self.ranks[inner].append(rank)
                     narrowed.add(inner)
         return sorted(narrowed)
 
-    def _gather(self, brackets: list[_Bracket]) -> None:
+    def _gather(self, brackets: Sequence[_Bracket]) -> None:
         """Send the values of each small bracket to one task, and read its ranks off."""
         sought, probabilities = [self.ranks[bracket] for bracket in brackets], self.probabilities
 
-        def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for inside in _values_inside(batches, brackets):
-                packed = [values.tobytes() for values in inside.values()]
-                yield pa.record_batch({"bracket": list(inside), "values": packed})
+        def as_bytes(inside: dict[int, np.ndarray]) -> pa.RecordBatch:
+            packed = [values.tobytes() for values in inside.values()]
+            return pa.record_batch({"bracket": list(inside), "values": packed})
 
         def pick(group: pa.Table) -> pa.Table:
             index = group["bracket"][0].as_py()
@@ -164,12 +191,15 @@ class _RankSearch:
             return pa.table({"bracket": [index] * len(ranks), "rank": ranks, "value": picked})
 
         picks = (
-            self.rows.mapInArrow(slices, "bracket long, values binary")
+            self._scan(brackets, as_bytes, "bracket long, values binary")
             .groupBy("bracket")
             .applyInArrow(pick, "bracket long, rank long, value double")
         )
         for index, rank, value in picks.collect():
-            self.found[brackets[index][:2]][rank] = value
+            self._record(brackets[index], rank, value)
+
+    def _record(self, bracket: _Bracket, rank: int, value: float) -> None:
+        self.found[bracket.subset, bracket.column][rank] = value
 
 
 def exact_quantiles(
@@ -183,14 +213,7 @@ def exact_quantiles(
     ``subsets`` are SQL conditions, which may overlap; they all share the same scans. Nulls are
     skipped, other values must be finite, and a column without values gives NaN.
     """
-    sizes = df.selectExpr(*(f"count_if({subset})" for subset in subsets)).first()
-    whole_columns = [
-        _Bracket(subset, column, -np.inf, np.inf, 0, size)
-        for subset, size in enumerate(sizes)
-        for column in range(len(columns))
-    ]
-    rows = df.selectExpr(f"{pack(columns)} AS values", f"{membership(subsets)} AS subsets")
-    found = _RankSearch(rows, np.array(probabilities)).run(whole_columns)
+    found = _RankSearch(df, columns, probabilities, subsets).run()
     quantiles = np.full((len(subsets), len(probabilities), len(columns)), np.nan)
     for (subset, column), value_at in found.items():
         ranks, values = zip(*sorted(value_at.items()))

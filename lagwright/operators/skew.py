@@ -19,6 +19,10 @@ GROUP_ROWS = "_group_rows"
 # Cutting work into more pieces than this adds scheduling cost but no parallelism.
 MAX_PIECES = 20_000
 
+# The keys of large groups are broadcast up to this size whatever the session's limit, because a
+# shuffle on those very keys is what they are there to avoid.
+_LARGE_KEY_BYTES = 32 << 20
+
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null equals null. The result keeps the keys of ``left``."""
@@ -35,12 +39,12 @@ class Lookup:
     fits_broadcast: bool
 
     @classmethod
-    def of(cls, df: DataFrame) -> "Lookup":
+    def of(cls, df: DataFrame, max_bytes: int | None = None) -> "Lookup":
         """Compute the table once. It is stored uncompressed, so that file size means data size."""
         spark = df.sparkSession
         path = f"{scratch_folder(spark)}/lookup"
         parquet_writer(df).option("compression", "none").save(path)
-        fits = size_in_bytes(spark, path) <= broadcast_bytes(spark)
+        fits = size_in_bytes(spark, path) <= (max_bytes or broadcast_bytes(spark))
         return cls(spark.read.schema(df.schema).parquet(path), fits)
 
     def narrow(self, condition: str, columns: Sequence[str]) -> "Lookup":
@@ -69,7 +73,7 @@ def large_groups(df: DataFrame, keys: Sequence[str], limit: int | None = None) -
     """The keys and sizes of the groups that are too large for one task, if there are any."""
     sizes = df.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
     large = sizes.where(f"{GROUP_ROWS} > {limit or block_rows(df.sparkSession)}")
-    return None if large.isEmpty() else Lookup.of(large)
+    return None if large.isEmpty() else Lookup.of(large, _LARGE_KEY_BYTES)
 
 
 def _with_salt(df: DataFrame, keys: Sequence[str], large: Lookup | None, salt: str) -> DataFrame:

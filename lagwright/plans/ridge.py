@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lagwright.functions.keys import split_name
 from lagwright.functions.values import double, pack
+from lagwright.operators.bundling import bundle, unbundle
 from lagwright.operators.feature_sets import with_features_as_coded
 from lagwright.operators.profiling import column_ranges
 from lagwright.operators.releases import usable_truths
@@ -56,7 +57,9 @@ def prediction_range(model: RidgeModel, forecasts: DataFrame) -> DataFrame:
 def with_all_time_means(tables: FeatureTables) -> FeatureTables:
     """Give both tables the "as coded" model's means over all kept training rows."""
     means = all_time_means(tables.train)
-    return FeatureTables(*(with_fitted_means(table, means) for table in tables))
+    columns = [*tables.train.columns, "sub_category_mean"]
+    train, test = (unbundle(with_fitted_means(bundle(table), means), columns) for table in tables)
+    return FeatureTables(train, test)
 
 
 def submit_ridge_forecast(

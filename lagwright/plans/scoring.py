@@ -83,9 +83,7 @@ def submission_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each submission forecasts every test id once, and within the target range."""
     test = read_test(spark, data_dir, ["id"])
     targets = read_train(spark, data_dir, ["y_target"])
-    n_test, target_range = concurrently(
-        spark, test.count, targets.selectExpr("min(y_target)", "max(y_target)").first
-    )
+    target_range = targets.selectExpr("min(y_target)", "max(y_target)").first()
     low, high = (F.lit(bound).cast("double") for bound in target_range)
     parsed = _parsed_lines(spark, data_dir)
     attempts = parsed.groupBy("submission_id").agg(
@@ -112,7 +110,7 @@ def submission_check(spark: SparkSession, data_dir: str) -> DataFrame:
             "n_accepted",
             "n_superseded",
             F.expr("n_attempts - n_accepted - n_superseded AS n_rejected"),
-            (n_test - F.col("n_accepted")).alias("n_missing"),
+            (test.count() - F.col("n_accepted")).alias("n_missing"),
             "n_out_of_range",
             low.alias("target_min"),
             high.alias("target_max"),

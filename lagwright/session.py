@@ -24,11 +24,13 @@ _STREAM_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A job generates a few hundred classes, and a stream needs the same ones for every batch. With
-# Spark's default cache of 100 they would be compiled and warmed up again and again.
 _SESSION_DEFAULTS = {
+    # A job generates a few hundred classes, and a stream needs the same ones for every batch. With
+    # Spark's default cache of 100 they would be compiled and warmed up again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # A batch of a hundred columns should still fit in the processor's cache.
+    "spark.sql.parquet.columnarReaderBatchSize": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

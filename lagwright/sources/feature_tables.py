@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from lagwright.schema import FEATURE_SCHEMA, SchemaError, check_schema
-from lagwright.session import concurrently, tune_for_wide_rows
+from lagwright.session import tune_for_wide_rows
 from lagwright.sources.files import list_names, parquet_writer
 from lagwright.sources.store import Versions
 from lagwright.sources.tables import small_table
@@ -40,11 +40,8 @@ def read_feature_tables(spark: SparkSession, root: str) -> FeatureTables:
     """Both stored tables, after checking that their schemas agree."""
     tune_for_wide_rows(spark)
     folder = Versions(spark, root).latest()
-    train, test = concurrently(
-        spark,
-        lambda: spark.read.parquet(f"{folder}/{TRAIN_FOLDER}"),
-        lambda: spark.read.parquet(f"{folder}/{TEST_FOLDER}"),
-    )
+    train = spark.read.parquet(f"{folder}/{TRAIN_FOLDER}")
+    test = spark.read.parquet(f"{folder}/{TEST_FOLDER}")
     if train.dtypes != test.dtypes:
         differences = sorted(set(train.dtypes) ^ set(test.dtypes)) or "the order of their columns"
         raise SchemaError(f"the feature tables under {folder} differ in {differences}")

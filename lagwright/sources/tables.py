@@ -19,7 +19,7 @@ from lagwright.schema import (
     TRAIN_SCHEMA,
     check_schema,
 )
-from lagwright.session import concurrently, tune_for_wide_rows
+from lagwright.session import tune_for_wide_rows
 
 
 def scan(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -81,12 +81,7 @@ def read_panels(
     spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The training and the test panel."""
-    train, test = concurrently(
-        spark,
-        lambda: read_train(spark, data_dir, columns),
-        lambda: read_test(spark, data_dir, columns),
-    )
-    return train, test
+    return read_train(spark, data_dir, columns), read_test(spark, data_dir, columns)
 
 
 def read_feed(

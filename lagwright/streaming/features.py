@@ -81,7 +81,8 @@ class CategoryMeansStream(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         arrived = stage(target_totals(batch, "ts_index"))
-        stored = self.totals.read(before=number).join(arrived, list(LABEL_KEYS), "left_semi")
+        starts = arrived.groupBy(*LABEL_KEYS).agg(F.min("ts_index").alias("start"))
+        stored = self.totals.read(before=number).join(starts, list(LABEL_KEYS), "left_semi")
         steps = add_totals(arrived.union(stored.select(*arrived.columns)), "ts_index")
         own = steps.selectExpr("*", "target_sum AS step_sum", "target_count AS step_count")
         renewed = totals_before_each_step(own).selectExpr(
@@ -91,7 +92,8 @@ class CategoryMeansStream(StreamJob):
             "target_sum AS prior_sum",
             "coalesce(target_count, 0) AS prior_count",
         )
-        self.totals.merge(renewed, number=number)
+        changed = renewed.join(starts, list(LABEL_KEYS)).where("ts_index >= start")
+        self.totals.merge(changed, number=number)
 
     def read(self) -> DataFrame:
         return self.totals.read().selectExpr(

@@ -1,35 +1,21 @@
 """Every job that SQL can state returns what its DuckDB statement returns."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from lagwright.cli import find_jobs
 from tests.support import assert_matches_sql
 
-_MODULES = (
-    "profiling",
-    "exploration",
-    "ingestion",
-    "features",
-    "maintenance",
-    "ridge",
-    "validation",
-    "scoring",
-    "steps",
-)
-
 
 def stated_jobs() -> list:
     """Each job whose ``_sql`` module has a constant of the same name, with that statement."""
     pairs = []
-    for module in _MODULES:
-        jobs = vars(import_module(f"lagwright.plans.{module}"))
-        statements = vars(import_module(f"lagwright.plans.{module}_sql"))
-        pairs += [
-            pytest.param(job, statements[name.upper()], id=name)
-            for name, job in jobs.items()
-            if name.upper() in statements and callable(job) and not name.startswith("_")
-        ]
+    for name, job in find_jobs().items():
+        module = f"{job.__module__}_sql"
+        if find_spec(module) and hasattr(import_module(module), name.upper()):
+            pairs.append(pytest.param(job, getattr(import_module(module), name.upper()), id=name))
     return pairs
 
 
