@@ -38,8 +38,7 @@ def build_vocabulary(stacked: DataFrame) -> DataFrame:
 
 def _translate(df: DataFrame, vocabulary: Lookup, source: str, target: str) -> DataFrame:
     for key in TEXT_KEYS:
-        columns = [f"{source} AS {key}", f"{target} AS _translated"]
-        words = vocabulary.narrow(f"key_column = '{key}'", columns)
+        words = vocabulary.part(key, [f"{source} AS {key}", f"{target} AS _translated"])
         df = words.attach(df, [key]).withColumn(key, F.col("_translated")).drop("_translated")
     return df
 

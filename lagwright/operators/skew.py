@@ -5,6 +5,7 @@ Throughout, a null key is a key like any other and matches null.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,20 +37,31 @@ class Lookup:
     """A table with one row per key, stored and measured so that it can be joined safely."""
 
     table: DataFrame
-    fits_broadcast: bool
+    folder: str
+    max_bytes: int
 
     @classmethod
     def of(cls, df: DataFrame, max_bytes: int | None = None) -> "Lookup":
-        """Compute the table once. It is stored uncompressed, so that file size means data size."""
+        """Compute the table once. It is stored uncompressed, so that file size means data size.
+
+        A table with a ``key_column`` serves several keys, and each of them gets its own folder.
+        """
         spark = df.sparkSession
-        path = f"{scratch_folder(spark)}/lookup"
-        parquet_writer(df).option("compression", "none").save(path)
-        fits = size_in_bytes(spark, path) <= (max_bytes or broadcast_bytes(spark))
-        return cls(spark.read.schema(df.schema).parquet(path), fits)
-
-    def narrow(self, condition: str, columns: Sequence[str]) -> "Lookup":
-        """Some of the rows and columns, under the size check of the whole."""
-        return replace(self, table=self.table.where(condition).selectExpr(*columns))
+        folder = f"{scratch_folder(spark)}/lookup"
+        parts = ["key_column"] if "key_column" in df.columns else []
+        parquet_writer(df).option("compression", "none").partitionBy(*parts).save(folder)
+        table = spark.read.schema(df.schema).parquet(folder).select(*df.columns)
+        return cls(table, folder, max_bytes or broadcast_bytes(spark))
+
+    def part(self, key: str, columns: Sequence[str]) -> "Lookup":
+        """The rows of one ``key_column``. They may fit a broadcast even if the others do not."""
+        rows = self.table.where(F.col("key_column") == key).selectExpr(*columns)
+        return replace(self, table=rows, folder=f"{self.folder}/key_column={key}")
+
+    @cached_property
+    def fits_broadcast(self) -> bool:
+        """Whether the stored size is within the limit."""
+        return size_in_bytes(self.table.sparkSession, self.folder) <= self.max_bytes
 
     @property
     def hinted(self) -> DataFrame:

@@ -54,7 +54,7 @@ def attach_by_label(df: DataFrame, lookup: Lookup, on: Sequence[str] = ()) -> Da
     values = [name for name in lookup.table.columns if name not in (*LABEL_KEYS, *on)]
     for key, prefix in ENCODED_KEYS.items():
         columns = [f"label AS {key}", *on, *(f"{name} AS {prefix}_{name}" for name in values)]
-        df = lookup.narrow(f"key_column = '{key}'", columns).attach(df, [key, *on])
+        df = lookup.part(key, columns).attach(df, [key, *on])
     return df
 
 
@@ -66,7 +66,7 @@ def all_time_means(train: DataFrame) -> Lookup:
 def with_fitted_means(df: DataFrame, means: Lookup) -> DataFrame:
     """Set ``code_mean`` and ``sub_category_mean`` from all-time means; 0 for unknown keys."""
     for key in ENCODED_KEYS:
-        of_key = means.narrow(f"key_column = '{key}'", [f"label AS {key}", "mean"])
+        of_key = means.part(key, [f"label AS {key}", "mean"])
         df = of_key.attach(df, [key]).withColumn(f"{key}_mean", F.expr("coalesce(mean, 0D)"))
         df = df.drop("mean")
     return df

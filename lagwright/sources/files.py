@@ -24,9 +24,9 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    """The total size of the files under a folder."""
+    """The total size of the files under a folder; 0 if it does not exist."""
     system, location = locate(spark, folder)
-    return system.getContentSummary(location).getLength()
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
 
 def parquet_writer(df: DataFrame) -> DataFrameWriter:

@@ -11,17 +11,7 @@ from lagwright.sources.scratch import CHECKPOINT_SETTING
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import settings
 
-SESSION_SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
-    "spark.ui.showConsoleProgress": "false",
-    # On tables this small, bookkeeping would take longer than the work.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
-    "spark.sql.ui.retainedExecutions": "10",
-    "spark.buffer.pageSize": "1m",
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-}
+SESSION_SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
 
 
 @pytest.fixture(scope="session")

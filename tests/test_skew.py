@@ -1,10 +1,13 @@
 """Lookups and salting."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 
 from lagwright.operators.labels import build_vocabulary, decode_labels, encode_labels
 from lagwright.operators.skew import SALT, Lookup, join_on_keys, salt_large_groups
+from lagwright.operators.target_means import all_time_means, attach_by_label
 from tests.support import assert_same_rows, physical_plan, settings
 
 
@@ -26,6 +29,18 @@ def test_a_lookup_is_broadcast_only_if_its_uncompressed_size_allows(spark, rows,
         assert "Broadcast" not in physical_plan(Lookup.of(table).attach(rows, ["key"]))
 
 
+def test_few_categories_are_broadcast_even_if_the_codes_are_too_many(spark, rows):
+    panel = rows.selectExpr(
+        "id", "string(id) AS code", "string(id % 2) AS sub_category", "1D AS y_target"
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20kb"}):
+        plan = physical_plan(attach_by_label(panel, all_time_means(panel)))
+    assert re.findall(r"(\w+Join) \[(?:coalesce\()?(\w+)", plan) == [
+        ("SortMergeJoin", "code"),
+        ("BroadcastHashJoin", "sub_category"),
+    ]
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(rows, table, strained, how):
     salted = Lookup.of(table).attach(rows, ["key"], how)
