@@ -8,9 +8,11 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from lagwright import plans
+from lagwright.schema import SchemaError
 from lagwright.session import build_session
 
 
@@ -72,8 +74,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("lagwright").setLevel(logging.INFO)
-    result = job(build_session(arguments.master), arguments.data_dir, **options)
-    if arguments.result is None:
-        result.show()
-    else:
-        result.write.parquet(arguments.result)
+    try:
+        result = job(build_session(arguments.master), arguments.data_dir, **options)
+        if arguments.result is None:
+            result.show()
+        else:
+            result.write.parquet(arguments.result)
+    except (AnalysisException, SchemaError) as error:
+        parser.exit(1, f"lagwright: error: {error}\n")

@@ -6,7 +6,9 @@ from pyspark.sql.types import DoubleType, LongType, StructType
 
 from lagwright.functions.history import history_expressions
 from lagwright.operators.history import in_series, past_targets, series_tails
+from lagwright.operators.ordering import last_rows
 from lagwright.operators.skew import Lookup
+from lagwright.operators.stacking import time_order
 from lagwright.operators.target_means import (
     LABEL_KEYS,
     add_totals,
@@ -22,47 +24,70 @@ from lagwright.schema import (
     feature_fields,
     fields,
 )
+from lagwright.session import concurrently
 from lagwright.sources.scratch import stage
 from lagwright.sources.store import KeyedTable, Table
 from lagwright.streaming.base import StreamJob
 
+RECENT_ROWS = 2 * HISTORY_ROWS
+
 
 class HistoryFeatureStream(StreamJob):
     """Maintains lags and rolling statistics by id, revising the rows behind a late one.
 
-    A late row can land anywhere in its series, so the targets are kept as a narrow log and not as
-    per-series state. A batch sorts only the series it touches, from 30 rows before its earliest.
+    The last rows of every series are carried from batch to batch, which serves all rows that are on
+    time or a little late. Only a row that lands further back makes a batch read the log of all
+    observations, and then only its own series is sorted.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        columns = feature_fields(["id", "ts_index", *HISTORY_COLUMNS])
-        self.features = KeyedTable(spark, f"{output_dir}/features", columns)
-        self.observations = Table(spark, f"{output_dir}/log", feature_fields(OBSERVATION_COLUMNS))
+        features = feature_fields(["id", "ts_index", *HISTORY_COLUMNS])
+        observations = feature_fields(OBSERVATION_COLUMNS)
+        self.features = KeyedTable(spark, f"{output_dir}/features", features)
+        self.log = Table(spark, f"{output_dir}/log", observations)
+        self.recent = Table(spark, f"{output_dir}/recent", observations)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.select(*OBSERVATION_COLUMNS)
 
     def process(self, batch: DataFrame, number: int) -> None:
+        arrived, recent = self.log.write(batch, number), self.recent.read(before=number)
+        carried = last_rows(recent.union(arrived), SERIES_KEYS, time_order(arrived), RECENT_ROWS)
+        concurrently(
+            self.spark,
+            lambda: self._revise(arrived, self._neighbours(arrived, recent, number), number),
+            lambda: self.recent.write(carried, number),
+        )
+
+    def _neighbours(self, arrived: DataFrame, recent: DataFrame, number: int) -> DataFrame:
+        """The stored rows that the arrived ones may read or revise."""
+        starts = Lookup.of(arrived.groupBy(*SERIES_KEYS).agg(F.min("ts_index").alias("start")))
+        nearby = starts.attach(recent, SERIES_KEYS, "inner")
+        too_short = f"count(*) = {RECENT_ROWS} AND count_if(ts_index < start) < {HISTORY_ROWS}"
+        coverage = nearby.groupBy(*SERIES_KEYS, "start").agg(F.expr(too_short).alias("too_short"))
+        far_back = Lookup.of(coverage.where("too_short").drop("too_short"))
+        if far_back.table.isEmpty():
+            return nearby.drop("start")
+        logged = far_back.attach(self.log.read_all(before=number), SERIES_KEYS, "inner")
+        return stage(
+            far_back.attach(nearby, SERIES_KEYS, "left_anti")
+            .union(series_tails(logged.where("ts_index < start")))
+            .union(logged.where("ts_index >= start"))
+            .drop("start")
+        )
+
+    def _revise(self, arrived: DataFrame, neighbours: DataFrame, number: int) -> None:
         def columns(series: WindowSpec) -> dict[str, Column]:
             sees_new_row = F.max("is_new").over(series.rowsBetween(-HISTORY_ROWS, 0))
             return {"past": past_targets(series), "is_affected": sees_new_row}
 
-        arrived = self.observations.write(batch, number)
-        rows = arrived.withColumn("is_new", F.lit(True)).unionByName(
-            self._neighbours(arrived, number), allowMissingColumns=True
-        )
+        new_rows = arrived.withColumn("is_new", F.lit(True))
+        rows = new_rows.unionByName(neighbours, allowMissingColumns=True)
         revised = in_series(rows).look_back(HISTORY_ROWS, ["y_target", "is_new"], columns)
         features = revised.where("is_affected").selectExpr("id", "ts_index", *history_expressions())
         self.features.merge(features, number=number)
 
-    def _neighbours(self, arrived: DataFrame, number: int) -> DataFrame:
-        """The stored rows that the arrived ones may read or revise."""
-        starts = Lookup.of(arrived.groupBy(*SERIES_KEYS).agg(F.min("ts_index").alias("start")))
-        stored = starts.attach(self.observations.read_all(before=number), SERIES_KEYS, "inner")
-        before = series_tails(stored.where("ts_index < start"))
-        return stage(before.union(stored.where("ts_index >= start")).drop("start"))
-
     def read(self) -> DataFrame:
         return self.features.read()
 

@@ -19,6 +19,13 @@ def test_an_argument_that_the_job_lacks_is_refused(capsys):
     assert "time_range: got an unexpected keyword argument 'output_dir'" in capsys.readouterr().err
 
 
+def test_a_missing_table_is_reported_in_one_line(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["time_range", str(tmp_path)])
+    (line,) = capsys.readouterr().err.splitlines()
+    assert "panel_train.parquet" in line
+
+
 def test_help_and_readme_list_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
