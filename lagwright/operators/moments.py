@@ -7,6 +7,7 @@ with one matrix product, and a model can be refitted or updated without reading
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -116,6 +117,8 @@ def weighted_moments(
     totals = [Moments.empty(width)] * n_subsets
     for subset, flat in zip(collected["subset"].to_pylist(), collected["moments"]):
         totals[subset] += Moments.from_flat(to_vector(flat.values))
+        if incomplete := list(compress(columns, np.isnan(totals[subset].mean))):
+            raise ValueError(f"rows to fit must be complete, but have nulls in {incomplete}")
     return totals
 
 

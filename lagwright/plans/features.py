@@ -42,7 +42,7 @@ from lagwright.sources.feature_tables import (
 )
 from lagwright.sources.scratch import output_folder
 from lagwright.sources.store import overwrite_table
-from lagwright.sources.tables import read_labelled_test, read_panels, read_releases, read_train
+from lagwright.sources.tables import read_panels, read_releases, read_train
 
 FEATURES_FOLDER = "features"
 
@@ -82,12 +82,6 @@ def _packed(train: DataFrame, test: DataFrame) -> DataFrame:
     )
 
 
-def _panels(spark: SparkSession, data_dir: str, test_labels: bool) -> tuple[DataFrame, DataFrame]:
-    if test_labels:
-        return read_train(spark, data_dir), read_labelled_test(spark, data_dir)
-    return read_panels(spark, data_dir)
-
-
 def features_combined(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_labels: bool = False
 ) -> DataFrame:
@@ -97,7 +91,8 @@ def features_combined(
     earlier steps only. Incomplete training rows are dropped; test rows all stay. Labels stored in
     the test panel are ignored unless ``test_labels`` asks for one-step-ahead features.
     """
-    return _packed(*store_features(*_panels(spark, data_dir, test_labels), output_dir))
+    train, test = read_panels(spark, data_dir, test_labels=test_labels)
+    return _packed(*store_features(train, test, output_dir))
 
 
 def features_combined_as_coded(
@@ -108,7 +103,7 @@ def features_combined_as_coded(
     These means leak the future, as ``leakage_audit`` shows. The job exists to reproduce forecasts
     that were made with them; ``features_combined`` is the one for new work.
     """
-    train, test = _panels(spark, data_dir, test_labels)
+    train, test = read_panels(spark, data_dir, test_labels=test_labels)
     return _packed(*store_features(train, test, output_dir, with_features_as_coded))
 
 

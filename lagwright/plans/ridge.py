@@ -80,24 +80,34 @@ def submit_ridge_forecast(
 
 
 def ridge_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, alpha: float = ALPHA
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    alpha: float = ALPHA,
+    test_labels: bool = False,
 ) -> DataFrame:
     """Forecast every test row with one weighted ridge model on the leakage-free features.
 
     Test inputs are imputed and clamped with training statistics, and predictions are kept within
-    the training target range. The result is read back from the CSV submission.
+    the training target range. The result is read back from the CSV submission. With
+    ``test_labels``, targets stored in the test panel make it a one-step-ahead forecast.
     """
     folder = output_folder(spark, output_dir)
-    tables = store_features(*read_panels(spark, data_dir), folder)
-    return submit_ridge_forecast(tables, folder, alpha=alpha)
+    train, test = read_panels(spark, data_dir, test_labels=test_labels)
+    return submit_ridge_forecast(store_features(train, test, folder), folder, alpha=alpha)
 
 
 def ridge_forecast_as_coded(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, alpha: float = ALPHA
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    alpha: float = ALPHA,
+    test_labels: bool = False,
 ) -> DataFrame:
     """``ridge_forecast`` on the "as coded" features, with all-time means among the inputs."""
     folder = output_folder(spark, output_dir)
-    tables = store_features(*read_panels(spark, data_dir), folder, with_features_as_coded)
+    train, test = read_panels(spark, data_dir, test_labels=test_labels)
+    tables = store_features(train, test, folder, with_features_as_coded)
     return submit_ridge_forecast(with_all_time_means(tables), folder, AS_CODED_INPUTS, alpha)
 
 

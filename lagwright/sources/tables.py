@@ -70,18 +70,19 @@ def read_test(
     return _read(spark, data_dir, "panel_test", TEST_SCHEMA, columns)
 
 
-def read_labelled_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel to forecast, together with whichever label columns it stores."""
-    stored = scan(spark, data_dir, "panel_test")
-    labels = [TRAIN_SCHEMA[name] for name in LABEL_COLUMNS if name in stored.columns]
-    return conform(stored, StructType(TEST_SCHEMA.fields + labels), "panel_test")
-
-
 def read_panels(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] | None = None,
+    test_labels: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """The training and the test panel."""
-    return read_train(spark, data_dir, columns), read_test(spark, data_dir, columns)
+    """The training and the test panel. With ``test_labels``, the latter keeps any stored labels."""
+    declared = TEST_SCHEMA.fields
+    if test_labels:
+        stored = scan(spark, data_dir, "panel_test").columns
+        declared = declared + [TRAIN_SCHEMA[name] for name in LABEL_COLUMNS if name in stored]
+    train = read_train(spark, data_dir, columns)
+    return train, _read(spark, data_dir, "panel_test", StructType(declared), columns)
 
 
 def read_feed(

@@ -52,6 +52,12 @@ def test_raw_weights_and_a_repeated_input(spark, inputs, coefficient, intercept)
     assert model.raw_intercept == pytest.approx(intercept)
 
 
+def test_incomplete_training_rows_are_refused(spark):
+    rows = [(0.0, 1.0, 1.0, 1.0), (1.0, None, 3.0, 1.0)]
+    with pytest.raises(ValueError, match=r"nulls in \['b'\]"):
+        fit_ridge(spark.createDataFrame(rows, ["a", "b", "y_target", "weight"]), ["a", "b"])
+
+
 def test_solution_agrees_with_spark_ml_and_survives_saving(spark, tmp_path):
     rng = np.random.default_rng(0)
     rows = pd.DataFrame(rng.normal(size=(500, 3)) * [1, 1e4, 1e-3], columns=["a", "b", "c"])
