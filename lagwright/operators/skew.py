@@ -3,16 +3,18 @@
 Throughout, a null key is a key like any other and matches null.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagwright.session import block_rows, broadcast_bytes
 from lagwright.sources.files import parquet_writer, size_in_bytes
 from lagwright.sources.scratch import scratch_folder
+from lagwright.sources.tables import small_table
 
 SALT = "_salt"
 GROUP_ROWS = "_group_rows"
@@ -20,6 +22,10 @@ GROUP_ROWS = "_group_rows"
 # Cutting work into more pieces than this adds scheduling cost but no parallelism.
 MAX_PIECES = 20_000
 
+# The largest groups are broadcast, at 16 bytes each, because a shuffle on their keys is the very
+# thing to avoid. A group that is not among them holds less than one part in this many of all rows.
+MAX_SALTED_GROUPS = 100_000
+
 # The keys of large groups are broadcast up to this size whatever the session's limit, because a
 # shuffle on those very keys is what they are there to avoid.
 _LARGE_KEY_BYTES = 32 << 20
@@ -88,30 +94,56 @@ def large_groups(df: DataFrame, keys: Sequence[str], limit: int | None = None) -
     return None if large.isEmpty() else Lookup.of(large, _LARGE_KEY_BYTES)
 
 
-def _with_salt(df: DataFrame, keys: Sequence[str], large: Lookup | None, salt: str) -> DataFrame:
+def _group_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Groups are told apart by a hash, since a collision only salts one that had no need of it."""
+    return F.xxhash64(F.lit(0), *(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+
+
+def _group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
+
+
+def _plan_pieces(sizes: DataFrame, group: Column) -> DataFrame | None:
+    """The number of ``_pieces`` for the hash of each of the largest groups, if any is too large."""
+    spark = sizes.sparkSession
+    limit = block_rows(spark)
+    large = sizes.where(f"{GROUP_ROWS} > {limit}").select(group, GROUP_ROWS)
+    largest = large.orderBy(F.desc(GROUP_ROWS)).take(MAX_SALTED_GROUPS)
+    pieces = {key: math.ceil(n_rows / limit) for key, n_rows in reversed(largest)}
+    if not pieces:
+        return None
+    return F.broadcast(small_table(spark, pieces.items(), "_group bigint, _pieces bigint"))
+
+
+def _with_salt(df: DataFrame, group: Column, pieces: DataFrame | None, salt: str) -> DataFrame:
     """Add the ``salt`` expression, in which ``_pieces`` is the number of pieces of the group."""
-    if large is None:
+    if pieces is None:
         return df.withColumn(SALT, F.lit(0))
-    needed = f"ceil(coalesce({GROUP_ROWS}, 1) / {block_rows(df.sparkSession)})"
     return (
-        join_on_keys(df, large.hinted, keys, "left")
-        .withColumn("_pieces", F.expr(f"least({needed}, {MAX_PIECES})"))
+        df.join(pieces, group == F.col("_group"), "left")
+        .fillna(1, "_pieces")
         .withColumn(SALT, F.expr(salt))
-        .drop(GROUP_ROWS, "_pieces")
+        .drop("_group", "_pieces")
     )
 
 
 def salt_large_groups(df: DataFrame, keys: Sequence[str], salt_by: str = "id") -> DataFrame:
     """Add a salt that cuts each large group into even pieces and is 0 in all other groups."""
-    return _with_salt(df, keys, large_groups(df, keys), f"pmod(xxhash64({salt_by}), _pieces)")
+    group = _group_hash(df, keys)
+    pieces = _plan_pieces(_group_sizes(df, keys), group)
+    return _with_salt(df, group, pieces, f"pmod(xxhash64({salt_by}), _pieces)")
 
 
 def spread(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str = "id"
 ) -> tuple[DataFrame, DataFrame]:
-    """Salt the large groups of ``rows``, and copy their rows of ``table`` once for each salt."""
-    large = large_groups(rows, keys)
+    """Salt the large groups of ``rows``, and copy their rows of ``table`` once for each salt.
+
+    A table that has the size of each large group in ``GROUP_ROWS`` saves counting the rows again.
+    """
+    group = _group_hash(rows, keys)
+    pieces = _plan_pieces(table if GROUP_ROWS in table.columns else _group_sizes(rows, keys), group)
     return (
-        _with_salt(rows, keys, large, f"pmod(xxhash64({salt_by}), _pieces)"),
-        _with_salt(table, keys, large, "explode(sequence(0, _pieces - 1))"),
+        _with_salt(rows, group, pieces, f"pmod(xxhash64({salt_by}), _pieces)"),
+        _with_salt(table, group, pieces, "explode(sequence(0, _pieces - 1))"),
     )

@@ -46,7 +46,8 @@ def build_session(
     return builder.config(map=_SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
-def _set_unless_chosen(spark: SparkSession, settings: dict[str, str]) -> None:
+def set_unless_chosen(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Apply those of the settings for which the session has no value of its own."""
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -54,12 +55,12 @@ def _set_unless_chosen(spark: SparkSession, settings: dict[str, str]) -> None:
 
 def tune_for_wide_rows(spark: SparkSession) -> None:
     """Keep generated methods small enough to be compiled, unless the session says otherwise."""
-    _set_unless_chosen(spark, _WIDE_ROW_SETTINGS)
+    set_unless_chosen(spark, _WIDE_ROW_SETTINGS)
 
 
 def tune_for_streams(spark: SparkSession) -> None:
     """Keep the state of streams in RocksDB, unless the session says otherwise."""
-    _set_unless_chosen(spark, _WIDE_ROW_SETTINGS | _STREAM_STATE_SETTINGS)
+    set_unless_chosen(spark, _WIDE_ROW_SETTINGS | _STREAM_STATE_SETTINGS)
 
 
 def block_rows(spark: SparkSession) -> int:
