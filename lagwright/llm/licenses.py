@@ -132,24 +132,34 @@ def _matches(text: Column, rules: Column) -> Column:
 
 
 def _suppress(matches: Column) -> Column:
-    """Sweep ordered matches, holding each against the last one that was kept.
+    """Resolve overlaps in one sweep over the ordered matches.
 
-    Of two that overlap, the higher priority wins. At equal priority, a match that lies within the
-    other is dropped, and two that merely overlap both stay.
+    A match goes if it lies within another of at least its priority, even one that goes itself. Of
+    two others that overlap, the higher priority wins, and at equal priority both stay.
     """
 
-    def step(kept: Column, match: Column) -> Column:
+    def state(kept: Column, reaches: Column) -> Column:
+        return F.struct(kept.alias("kept"), reaches.alias("reaches"))
+
+    def step(before: Column, match: Column) -> Column:
+        def covers(one: Column, other: Column) -> Column:
+            return (one["last_word"] >= other["last_word"]) & (one["priority"] >= other["priority"])
+
+        kept, reaches = before["kept"], before["reaches"]
         last = F.try_element_at(kept, F.lit(-1))
-        is_clear = last.isNull() | (match["first_word"] > last["last_word"])
-        sticks_out = (match["priority"] == last["priority"]) & (
-            match["last_word"] > last["last_word"]
-        )
-        earlier = F.slice(kept, 1, F.size(kept) - 1)
-        return (
-            F.when(is_clear | sticks_out, F.concat(kept, F.array(match)))
-            .when(match["priority"] > last["priority"], F.concat(earlier, F.array(match)))
-            .otherwise(kept)
+        overlaps = match["first_word"] <= last["last_word"]
+        without_last = F.slice(kept, 1, F.size(kept) - 1)
+        others = F.when(overlaps & (match["priority"] > last["priority"]), without_last)
+        loses = F.when(overlaps & (match["priority"] < last["priority"]), kept)
+        # Only the match that reaches furthest is remembered for each priority.
+        furthest = F.filter(reaches, lambda earlier: ~covers(match, earlier))
+        after = state(
+            loses.otherwise(F.concat(others.otherwise(kept), F.array(match))),
+            F.concat(furthest, F.array(match)),
         )
+        is_contained = F.exists(reaches, lambda earlier: covers(earlier, match))
+        return F.when(is_contained, before).otherwise(after)
 
-    kept = F.aggregate(matches, F.array().cast(_DETECTIONS), step)
-    return F.filter(kept, lambda match: match["label"].isNotNull())
+    nothing = F.array().cast(_DETECTIONS)
+    swept = F.aggregate(matches, state(nothing, nothing), step)
+    return F.filter(swept["kept"], lambda match: match["label"].isNotNull())
