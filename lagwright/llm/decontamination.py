@@ -26,7 +26,7 @@ from lagwright.llm.arrays import gram_hashes, offsets_of, owners, ranges, sorted
 from lagwright.llm.bm25 import Index
 from lagwright.llm.corpus import DOCUMENT_KEY, keyed_texts
 from lagwright.llm.words import split_into_terms, text_slices
-from lagwright.operators.skew import Lookup
+from lagwright.operators.skew import Lookup, join_on_keys
 from lagwright.sources.scratch import stage
 from lagwright.sources.tables import small_table
 
@@ -106,7 +106,7 @@ def drop_leaked(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule())
     """The rows into which no benchmark item has leaked."""
     leaked = Lookup.of(find_leaks(docs, items, rule).select(*DOCUMENT_KEY))
     rows = keyed_texts(docs, F.struct("*").alias("row"))
-    return rows.join(leaked.hinted, DOCUMENT_KEY, "left_anti").select("row.*")
+    return join_on_keys(rows, leaked.hinted, DOCUMENT_KEY, "left_anti").select("row.*")
 
 
 def _item_words(items: DataFrame) -> DataFrame:
