@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lagwright.operators.skew import MAX_PIECES
 from lagwright.session import block_rows
 
 BLOCK = "_block"
 
+# More blocks than this add no parallelism. Beyond it they grow instead, which is safe because a
+# block is streamed through its task or spilled, and never held in memory.
+MAX_BLOCKS = 20_000
+
 _BORROWED = "_borrowed"
 _SAMPLES_PER_BLOCK = 20
 
@@ -45,7 +48,7 @@ def _cut(
 ) -> tuple[Column, Column]:
     """Cut groups about every ``size`` rows: whether a row's group has a cut, and the row's block.
 
-    The cuts, of which there are about ``MAX_PIECES`` at most, are sampled once and become a
+    The cuts, of which there are about ``MAX_BLOCKS`` at most, are sampled once and become a
     literal. A row's block thus depends on that row alone. Unlike the number of a range partition,
     it is the same in every branch of a plan, without the rows having to be stored first. Groups
     are told apart by a hash, since a collision only cuts a group that had no need of it.
@@ -95,7 +98,7 @@ class OrderedGroups:
         n_rows, largest = sizes.selectExpr("sum(count)", "zeroifnull(max(count))").first()
         if largest <= limit:
             return cls(df, keys, order)
-        size = max(limit / fineness, n_rows / MAX_PIECES)
+        size = max(limit / fineness, n_rows / MAX_BLOCKS)
         is_cut, block = _cut(df, keys, order, size)
         return cls(df.withColumn(BLOCK, F.when(is_cut, block).otherwise(0)), keys, order, is_cut)
 

@@ -19,17 +19,10 @@ from lagwright.sources.tables import small_table
 SALT = "_salt"
 GROUP_ROWS = "_group_rows"
 
-# Cutting work into more pieces than this adds scheduling cost but no parallelism.
-MAX_PIECES = 20_000
-
 # The largest groups are broadcast, at 16 bytes each, because a shuffle on their keys is the very
 # thing to avoid. A group that is not among them holds less than one part in this many of all rows.
 MAX_SALTED_GROUPS = 100_000
 
-# The keys of large groups are broadcast up to this size whatever the session's limit, because a
-# shuffle on those very keys is what they are there to avoid.
-_LARGE_KEY_BYTES = 32 << 20
-
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null equals null. The result keeps the keys of ``left``."""
@@ -47,7 +40,7 @@ class Lookup:
     max_bytes: int
 
     @classmethod
-    def of(cls, df: DataFrame, max_bytes: int | None = None) -> "Lookup":
+    def of(cls, df: DataFrame) -> "Lookup":
         """Compute the table once. It is stored uncompressed, so that file size means data size.
 
         A table with a ``key_column`` serves several keys, and each of them gets its own folder.
@@ -57,7 +50,7 @@ class Lookup:
         parts = ["key_column"] if "key_column" in df.columns else []
         parquet_writer(df).option("compression", "none").partitionBy(*parts).save(folder)
         table = spark.read.schema(df.schema).parquet(folder).select(*df.columns)
-        return cls(table, folder, max_bytes or broadcast_bytes(spark))
+        return cls(table, folder, broadcast_bytes(spark))
 
     def part(self, key: str, columns: Sequence[str]) -> "Lookup":
         """The rows of one ``key_column``. They may fit a broadcast even if the others do not."""
@@ -87,13 +80,6 @@ class Lookup:
         return join_on_keys(salted, copies, [*keys, SALT], how).drop(SALT)
 
 
-def large_groups(df: DataFrame, keys: Sequence[str], limit: int | None = None) -> Lookup | None:
-    """The keys and sizes of the groups that are too large for one task, if there are any."""
-    sizes = df.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
-    large = sizes.where(f"{GROUP_ROWS} > {limit or block_rows(df.sparkSession)}")
-    return None if large.isEmpty() else Lookup.of(large, _LARGE_KEY_BYTES)
-
-
 def _group_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Groups are told apart by a hash, since a collision only salts one that had no need of it."""
     return F.xxhash64(F.lit(0), *(F.col(key).cast(rows.schema[key].dataType) for key in keys))

@@ -13,8 +13,6 @@ import pandas as pd
 KEYS = ["code", "sub_code", "sub_category", "horizon"]
 LAGS = [1, 2, 3, 7, 14, 30]
 WINDOWS = [7, 14, 30]
-HISTORY = [f"lag_{k}" for k in LAGS]
-HISTORY += [f"rolling_{statistic}_{n}" for n in WINDOWS for statistic in ("mean", "std")]
 MEANS = ["category_mean", "code_mean"]
 NOT_INPUTS = {"id", "group_id", *KEYS[:3], "ts_index", "y_target", "weight", "is_test"}
 
@@ -40,11 +38,20 @@ def rmse(rows: pd.DataFrame, prediction) -> float:
     return np.sqrt(np.average(errors, weights=rows.weight)) if len(rows) else np.nan
 
 
-def history_of(targets: list[float]) -> list[float]:
+def history_names(lags=LAGS, windows=WINDOWS) -> list[str]:
+    rolling = [f"rolling_{statistic}_{n}" for n in windows for statistic in ("mean", "std")]
+    return [f"lag_{k}" for k in lags] + rolling
+
+
+HISTORY = history_names()
+
+
+def history_of(targets: list[float], lags=LAGS, windows=WINDOWS) -> list[float]:
     """The history features of a row that follows ``targets``."""
-    padded = np.array([np.nan] * 30 + targets[-30:])
-    values = [padded[-k] for k in LAGS]
-    for n in WINDOWS:
+    reach = max(lags + windows)
+    padded = np.array([np.nan] * reach + targets[-reach:])
+    values = [padded[-k] for k in lags]
+    for n in windows:
         values += [padded[-n:].mean(), (padded[-n:] - padded[-n]).std(ddof=1)]
     return values
 
@@ -75,15 +82,17 @@ def _running_mean(rows: pd.DataFrame, key: str) -> list[float]:
     return means
 
 
-def all_features(train: pd.DataFrame, test: pd.DataFrame, as_coded: bool = False) -> pd.DataFrame:
+def all_features(
+    train: pd.DataFrame, test: pd.DataFrame, as_coded: bool = False, **lookback
+) -> pd.DataFrame:
     rows = _stack(train, test)
     seen, history = defaultdict(list), []
     series = rows[["group_id"] if as_coded else KEYS].itertuples(index=False)
     for keys, target in zip(series, rows.y_target):
-        history.append(history_of(seen[keys]))
+        history.append(history_of(seen[keys], **lookback))
         seen[keys].append(target)
     mean = _running_mean if as_coded else _earlier_mean
-    return rows.join(pd.DataFrame(history, columns=HISTORY)).assign(
+    return rows.join(pd.DataFrame(history, columns=history_names(**lookback))).assign(
         time=rows.ts_index,
         time_sq=rows.ts_index**2,
         category_mean=mean(rows, "sub_category"),
@@ -141,16 +150,32 @@ def ridge_forecast(train: pd.DataFrame, test: pd.DataFrame) -> pd.DataFrame:
     return features[["id"]].assign(prediction=Ridge(kept).predict(features))
 
 
-def walk(features: pd.DataFrame, model: Ridge) -> pd.DataFrame:
-    """Predict the test rows of ``all_features`` one at a time, feeding each prediction back."""
-    slots = [model.inputs.index(name) for name in HISTORY]
+def sum_of_trees(trees, rounds: int, values: np.ndarray) -> float:
+    """Follow one row of inputs down each tree of a stored boosted model."""
+    total, n_inner = trees.base[0], len(trees.thresholds) // rounds
+    values = np.where(np.isnan(values), trees.medians, values)
+    for tree in range(rounds):
+        node = 0
+        while node < n_inner:
+            at = tree * n_inner + node
+            node = 2 * node + 1 + (values[int(trees.split_inputs[at])] > trees.thresholds[at])
+        total += trees.leaves[tree * (n_inner + 1) + node - n_inner]
+    return total
+
+
+def walk(features: pd.DataFrame, model: Ridge, own: dict | None = None, **lookback) -> pd.DataFrame:
+    """Predict the test rows of ``all_features`` one at a time, feeding each prediction back.
+
+    A series with a function of its ``own`` is predicted by that instead of the model.
+    """
+    slots = [model.inputs.index(name) for name in history_names(**lookback)]
     seen, steps, forecasts = defaultdict(list), defaultdict(int), []
     rows = features[[*KEYS, "id", "is_test", "y_target"]].itertuples(index=False)
     for row, values in zip(rows, features[model.inputs].to_numpy(float)):
         series, target = row[:4], row.y_target
         if row.is_test:
             values[slots] = history_of(seen[series])
-            target = np.clip(model.raw(values), *model.target_range)
+            target = np.clip((own or {}).get(series, model.raw)(values), *model.target_range)
             steps[series] += 1
             forecasts.append((row.id, steps[series], target))
         seen[series].append(target)

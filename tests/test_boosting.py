@@ -1,16 +1,25 @@
 """Boosted trees: against a brute-force booster, on held-out targets, and under reordering."""
 
+from dataclasses import replace
+from functools import partial
+from pathlib import Path
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
+from lagwright.operators import batches, piecewise_boosting
+from lagwright.operators import boosting as group_models
 from lagwright.operators.batches import to_lists
-from lagwright.operators.boosting import fit_group_models
+from lagwright.operators.boosting import POOLED_SETTINGS, SERIES_SETTINGS, fit_group_models
 from lagwright.operators.trees import Forests, TreeSettings, fit_trees
 from lagwright.plans import boosting, comparison, sequential
+from lagwright.plans.steps import feature_sink
 from lagwright.schema import MODEL_INPUTS
-from tests import brute_force
+from lagwright.session import BLOCK_ROWS_SETTING
+from tests import brute_force, support
 from tests.brute_force import KEYS, rmse
 from tests.support import assert_same_rows, read_csv_files
 
@@ -90,6 +99,51 @@ def test_large_and_small_groups_learn_their_own_signal_in_any_row_order(spark, s
     assert_same_rows(predictions(train[::-1], 5), first)
 
 
+def at_both_block_sizes(spark, compute) -> list[pa.Table]:
+    results = []
+    for block_rows in ("250", "50000"):
+        with support.settings(spark, {BLOCK_ROWS_SETTING: block_rows}):
+            results.append(compute().toArrow())
+    return results
+
+
+def test_the_block_size_changes_no_forecast(spark, odd_dir):
+    in_pieces, whole = at_both_block_sizes(
+        spark, lambda: boosting.group_boosted_forecast(spark, odd_dir)
+    )
+    assert max(whole["n_train"].to_pylist()) > 250
+    assert_same_rows(in_pieces, whole)
+
+
+def test_the_block_size_changes_no_split_leaf_or_gain_of_deep_trees(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(group_models, "WAVE_GROUPS", 3)
+    monkeypatch.setattr(piecewise_boosting, "_FAN_IN", 3)
+    train, settings = feature_sink(spark, odd_dir), replace(POOLED_SETTINGS, rounds=3)
+    folds = ["true", "ts_index <= 200", "ts_index <= -110"]
+    in_pieces, whole = at_both_block_sizes(
+        spark, lambda: fit_group_models(train, ["horizon"], settings, folds=folds).table
+    )
+    assert sum(n_train > 250 for n_train in whole["n_train"].to_pylist()) >= 2
+    assert_same_rows(in_pieces, whole)
+
+
+def test_scoring_holds_one_chunk_of_a_group_at_a_time(spark, odd_dir, monkeypatch):
+    class Frugal(Forests):
+        def predict_by_round(self, inputs, model):
+            if len(inputs) > 40:
+                raise MemoryError(f"{len(inputs)} rows at once")
+            return super().predict_by_round(inputs, model)
+
+    train = feature_sink(spark, odd_dir)
+    models = fit_group_models(train, ["horizon"], SERIES_SETTINGS)
+    rows = train.selectExpr("id", "horizon", f"array({', '.join(MODEL_INPUTS)}) AS inputs")
+    at_once = models.predict(rows).toArrow()
+    monkeypatch.setattr(batches, "CHUNK_ROWS", 40)
+    monkeypatch.setattr(group_models, "Forests", Frugal)
+    with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        assert_same_rows(models.predict(rows), at_once)
+
+
 def relative_error(forecasts: pd.DataFrame, kept: pd.DataFrame, data_dir: str) -> float:
     scored = forecasts.merge(brute_force.truths(data_dir))
     mean = np.average(kept.y_target, weights=kept.weight.clip(lower=0))
@@ -121,13 +175,27 @@ def test_forecast_beats_a_constant_and_falls_back_to_ridge(
     assert_same_rows(read_csv_files(spark, tmp_path), actual[forecast])
 
 
-def test_sequential_walk_starts_like_the_batch_forecast(spark, data_dir):
+@pytest.mark.parametrize(
+    "job", [boosting.group_boosted_forecast, sequential.boosted_sequential_forecast]
+)
+def test_series_models_clearly_beat_a_constant_on_a_larger_panel(spark, sample_dir, tmp_path, job):
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    forecasts = job(spark, data_dir, str(tmp_path)).where("model = 'group'").toPandas()
+    (stored,) = tmp_path.glob("features/*/is_test=0")
+    kept = pd.read_parquet(stored, columns=["y_target", "weight"])
+    assert relative_error(forecasts, kept, data_dir) <= 0.93
+
+
+def test_sequential_walk_equals_a_row_by_row_walk_with_the_same_trees(spark, data_dir, tmp_path):
+    features = brute_force.all_features(*brute_force.panels(data_dir))
+    kept = features[features.is_test == 0].dropna()
+    ridge = brute_force.Ridge(kept)
     walked, batch, by_ridge = (
         forecasts.set_index("id").sort_index()
         for forecasts in (
-            sequential.boosted_sequential_forecast(spark, data_dir).toPandas(),
+            sequential.boosted_sequential_forecast(spark, data_dir, str(tmp_path)).toPandas(),
             boosting.group_boosted_forecast(spark, data_dir).toPandas(),
-            brute_force.sequential_forecast(*brute_force.panels(data_dir)),
+            brute_force.walk(features, ridge),
         )
     )
     assert walked.step.to_dict() == by_ridge.step.to_dict()
@@ -137,6 +205,19 @@ def test_sequential_walk_starts_like_the_batch_forecast(spark, data_dir):
     np.testing.assert_allclose(walked.prediction[~own], by_ridge.prediction[~own], atol=1e-12)
     assert (walked.prediction != batch.prediction)[own & ~first].any()
 
+    by_series = {}
+    for series, rows in kept[kept.weight > 0].groupby(KEYS):
+        if len(rows) >= 30:
+            data = rows[ridge.inputs], rows.y_target, rows.weight
+            model = fit_trees(*(part.to_numpy(float) for part in data), SERIES_SETTINGS)
+            trees = SimpleNamespace(**{name: values.ravel() for name, values in model.items()})
+            by_series[series] = partial(brute_force.sum_of_trees, trees, SERIES_SETTINGS.rounds)
+    expected = brute_force.walk(features, ridge, by_series)[["id", "prediction"]]
+    assert_same_rows(walked.prediction.reset_index(), expected)
+    assert_same_rows(read_csv_files(spark, tmp_path), expected)
+    if len(features) > 10_000:
+        assert relative_error(walked[own].reset_index(), kept, data_dir) <= 1.1
+
 
 def test_round_selection(spark, sample_dir):
     kept = brute_force.feature_tables(*brute_force.panels(sample_dir))[0].query("weight > 0")

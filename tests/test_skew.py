@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from lagwright.operators import skew
 from lagwright.operators.labels import build_vocabulary, decode_labels, encode_labels
 from lagwright.operators.skew import SALT, Lookup, join_on_keys, salt_large_groups
 from lagwright.operators.target_means import all_time_means, attach_by_label
@@ -53,6 +54,15 @@ def test_salt_divides_only_large_groups(rows, strained):
     assert len(sizes) == 1_999 + 9 + 8
 
 
+def test_the_hottest_key_is_split_among_many_large_ones(spark, table, strained, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_SALTED_GROUPS", 2)
+    rows = spark.range(9_000).selectExpr("id", "if(id < 3000, 77, id % 20) AS key")
+    sizes = salt_large_groups(rows, ["key"]).groupBy("key", SALT).count().toPandas()
+    assert sizes["count"].max() <= 300 and sum(sizes.key == 77) == 12
+    salted = Lookup.of(table).attach(rows, ["key"])
+    assert_same_rows(salted, join_on_keys(rows, table, ["key"], "left"))
+
+
 def test_labels_are_numbered_by_code_point_and_decode_again(spark):
     labels = ["b", "b", "A", "10", "3", None, "None", "", "\U0001f600", "\uffee"]
     stacked = spark.createDataFrame(
