@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from lagwright.schema import LAGS, WINDOWS
+from lagwright.schema import LAGS, WINDOWS, Lookback
 
 
 def lag(rows: int, past: str = "past") -> str:
@@ -34,12 +34,12 @@ def history_expressions(
     return columns
 
 
-def history_values(past: np.ndarray) -> np.ndarray:
+def history_values(past: np.ndarray, lookback: Lookback) -> np.ndarray:
     """The same features inside a task: one row for each past, with NaN for null."""
-    columns = [past[:, rows - 1] for rows in LAGS]
+    columns = [past[:, rows - 1] for rows in lookback.lags]
     offsets = past - past[:, :1]
     totals, drifts, squares = np.cumsum([past, offsets, offsets * offsets], axis=2)
-    for rows in WINDOWS:
+    for rows in lookback.windows:
         spread = squares[:, rows - 1] - drifts[:, rows - 1] ** 2 / rows
-        columns += [totals[:, rows - 1] / rows, np.sqrt(spread / (rows - 1))]
+        columns += [totals[:, rows - 1] / rows, np.sqrt(spread / (rows - 1 or np.nan))]
     return np.array(columns).T

@@ -9,11 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lagwright.functions.values import pack
-from lagwright.schema import RAW_FEATURES, ROLLING_COLUMNS, WINDOWS
+from lagwright.schema import RAW_FEATURES
 
 BUNDLE = "raw_features"
 
-_LONGEST_MEAN = f"rolling_mean_{max(WINDOWS)}"
 _ELEMENTS = {name: f"get({BUNDLE}, {index})" for index, name in enumerate(RAW_FEATURES)}
 
 
@@ -38,9 +37,12 @@ def is_complete(columns: Sequence[str]) -> str:
     """SQL for whether none of the columns is null, nor any raw feature if the bundle is listed.
 
     A filter derives the columns that it tests a second time. Of the rolling statistics it
-    therefore tests only the longest mean, which is null whenever another one is.
+    therefore tests only the longest mean, which is null whenever another one lacks a target, and
+    the deviation of a single row, which is always null.
     """
-    implied = set(ROLLING_COLUMNS) - {_LONGEST_MEAN} if _LONGEST_MEAN in columns else set()
+    rolling = {name for name in columns if name.startswith(("rolling_mean_", "rolling_std_"))}
+    longest = max((int(name.rpartition("_")[2]) for name in rolling), default=0)
+    implied = rolling - {f"rolling_mean_{longest}", "rolling_std_1"}
     # A search for an absent value gives null exactly when the array holds a null.
     probes = (
         f"array_contains({name}, double('NaN'))" if name == BUNDLE else name

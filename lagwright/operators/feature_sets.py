@@ -7,28 +7,34 @@ from lagwright.functions.keys import group_id, trend
 from lagwright.operators.history import past_targets, with_history
 from lagwright.operators.running_means import by_group_id, with_running_means
 from lagwright.operators.target_means import attach_by_label, point_in_time_means, target_totals
-from lagwright.schema import HISTORY_ROWS
+from lagwright.schema import LOOKBACK, SERIES_KEYS, Lookback
 from lagwright.session import concurrently
 
 
-def with_features(panel: DataFrame, lag_steps: bool = False) -> DataFrame:
+def with_features(
+    panel: DataFrame, lookback: Lookback = LOOKBACK, lag_steps: bool = False
+) -> DataFrame:
     """Add the leakage-free features: no value depends on a target of a later step."""
     df, means = concurrently(
         panel.sparkSession,
-        lambda: with_history(panel, lag_steps=lag_steps),
+        lambda: with_history(panel, SERIES_KEYS, lookback.lags, lookback.windows, lag_steps),
         lambda: point_in_time_means(target_totals(panel, "ts_index")),
     )
     return attach_by_label(df, means, ["ts_index"]).withColumns({"group_id": group_id(), **trend()})
 
 
-def with_features_as_coded(stacked: DataFrame) -> DataFrame:
+def with_features_as_coded(stacked: DataFrame, lookback: Lookback = LOOKBACK) -> DataFrame:
     """Add the features of the "as coded" variant, kept for models that were trained on them.
 
     A series is one ``group_id``, and the target means run down the whole sorted table.
     """
     series = by_group_id(stacked)
     rows = series.look_back(
-        HISTORY_ROWS, ["y_target"], lambda window: {"past": past_targets(window)}, keep_blocks=True
+        lookback.reach,
+        ["y_target"],
+        lambda window: {"past": past_targets(window, lookback.reach)},
+        keep_blocks=True,
     )
     rows = with_running_means(series, rows).withColumns(trend())
-    return rows.selectExpr("* EXCEPT (past)", *history_expressions())
+    history = history_expressions("past", lookback.lags, lookback.windows)
+    return rows.selectExpr("* EXCEPT (past)", *history)

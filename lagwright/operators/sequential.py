@@ -3,14 +3,15 @@
 No window can express this, since each row needs the prediction before it. Series are independent,
 though: after one shuffle, a task advances all of its series together, one step at a time.
 
-A series too long for one task is cut into blocks, which are walked in parallel from a guess at the
-rows before them. The walk is repeated with the improved guesses until none changes. The first
-block is exact at once and each sweep settles at least one more, so the result is exact. A model
-soon forgets how a block began, so two or three sweeps are the rule.
+Only the history that a forecast can see takes part. A series whose future is too long for one task
+is cut into blocks, which are walked in parallel from a guess at the rows before them. Blocks whose
+guess has improved are walked again. A model soon forgets how a block began, so two or three sweeps
+are the rule. A model that never forgets leaves nothing to do in parallel: what is unsettled after
+``MAX_SWEEPS`` is streamed through in order. The result is exact and the work linear in either case.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,12 @@ from pyspark.sql.types import StructType
 from lagwright.functions.history import history_values
 from lagwright.functions.values import pack
 from lagwright.operators.batches import group_starts, in_chunks, to_matrix, to_vector
-from lagwright.operators.ordering import BLOCK, OrderedGroups
+from lagwright.operators.ordering import BLOCK, OrderedGroups, last_rows
 from lagwright.operators.ridge import RidgeModel
-from lagwright.operators.skew import join_on_keys
+from lagwright.operators.skew import Lookup, join_on_keys
 from lagwright.operators.stacking import flag_origin, time_order
 from lagwright.operators.trees import Forests, TreeSettings
-from lagwright.schema import HISTORY_COLUMNS, HISTORY_ROWS, MODEL_INPUTS, SERIES_KEYS
+from lagwright.schema import LOOKBACK, SERIES_KEYS, Lookback
 from lagwright.sources.scratch import stage
 
 # Maps the model inputs of some rows, and the number of each row's series, to predictions.
@@ -35,8 +36,7 @@ Predict = Callable[[np.ndarray, np.ndarray], np.ndarray]
 # Prepares a ``Predict`` for the series in a task, given the first row of each.
 Predictor = Callable[[pa.Table], Predict]
 
-_HISTORY_SLOTS = [MODEL_INPUTS.index(name) for name in HISTORY_COLUMNS]
-_DISTANCES = np.arange(1, HISTORY_ROWS + 1)
+MAX_SWEEPS = 4
 
 # A step costs about as much for many blocks as for one, so long series are cut finely.
 _BLOCKS_SIDE_BY_SIDE = 50
@@ -71,10 +71,22 @@ def boosted_predictor(settings: TreeSettings, fallback: RidgeModel) -> Predictor
     return prepare
 
 
-def rows_to_forecast(features: DataFrame) -> DataFrame:
+def rows_to_forecast(features: DataFrame, *keep: str, lookback: Lookback = LOOKBACK) -> DataFrame:
     """Feature rows in the form that ``walk`` takes. Lags and rolling statistics are not needed."""
-    inputs = pack("NULL" if name in HISTORY_COLUMNS else name for name in MODEL_INPUTS)
-    return features.selectExpr("id", *SERIES_KEYS, "ts_index", f"{inputs} AS inputs")
+    inputs = pack("NULL" if name in lookback.columns else name for name in lookback.model_inputs)
+    return features.selectExpr("id", *SERIES_KEYS, "ts_index", *keep, f"{inputs} AS inputs")
+
+
+def needed_history(
+    history: DataFrame, future: DataFrame, keys: Sequence[str], reach: int
+) -> DataFrame:
+    """The ``reach`` rows before the first future step of each series, and those up to its last."""
+    spans = future.groupBy(*keys).agg(
+        F.min("ts_index").alias("_first"), F.max("ts_index").alias("_last")
+    )
+    rows = Lookup.of(spans).attach(history, keys, "inner")
+    before = last_rows(rows.where("ts_index < _first"), keys, time_order(rows), reach)
+    return before.union(rows.where("ts_index BETWEEN _first AND _last")).drop("_first", "_last")
 
 
 def walk(
@@ -83,6 +95,7 @@ def walk(
     predictor: Predictor,
     keys: Sequence[str] = SERIES_KEYS,
     models: DataFrame | None = None,
+    lookback: Lookback = LOOKBACK,
 ) -> DataFrame:
     """Replace the array ``inputs`` of the ``future`` rows by their ``step`` and ``prediction``.
 
@@ -92,70 +105,90 @@ def walk(
     """
     flag = "is_test" if "is_test" in history.columns else "0 AS is_test"
     known = history.selectExpr("id", *keys, "ts_index", flag, "y_target AS _target")
+    known = needed_history(known, future, keys, lookback.reach)
     rows = known.unionByName(flag_origin(future, True), allowMissingColumns=True)
     series = OrderedGroups.of(rows, keys, time_order(rows), _BLOCKS_SIDE_BY_SIDE)
-    kept = [name for name in future.columns if name != "inputs"]
+    task = _Task(predictor, lookback, [name for name in future.columns if name != "inputs"])
     if series.is_cut is None:
-        return _walk_groups(rows, keys, models, predictor, kept)
-    short = _walk_groups(rows.where(~series.is_cut), keys, models, predictor, kept)
-    long = _walk_blocks(replace(series, rows=stage(series.blocks)), models, predictor, kept)
+        return task.walk(rows, keys, models)
+    short = task.walk(rows.where(~series.is_cut), keys, models)
+    in_blocks = replace(task, kept=[*task.kept, "is_test", BLOCK])
+    long = _walk_blocks(replace(series, rows=stage(series.blocks)), models, in_blocks)
     return short.union(long.select(*short.columns))
 
 
-def _walk_blocks(
-    series: OrderedGroups, models: DataFrame | None, predictor: Predictor, kept: Sequence[str]
-) -> DataFrame:
-    keys = series.piece_keys
-    if models is not None:
-        models = join_on_keys(series.blocks.select(*keys).distinct(), models, series.keys, "inner")
+@dataclass(frozen=True)
+class _Task:
+    """What a task does with its share of the series, and the columns that it passes on."""
+
+    predictor: Predictor
+    lookback: Lookback
+    kept: Sequence[str]
+
+    def walk(self, rows: DataFrame, keys: Sequence[str], models: DataFrame | None) -> DataFrame:
+        """Walk each group from its first row to its last."""
+        if models is not None:
+            # A model row has no step, so it sorts first, where it reads as one more unknown target.
+            rows = rows.unionByName(models, allowMissingColumns=True)
+        added = StructType.fromDDL("step int, prediction double, has_model boolean").fields
+        schema = StructType([rows.schema[name] for name in self.kept] + added).toNullable()
+
+        def forecast(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            walker = _Walker(keys, self.predictor, self.lookback)
+            for chunk in in_chunks(batches):
+                columns = chunk.select(self.kept).filter(chunk["inputs"].is_valid()).columns
+                yield from pa.table(columns + walker.advance(chunk), schema.names).to_batches()
+
+        in_order = rows.repartition(*keys).sortWithinPartitions(*keys, *time_order(rows))
+        return in_order.mapInArrow(forecast, schema)
+
+
+def _walk_blocks(series: OrderedGroups, models: DataFrame | None, task: _Task) -> DataFrame:
+    keys, known = series.piece_keys, series.blocks.where("inputs IS NULL")
 
     def lead_ins(rows: DataFrame) -> DataFrame:
-        return stage(replace(series, rows=rows).rows_before_blocks(HISTORY_ROWS, ["_target"]))
+        blocks = replace(series, rows=rows)
+        return stage(blocks.rows_before_blocks(task.lookback.reach, ["_target"]))
 
-    known = series.blocks.where("inputs IS NULL")
-    guess = lead_ins(series.blocks)
-    while True:
+    stale = Lookup.of(series.blocks.select(*keys).distinct())
+    guess, walked = lead_ins(series.blocks), None
+    for _ in range(MAX_SWEEPS):
         rows = series.blocks.unionByName(guess, allowMissingColumns=True)
-        walked = stage(_walk_groups(rows, keys, models, predictor, [*kept, "is_test", BLOCK]))
+        own = None if models is None else join_on_keys(stale.table, models, series.keys, "inner")
+        fresh = task.walk(join_on_keys(rows, stale.hinted, keys, "left_semi"), keys, own)
+        if walked is not None:
+            fresh = fresh.union(join_on_keys(walked, stale.hinted, keys, "left_anti"))
+        walked = stage(fresh)
         predicted = walked.withColumnRenamed("prediction", "_target")
-        improved = lead_ins(known.unionByName(predicted, allowMissingColumns=True))
-        if improved.exceptAll(guess).isEmpty():
+        guess, used = lead_ins(known.unionByName(predicted, allowMissingColumns=True)), guess
+        stale = Lookup.of(guess.exceptAll(used).select(*keys).distinct())
+        if stale.table.isEmpty():
             break
-        guess = improved
+    else:
+        # All blocks before a series' first stale one are settled, so the rows before it are exact.
+        resumes = Lookup.of(stale.table.groupBy(*series.keys).agg(F.min(BLOCK).alias("_resume")))
+
+        def blocks_that_are(relation: str, rows: DataFrame) -> DataFrame:
+            condition = f"{BLOCK} {relation} coalesce(_resume, {BLOCK} + 1)"
+            return resumes.attach(rows, series.keys).where(condition).drop("_resume")
+
+        rest = blocks_that_are(">=", series.blocks)
+        rest = rest.unionByName(blocks_that_are("=", guess), allowMissingColumns=True)
+        walked = stage(blocks_that_are("<", walked).union(task.walk(rest, series.keys, models)))
     ones = walked.withColumn("step", F.lit(1))
     numbered = replace(series, rows=ones).accumulate({"step": F.sum})
     return numbered.withColumn("step", F.col("step").cast("int"))
 
 
-def _walk_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    models: DataFrame | None,
-    predictor: Predictor,
-    kept: Sequence[str],
-) -> DataFrame:
-    if models is not None:
-        # A model row has no step, so it sorts first, where it reads as one more unknown target.
-        rows = rows.unionByName(models, allowMissingColumns=True)
-    added = StructType.fromDDL("step int, prediction double, has_model boolean").fields
-    schema = StructType([rows.schema[name] for name in kept] + added).toNullable()
-
-    def forecast(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walker = _Walker(keys, predictor)
-        for chunk in in_chunks(batches):
-            columns = chunk.select(kept).filter(chunk["inputs"].is_valid()).columns
-            yield from pa.table(columns + walker.advance(chunk), names=schema.names).to_batches()
-
-    in_order = rows.repartition(*keys).sortWithinPartitions(*keys, *time_order(rows))
-    return in_order.mapInArrow(forecast, schema)
-
-
 class _Walker:
     """Walks a sorted partition chunk by chunk, remembering just enough of the unfinished series."""
 
-    def __init__(self, keys: Sequence[str], predictor: Predictor):
+    def __init__(self, keys: Sequence[str], predictor: Predictor, lookback: Lookback):
         self.keys = keys
         self.predictor = predictor
+        self.lookback = lookback
+        self.distances = np.arange(1, lookback.reach + 1)
+        self.slots = [lookback.model_inputs.index(name) for name in lookback.columns]
         self.carried: list[pa.Table] = []
         self.carried_steps = 0
 
@@ -172,17 +205,17 @@ class _Walker:
             predict, inputs = self.predictor(first_rows), to_matrix(chunk["inputs"])
             # All series take their first open row together, then their second, and so on.
             for now in np.split(np.argsort(turns), np.cumsum(np.bincount(turns))[:-1]):
-                earlier = open_rows[now, None] - _DISTANCES
+                earlier = open_rows[now, None] - self.distances
                 in_series = earlier >= starts[series[now], None]
                 past = np.where(in_series, targets.take(earlier, mode="clip"), np.nan)
                 current = inputs[now]
-                current[:, _HISTORY_SLOTS] = history_values(past)
+                current[:, self.slots] = history_values(past, self.lookback)
                 targets[open_rows[now]] = predict(current, series[now])
 
         steps_before = np.zeros(len(starts), dtype=int)
         steps_before[0] = self.carried_steps
         self.carried_steps = steps_before[-1] + np.count_nonzero(series == len(starts) - 1)
-        tail = range(max(starts[-1] + 1, len(rows) - HISTORY_ROWS), len(rows))
+        tail = range(max(starts[-1] + 1, len(rows) - self.lookback.reach), len(rows))
         settled = rows.set_column(rows.column_names.index("_target"), "_target", pa.array(targets))
         self.carried = [settled.take([starts[-1], *tail])]
         return [

@@ -1,8 +1,9 @@
 """Feature engineering jobs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lagwright.functions.keys import group_id, split_name, trend
 from lagwright.functions.values import pack
@@ -25,6 +26,7 @@ from lagwright.schema import (
     HISTORY_COLUMNS,
     LABEL_COLUMNS,
     LAG_COLUMNS,
+    LOOKBACK,
     MEAN_COLUMNS,
     OBSERVATION_COLUMNS,
     RAW_FEATURES,
@@ -32,7 +34,9 @@ from lagwright.schema import (
     ROLLING_STD_COLUMNS,
     SERIES_KEYS,
     TEST_SCHEMA,
+    TEXT_KEYS,
     TREND_COLUMNS,
+    Lookback,
 )
 from lagwright.session import concurrently
 from lagwright.sources.feature_tables import (
@@ -40,7 +44,7 @@ from lagwright.sources.feature_tables import (
     read_feature_tables,
     write_feature_tables,
 )
-from lagwright.sources.scratch import output_folder
+from lagwright.sources.scratch import output_folder, stage
 from lagwright.sources.store import overwrite_table
 from lagwright.sources.tables import read_panels, read_releases, read_train
 
@@ -51,16 +55,17 @@ def store_features(
     train: DataFrame,
     test: DataFrame,
     output_dir: str | None = None,
-    derive: Callable[[DataFrame], DataFrame] = with_features,
+    derive: Callable[[DataFrame, Lookback], DataFrame] = with_features,
     number: int | None = None,
+    lookback: Lookback = LOOKBACK,
 ) -> FeatureTables:
     """Derive features across both panels, store the two feature tables and return them."""
     spark = train.sparkSession
     root = f"{output_folder(spark, output_dir)}/{FEATURES_FOLDER}"
-    features = derive(stack(bundle(train), bundle(test)))
+    features = derive(stack(bundle(train), bundle(test)), lookback)
     kept = features.where(f"is_test = 1 OR {is_complete(features.columns)}")
-    write_feature_tables(unbundle(kept, [*FEATURE_SCHEMA.names, "is_test"]), root, number)
-    return read_feature_tables(spark, root)
+    write_feature_tables(unbundle(kept, [*lookback.feature_schema.names, "is_test"]), root, number)
+    return read_feature_tables(spark, root, lookback)
 
 
 def _packed(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -83,20 +88,20 @@ def _packed(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def features_combined(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_labels: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_labels: bool = True
 ) -> DataFrame:
     """Build and store the leakage-free feature tables that the models train and predict on.
 
     Lags and rolling statistics cross the boundary from training to test, and category means use
     earlier steps only. Incomplete training rows are dropped; test rows all stay. Labels stored in
-    the test panel are ignored unless ``test_labels`` asks for one-step-ahead features.
+    the test panel count like those of training, unless ``test_labels`` is turned off.
     """
     train, test = read_panels(spark, data_dir, test_labels=test_labels)
     return _packed(*store_features(train, test, output_dir))
 
 
 def features_combined_as_coded(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_labels: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_labels: bool = True
 ) -> DataFrame:
     """Build and store the feature tables with target means that run down the whole sorted table.
 
@@ -107,6 +112,38 @@ def features_combined_as_coded(
     return _packed(*store_features(train, test, output_dir, with_features_as_coded))
 
 
+def basic_feature_tables(train: DataFrame, test: DataFrame) -> FeatureTables:
+    """What ``features_basic`` stores of the training and the test panel."""
+    train, test = (bundle(panel).withColumn("group_id", group_id()) for panel in (train, test))
+    vocabulary, means, lagged = concurrently(
+        train.sparkSession,
+        lambda: Lookup.of(build_vocabulary(stack(train, test))),
+        lambda: all_time_means(train),
+        lambda: with_history(train).withColumns(trend()),
+    )
+    if vocabulary.fits_broadcast and means.fits_broadcast:
+        train = encode_labels(attach_by_label(lagged, means), vocabulary)
+        test = encode_labels(test, vocabulary)
+    else:
+        train, test = _encode_by_series(lagged, test, vocabulary, means)
+    return FeatureTables(
+        unbundle(train.where(is_complete(train.columns)), FEATURE_SCHEMA.names),
+        unbundle(test, [*TEST_SCHEMA.names, "group_id"]),
+    )
+
+
+def _encode_by_series(
+    train: DataFrame, test: DataFrame, vocabulary: Lookup, means: Lookup
+) -> Iterator[DataFrame]:
+    """Look all five values up on one row per series, so that the wide rows are joined only once."""
+    series = stage(stack(train, test).select(*SERIES_KEYS).distinct())
+    series = series.withColumn("id", F.struct(*SERIES_KEYS))
+    resolved = encode_labels(attach_by_label(series, means), vocabulary)
+    lookup = Lookup.of(resolved.select("id.*", F.struct(*TEXT_KEYS).alias("number"), *MEAN_COLUMNS))
+    numbers = {key: F.col("number")[key] for key in TEXT_KEYS}
+    return (lookup.attach(rows, SERIES_KEYS).withColumns(numbers) for rows in (train, test))
+
+
 def features_basic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a training table with history, trend and all-time means, and label-encode both tables.
 
@@ -114,18 +151,7 @@ def features_basic(spark: SparkSession, data_dir: str, output_dir: str | None =
     target, which suits exploration but flatters any validation.
     """
     folder = output_folder(spark, output_dir)
-    panels = read_panels(spark, data_dir)
-    train, test = (bundle(panel).withColumn("group_id", group_id()) for panel in panels)
-    vocabulary, means, lagged = concurrently(
-        spark,
-        lambda: Lookup.of(build_vocabulary(stack(train, test))),
-        lambda: all_time_means(train),
-        lambda: with_history(train).withColumns(trend()),
-    )
-    featured = attach_by_label(lagged, means)
-    complete = encode_labels(featured, vocabulary).where(is_complete(featured.columns))
-    train_table = unbundle(complete, FEATURE_SCHEMA.names)
-    test_table = unbundle(encode_labels(test, vocabulary), [*TEST_SCHEMA.names, "group_id"])
+    train_table, test_table = basic_feature_tables(*read_panels(spark, data_dir))
     stored = concurrently(
         spark,
         lambda: overwrite_table(train_table, f"{folder}/basic_train_features"),

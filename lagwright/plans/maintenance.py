@@ -32,8 +32,9 @@ from lagwright.schema import (
 )
 from lagwright.session import concurrently
 from lagwright.sources.files import parquet_writer
+from lagwright.sources.keyed_tables import KeyedTable
 from lagwright.sources.scratch import output_folder, scratch_scope, stage
-from lagwright.sources.store import KeyedTable, Versions
+from lagwright.sources.store import Versions
 from lagwright.sources.tables import read_feed, read_folders, read_panels, read_train, small_table
 
 

@@ -20,9 +20,10 @@ from lagwright.plans.features import FEATURES_FOLDER, store_features
 from lagwright.schema import FORECAST_SCHEMA, LABEL_COLUMNS, MODEL_INPUTS
 from lagwright.session import concurrently
 from lagwright.sources.feature_tables import FeatureTables, read_test_features
+from lagwright.sources.keyed_tables import KeyedTable
 from lagwright.sources.model_files import load_model, save_model
 from lagwright.sources.scratch import output_folder, stage
-from lagwright.sources.store import KeyedTable, overwrite_table
+from lagwright.sources.store import overwrite_table
 from lagwright.sources.submission_files import write_submission
 from lagwright.sources.tables import read_panels, read_releases, small_table
 
@@ -59,7 +60,8 @@ def with_all_time_means(tables: FeatureTables) -> FeatureTables:
     means = all_time_means(tables.train)
     columns = [*tables.train.columns, "sub_category_mean"]
     train, test = (unbundle(with_fitted_means(bundle(table), means), columns) for table in tables)
-    return FeatureTables(train, test)
+    # A fit scans its rows several times, and must not repeat a shuffle with each scan.
+    return FeatureTables(train if means.fits_broadcast else stage(train), test)
 
 
 def submit_ridge_forecast(
@@ -84,13 +86,13 @@ def ridge_forecast(
     data_dir: str,
     output_dir: str | None = None,
     alpha: float = ALPHA,
-    test_labels: bool = False,
+    test_labels: bool = True,
 ) -> DataFrame:
     """Forecast every test row with one weighted ridge model on the leakage-free features.
 
     Test inputs are imputed and clamped with training statistics, and predictions are kept within
-    the training target range. The result is read back from the CSV submission. With
-    ``test_labels``, targets stored in the test panel make it a one-step-ahead forecast.
+    the training target range. The result is read back from the CSV submission. Targets stored in
+    the test panel make it a one-step-ahead forecast, unless ``test_labels`` is turned off.
     """
     folder = output_folder(spark, output_dir)
     train, test = read_panels(spark, data_dir, test_labels=test_labels)
@@ -102,7 +104,7 @@ def ridge_forecast_as_coded(
     data_dir: str,
     output_dir: str | None = None,
     alpha: float = ALPHA,
-    test_labels: bool = False,
+    test_labels: bool = True,
 ) -> DataFrame:
     """``ridge_forecast`` on the "as coded" features, with all-time means among the inputs."""
     folder = output_folder(spark, output_dir)

@@ -4,6 +4,8 @@ Without this, a test row loses its lags a few steps after the training data ends
 sees medians in their place.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lagwright.operators.boosting import SERIES_SETTINGS, GroupModels
@@ -16,10 +18,11 @@ from lagwright.operators.sequential import (
 )
 from lagwright.plans.boosting import fit_with_fallback
 from lagwright.plans.features import store_features
-from lagwright.plans.ridge import submit
-from lagwright.schema import SERIES_KEYS
+from lagwright.plans.ridge import MODEL_FOLDER, submit
+from lagwright.schema import SERIES_KEYS, Lookback
+from lagwright.sources.model_files import load_model_with, save_model_with
 from lagwright.sources.scratch import output_folder
-from lagwright.sources.tables import read_panels
+from lagwright.sources.tables import read_panels, small_table
 
 
 def walk_with_ridge(model: RidgeModel, history: DataFrame, test: DataFrame) -> DataFrame:
@@ -61,3 +64,35 @@ def boosted_sequential_forecast(
     tables = store_features(train, test, folder)
     models, fallback = fit_with_fallback(tables.train, SERIES_KEYS, SERIES_SETTINGS)
     return submit(walk_with_trees(models, fallback, train, tables.test), folder)
+
+
+def walk_with_saved_model(model_root: str, history: DataFrame, test: DataFrame) -> DataFrame:
+    """Forecast in one batch and step by step, with the lags and windows saved with the model."""
+    model, saved = load_model_with(test.sparkSession, model_root, "lookback")
+    lookback = Lookback.of(*saved.first())
+    at_once = model.predict(test, "*")
+    future = rows_to_forecast(at_once, "prediction AS batch_prediction", lookback=lookback)
+    walked = walk(history, future, ridge_predictor(model), lookback=lookback)
+    return walked.select("id", "step", "batch_prediction", "prediction")
+
+
+def forecast_run_configured(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lags: Sequence[int] = (1, 5, 10, 20, 40),
+    windows: Sequence[int] = (5, 10, 20, 40),
+) -> DataFrame:
+    """Run the whole ridge forecast with lags and windows of your own, and write the submission.
+
+    They shape the stored feature tables and are saved with the model. ``batch_prediction`` knows no
+    test target, while ``prediction``, which is submitted, feeds the earlier predictions back.
+    """
+    folder, lookback = output_folder(spark, output_dir), Lookback.of(lags, windows)
+    train, test = read_panels(spark, data_dir)
+    tables = store_features(train, test, folder, lookback=lookback)
+    model, root = fit_ridge(tables.train, lookback.model_inputs), f"{folder}/{MODEL_FOLDER}"
+    chosen = [(lookback.lags, lookback.windows)]
+    saved = small_table(spark, chosen, "lags array<int>, windows array<int>")
+    save_model_with(model, root, "lookback", saved)
+    return submit(walk_with_saved_model(root, train, tables.test), folder)

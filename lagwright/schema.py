@@ -1,6 +1,7 @@
 """Column roles of the panel, and the declared schemas of the raw and derived tables."""
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from itertools import product
 from string import ascii_lowercase
 
@@ -26,23 +27,68 @@ OBSERVATION_COLUMNS = ("id", *SERIES_KEYS, "ts_index", "y_target")
 _LETTERS = [*ascii_lowercase, *map("".join, product(ascii_lowercase, repeat=2))]
 RAW_FEATURES = tuple(f"feature_{letters}" for letters in _LETTERS[:86])
 
-# How many rows the lags reach back, and how many rows the trailing windows span.
+# How many rows the lags reach back by default, and how many rows the trailing windows span.
 LAGS = (1, 2, 3, 7, 14, 30)
 WINDOWS = (7, 14, 30)
-HISTORY_ROWS = max(*LAGS, *WINDOWS)
 
-LAG_COLUMNS = tuple(f"lag_{rows}" for rows in LAGS)
-ROLLING_COLUMNS = tuple(f"rolling_{stat}_{rows}" for rows in WINDOWS for stat in ("mean", "std"))
-ROLLING_MEAN_COLUMNS = ROLLING_COLUMNS[0::2]
-ROLLING_STD_COLUMNS = ROLLING_COLUMNS[1::2]
-HISTORY_COLUMNS = (*LAG_COLUMNS, *ROLLING_COLUMNS)
 TREND_COLUMNS = ("time", "time_sq")
 
 # The keys that are target-encoded, with the prefix of the columns that each one yields.
 ENCODED_KEYS = {"sub_category": "category", "code": "code"}
 MEAN_COLUMNS = tuple(f"{prefix}_mean" for prefix in ENCODED_KEYS.values())
 
-MODEL_INPUTS = ("horizon", *RAW_FEATURES, *HISTORY_COLUMNS, *TREND_COLUMNS, *MEAN_COLUMNS)
+
+@dataclass(frozen=True)
+class Lookback:
+    """A choice of lags and windows, and the columns that follow from it."""
+
+    lags: tuple[int, ...] = LAGS
+    windows: tuple[int, ...] = WINDOWS
+
+    @classmethod
+    def of(cls, lags: Iterable[int], windows: Iterable[int]) -> "Lookback":
+        """The distinct lags and windows in ascending order. There must be at least one in all."""
+        lookback = cls(tuple(sorted(set(lags))), tuple(sorted(set(windows))))
+        if min(lookback.lags + lookback.windows, default=0) < 1:
+            raise ValueError("give at least one lag or window, each a positive number of rows")
+        return lookback
+
+    @property
+    def reach(self) -> int:
+        """How many earlier rows a row can see."""
+        return max(self.lags + self.windows)
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The lags, then the mean and the standard deviation of each window."""
+        rolling = (f"rolling_{stat}_{rows}" for rows in self.windows for stat in ("mean", "std"))
+        return *(f"lag_{rows}" for rows in self.lags), *rolling
+
+    @property
+    def model_inputs(self) -> tuple[str, ...]:
+        """All that a model sees of a row."""
+        return "horizon", *RAW_FEATURES, *self.columns, *TREND_COLUMNS, *MEAN_COLUMNS
+
+    @property
+    def feature_schema(self) -> StructType:
+        """The columns of both stored feature tables."""
+        return StructType(
+            TRAIN_SCHEMA.fields
+            + fields(StringType(), "group_id")
+            + fields(DoubleType(), *self.columns)
+            + fields(LongType(), *TREND_COLUMNS)
+            + fields(DoubleType(), *MEAN_COLUMNS)
+        )
+
+
+LOOKBACK = Lookback()
+HISTORY_ROWS = LOOKBACK.reach
+HISTORY_COLUMNS = LOOKBACK.columns
+LAG_COLUMNS = HISTORY_COLUMNS[: len(LAGS)]
+ROLLING_COLUMNS = HISTORY_COLUMNS[len(LAGS) :]
+ROLLING_MEAN_COLUMNS = ROLLING_COLUMNS[0::2]
+ROLLING_STD_COLUMNS = ROLLING_COLUMNS[1::2]
+MODEL_INPUTS = LOOKBACK.model_inputs
 
 ROLES = {
     "id": ("id", "group_id"),
@@ -75,13 +121,7 @@ TEST_SCHEMA = StructType(
     + fields(DoubleType(), *RAW_FEATURES)
 )
 TRAIN_SCHEMA = StructType(TEST_SCHEMA.fields + fields(DoubleType(), *LABEL_COLUMNS))
-FEATURE_SCHEMA = StructType(
-    TRAIN_SCHEMA.fields
-    + fields(StringType(), "group_id")
-    + fields(DoubleType(), *HISTORY_COLUMNS)
-    + fields(LongType(), *TREND_COLUMNS)
-    + fields(DoubleType(), *MEAN_COLUMNS)
-)
+FEATURE_SCHEMA = LOOKBACK.feature_schema
 FEED_SCHEMA = StructType(
     fields(LongType(), "delivery_id")
     + fields(TimestampType(), "changed_at", "received_at")

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lagwright.schema import FEATURE_SCHEMA, SchemaError, check_schema
+from lagwright.schema import LOOKBACK, Lookback, SchemaError, check_schema
 from lagwright.session import tune_for_wide_rows
 from lagwright.sources.files import list_names, parquet_writer
 from lagwright.sources.store import Versions
@@ -26,17 +26,19 @@ def write_feature_tables(features: DataFrame, root: str, number: int | None = No
 
     The flag ``is_test`` of ``features`` picks a row's folder, and is not a column of the files.
     """
-    spark = features.sparkSession
+    spark, schema = features.sparkSession, features.drop("is_test").schema
 
     def write(folder: str) -> None:
         parquet_writer(features).partitionBy("is_test").save(folder)
         for empty in {TRAIN_FOLDER, TEST_FOLDER} - set(list_names(spark, folder)):
-            parquet_writer(small_table(spark, [], FEATURE_SCHEMA)).save(f"{folder}/{empty}")
+            parquet_writer(small_table(spark, [], schema)).save(f"{folder}/{empty}")
 
     Versions(spark, root).publish(write, number)
 
 
-def read_feature_tables(spark: SparkSession, root: str) -> FeatureTables:
+def read_feature_tables(
+    spark: SparkSession, root: str, lookback: Lookback = LOOKBACK
+) -> FeatureTables:
     """Both stored tables, after checking that their schemas agree."""
     tune_for_wide_rows(spark)
     folder = Versions(spark, root).latest()
@@ -45,7 +47,7 @@ def read_feature_tables(spark: SparkSession, root: str) -> FeatureTables:
     if train.dtypes != test.dtypes:
         differences = sorted(set(train.dtypes) ^ set(test.dtypes)) or "the order of their columns"
         raise SchemaError(f"the feature tables under {folder} differ in {differences}")
-    check_schema(train.schema, FEATURE_SCHEMA, "feature tables")
+    check_schema(train.schema, lookback.feature_schema, "feature tables")
     return FeatureTables(train, test)
 
 
@@ -53,3 +55,10 @@ def read_test_features(spark: SparkSession, root: str) -> DataFrame:
     """The stored test table alone, for scoring without access to the training rows."""
     tune_for_wide_rows(spark)
     return spark.read.parquet(f"{Versions(spark, root).latest()}/{TEST_FOLDER}")
+
+
+def read_any_features(spark: SparkSession, path: str, side: str) -> DataFrame:
+    """A Parquet table as it is stored, or the folder ``side`` of a feature job's output."""
+    tune_for_wide_rows(spark)
+    versions = Versions(spark, path)
+    return spark.read.parquet(f"{versions.latest()}/{side}" if versions.committed() else path)

@@ -44,8 +44,27 @@ def save_model(
 
 def load_model(spark: SparkSession, root: str, before: int | None = None) -> RidgeModel:
     """The newest saved model, bit for bit, or the newest with a version below ``before``."""
-    stored = read_folders(spark, [Versions(spark, root).latest(before)], MODEL_SCHEMA)
-    table = stored.toArrow().sort_by("position")
+    return _read_model(spark, Versions(spark, root).latest(before))
+
+
+def save_model_with(model: RidgeModel, root: str, name: str, table: DataFrame) -> None:
+    """Save a model and a table that scoring needs beside it, both in one commit."""
+
+    def write(folder: str) -> None:
+        model_table(table.sparkSession, model).write.parquet(f"{folder}/parameters")
+        table.write.parquet(f"{folder}/{name}")
+
+    Versions(table.sparkSession, root).publish(write)
+
+
+def load_model_with(spark: SparkSession, root: str, name: str) -> tuple[RidgeModel, DataFrame]:
+    """The newest model of ``save_model_with``, and the table that was saved with it."""
+    folder = Versions(spark, root).latest()
+    return _read_model(spark, f"{folder}/parameters"), spark.read.parquet(f"{folder}/{name}")
+
+
+def _read_model(spark: SparkSession, folder: str) -> RidgeModel:
+    table = read_folders(spark, [folder], MODEL_SCHEMA).toArrow().sort_by("position")
     statistics = np.array([to_vector(table[name]) for name in STATISTICS])
     coefficients = to_vector(table["coefficient"])
     scaler = Scaler(tuple(table["term"].to_pylist()[:-1]), *statistics[:, :-1])

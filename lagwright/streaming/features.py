@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from lagwright.functions.history import history_expressions
 from lagwright.operators.history import in_series, past_targets, series_tails
@@ -25,8 +25,8 @@ from lagwright.schema import (
     fields,
 )
 from lagwright.session import concurrently
+from lagwright.sources.keyed_tables import KeyedTable
 from lagwright.sources.scratch import stage
-from lagwright.sources.store import KeyedTable, Table
 from lagwright.streaming.base import StreamJob
 
 RECENT_ROWS = 2 * HISTORY_ROWS
@@ -35,9 +35,9 @@ RECENT_ROWS = 2 * HISTORY_ROWS
 class HistoryFeatureStream(StreamJob):
     """Maintains lags and rolling statistics by id, revising the rows behind a late one.
 
-    The last rows of every series are carried from batch to batch, which serves all rows that are on
-    time or a little late. Only a row that lands further back makes a batch read the log of all
-    observations, and then only its own series is sorted.
+    A batch reads and renews the last rows of the series that it touches, which serves all rows that
+    are on time or a little late. A row that lands further back also reads its series' bucket of
+    the log of all observations.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -45,37 +45,42 @@ class HistoryFeatureStream(StreamJob):
         features = feature_fields(["id", "ts_index", *HISTORY_COLUMNS])
         observations = feature_fields(OBSERVATION_COLUMNS)
         self.features = KeyedTable(spark, f"{output_dir}/features", features)
-        self.log = Table(spark, f"{output_dir}/log", observations)
-        self.recent = Table(spark, f"{output_dir}/recent", observations)
+        self.log = KeyedTable(spark, f"{output_dir}/log", observations, [], SERIES_KEYS)
+        tails = StructType().add("series", "string").add("rows", ArrayType(observations))
+        self.tails = KeyedTable(spark, f"{output_dir}/tails", tails, ["series"], ["series"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.select(*OBSERVATION_COLUMNS)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        arrived, recent = self.log.write(batch, number), self.recent.read(before=number)
-        carried = last_rows(recent.union(arrived), SERIES_KEYS, time_order(arrived), RECENT_ROWS)
+        arrived = self.log.merge(batch, number=number)
+        series = F.to_json(F.struct(*SERIES_KEYS)).alias("series")
+        starts = arrived.groupBy(*SERIES_KEYS).agg(F.min("ts_index").alias("start"))
+        starts = starts.select(series, "*")
+        touched = self.tails.read(number, near=starts).join(starts, "series")
+        recent = touched.select(F.inline("rows")).union(arrived)
+        tails = (
+            last_rows(recent, SERIES_KEYS, time_order(arrived), RECENT_ROWS)
+            .groupBy(*SERIES_KEYS)
+            .agg(F.collect_list(F.struct(*OBSERVATION_COLUMNS)).alias("rows"))
+        )
         concurrently(
             self.spark,
-            lambda: self._revise(arrived, self._neighbours(arrived, recent, number), number),
-            lambda: self.recent.write(carried, number),
+            lambda: self._revise(arrived, self._neighbours(touched, number), number),
+            lambda: self.tails.merge(tails.select(series, "rows"), number=number),
         )
 
-    def _neighbours(self, arrived: DataFrame, recent: DataFrame, number: int) -> DataFrame:
-        """The stored rows that the arrived ones may read or revise."""
-        starts = Lookup.of(arrived.groupBy(*SERIES_KEYS).agg(F.min("ts_index").alias("start")))
-        nearby = starts.attach(recent, SERIES_KEYS, "inner")
-        too_short = f"count(*) = {RECENT_ROWS} AND count_if(ts_index < start) < {HISTORY_ROWS}"
-        coverage = nearby.groupBy(*SERIES_KEYS, "start").agg(F.expr(too_short).alias("too_short"))
-        far_back = Lookup.of(coverage.where("too_short").drop("too_short"))
+    def _neighbours(self, touched: DataFrame, number: int) -> DataFrame:
+        """The stored rows that new ones from the step ``start`` on may read or revise."""
+        n_earlier = F.size(F.filter("rows", lambda row: row["ts_index"] < F.col("start")))
+        is_too_short = (F.size("rows") == RECENT_ROWS) & (n_earlier < HISTORY_ROWS)
+        nearby = touched.where(~is_too_short).select(F.inline("rows"))
+        far_back = Lookup.of(touched.where(is_too_short).select(*SERIES_KEYS, "start"))
         if far_back.table.isEmpty():
-            return nearby.drop("start")
-        logged = far_back.attach(self.log.read_all(before=number), SERIES_KEYS, "inner")
-        return stage(
-            far_back.attach(nearby, SERIES_KEYS, "left_anti")
-            .union(series_tails(logged.where("ts_index < start")))
-            .union(logged.where("ts_index >= start"))
-            .drop("start")
-        )
+            return nearby
+        logged = far_back.attach(self.log.read(number, near=far_back.table), SERIES_KEYS, "inner")
+        earlier, later = logged.where("ts_index < start"), logged.where("ts_index >= start")
+        return stage(nearby.union(series_tails(earlier).union(later).drop("start")))
 
     def _revise(self, arrived: DataFrame, neighbours: DataFrame, number: int) -> None:
         def columns(series: WindowSpec) -> dict[str, Column]:
@@ -99,7 +104,8 @@ class CategoryMeansStream(StreamJob):
         super().__init__(spark, output_dir)
         prior = fields(DoubleType(), "prior_sum") + fields(LongType(), "prior_count")
         schema = StructType(STEP_TOTALS_SCHEMA.fields + prior)
-        self.totals = KeyedTable(spark, f"{output_dir}/means", schema, [*LABEL_KEYS, "ts_index"])
+        keys = [*LABEL_KEYS, "ts_index"]
+        self.totals = KeyedTable(spark, f"{output_dir}/means", schema, keys, LABEL_KEYS)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.select(*OBSERVATION_COLUMNS)
@@ -107,7 +113,7 @@ class CategoryMeansStream(StreamJob):
     def process(self, batch: DataFrame, number: int) -> None:
         arrived = stage(target_totals(batch, "ts_index"))
         starts = arrived.groupBy(*LABEL_KEYS).agg(F.min("ts_index").alias("start"))
-        stored = self.totals.read(before=number).join(starts, list(LABEL_KEYS), "left_semi")
+        stored = self.totals.read(number, near=arrived).join(starts, list(LABEL_KEYS), "left_semi")
         steps = add_totals(arrived.union(stored.select(*arrived.columns)), "ts_index")
         own = steps.selectExpr("*", "target_sum AS step_sum", "target_count AS step_count")
         renewed = totals_before_each_step(own).selectExpr(

@@ -15,8 +15,9 @@ from lagwright.operators.changes import (
 )
 from lagwright.schema import FEED_SCHEMA, RAW_FEATURES, TRAIN_SCHEMA, fields
 from lagwright.session import concurrently
+from lagwright.sources.keyed_tables import KeyedTable
 from lagwright.sources.scratch import stage
-from lagwright.sources.store import KeyedTable, Table
+from lagwright.sources.store import Table
 from lagwright.streaming.base import StreamJob
 
 LATE_AFTER = "INTERVAL 1 HOUR"
@@ -47,7 +48,7 @@ class PanelUpsertStream(StreamJob):
         ledger_schema = StructType([FEED_SCHEMA[name] for name in ("id", *CHANGE_ORDER)])
         rejected_schema = StructType(FEED_SCHEMA.fields + fields(StringType(), "reason"))
         self.panel = KeyedTable(spark, f"{output_dir}/panel", TRAIN_SCHEMA)
-        self.ledger = KeyedTable(spark, f"{output_dir}/ledger", ledger_schema)
+        self.ledger = KeyedTable(spark, f"{output_dir}/ledger", ledger_schema, found_by=["id"])
         self.quarantine = Table(spark, f"{output_dir}/quarantine", rejected_schema)
 
     def initialise(self, panel: DataFrame) -> None:
@@ -56,7 +57,7 @@ class PanelUpsertStream(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         version = f"struct({', '.join(CHANGE_ORDER)})"
-        applied = self.ledger.read(before=number).selectExpr("id", f"{version} AS applied")
+        applied = self.ledger.read(number, near=batch).selectExpr("id", f"{version} AS applied")
         candidates = winning_deliveries(batch).join(applied, "id", "left")
         winners = stage(candidates.where(f"applied IS NULL OR {version} > applied").drop("applied"))
         concurrently(

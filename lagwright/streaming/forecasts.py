@@ -4,15 +4,15 @@ Test rows must arrive in ascending steps. Each is predicted before any later bat
 prediction is never revised.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lagwright.functions.keys import trend
 from lagwright.operators.history import series_tails, with_history
-from lagwright.operators.releases import latest_releases, usable_truths
+from lagwright.operators.releases import RELEASE_ORDER
 from lagwright.operators.ridge import ALPHA, summarise
-from lagwright.operators.sequential import ridge_predictor, rows_to_forecast, walk
+from lagwright.operators.sequential import needed_history, ridge_predictor, rows_to_forecast, walk
 from lagwright.operators.skew import Lookup
 from lagwright.operators.stacking import flag_origin
 from lagwright.operators.target_means import (
@@ -23,6 +23,7 @@ from lagwright.operators.target_means import (
 )
 from lagwright.schema import (
     HISTORY_COLUMNS,
+    HISTORY_ROWS,
     LABEL_COLUMNS,
     MODEL_INPUTS,
     RELEASE_SCHEMA,
@@ -32,12 +33,15 @@ from lagwright.schema import (
     feature_fields,
 )
 from lagwright.session import concurrently
+from lagwright.sources.keyed_tables import KeyedTable
 from lagwright.sources.model_files import SavedFits
 from lagwright.sources.scratch import stage
 from lagwright.sources.store import Table
+from lagwright.sources.tables import small_table
 from lagwright.streaming.base import StreamJob
 
 _ROW_COLUMNS = ("id", *SERIES_KEYS, "ts_index")
+_RELEASE_COLUMNS = (*RELEASE_ORDER, *LABEL_COLUMNS)
 
 
 def _row_schema(further: str) -> StructType:
@@ -65,11 +69,26 @@ class _LiveForecast(StreamJob):
             self.spark,
             fit,
             lambda: self.totals.write(target_totals(train, "ts_index"), 0),
-            lambda: self.history.write(self._starting_history(flag_origin(train, False)), 0),
+            lambda: self.history.write(flag_origin(train, False), 0),
         )
 
-    def _starting_history(self, train: DataFrame) -> DataFrame:
-        return train
+    @staticmethod
+    def _checked_last_step(rows: DataFrame, history: DataFrame) -> int | None:
+        """The last step that is forecast once ``rows`` are. A step that is past is an error."""
+        first, last = rows.agg(F.min("ts_index"), F.max("ts_index")).first()
+        (reached,) = history.where("is_test = 1").agg(F.max("ts_index")).first()
+        if first is not None and reached is not None and first <= reached:
+            raise ValueError(f"step {first} arrived after step {reached} was forecast")
+        return reached if last is None else last
+
+    def _carry(
+        self, history: DataFrame, fed_back: DataFrame, last_step: int | None, number: int
+    ) -> None:
+        """Store what later steps can see: the tail of each series, and training rows to come."""
+        names = self.history.schema.names
+        known = history.select(*names).union(flag_origin(fed_back, True).select(*names))
+        is_past = F.lit(False) if last_step is None else F.col("ts_index") <= last_step
+        self.history.write(series_tails(known.where(is_past)).union(known.where(~is_past)), number)
 
     def _with_inputs(self, rows: DataFrame) -> DataFrame:
         """Raw test rows with all the model inputs that do not depend on earlier predictions."""
@@ -93,6 +112,8 @@ class SequentialForecastStream(_LiveForecast):
         self.forecasts = Table(spark, f"{output_dir}/forecasts", forecasts)
 
     def process(self, batch: DataFrame, number: int) -> None:
+        if batch.isEmpty():
+            return
         history, counts = self.history.read(before=number), self.counts.read(before=number)
         last_step, future, earlier, model = concurrently(
             self.spark,
@@ -101,31 +122,18 @@ class SequentialForecastStream(_LiveForecast):
             lambda: Lookup.of(counts),
             self.fits.model,
         )
-        if last_step is None:
-            return
         walked = earlier.attach(walk(history, future, ridge_predictor(model)), SERIES_KEYS)
         numbered = walked.withColumn("step", F.expr("step + coalesce(n_forecast, 0)"))
         forecasts = self.forecasts.write(numbered, number)
 
-        fed_back = forecasts.selectExpr(*_ROW_COLUMNS, "prediction AS y_target", "1 AS is_test")
-        known = history.unionByName(fed_back)
-        is_past = F.col("ts_index") <= last_step
-        carried = series_tails(known.where(is_past)).union(known.where(~is_past))
+        fed_back = forecasts.withColumnRenamed("prediction", "y_target")
         steps = counts.union(forecasts.select(*SERIES_KEYS, "step")).groupBy(*SERIES_KEYS)
         concurrently(
             self.spark,
-            lambda: self.history.write(carried, number),
+            lambda: self._carry(history, fed_back, last_step, number),
             lambda: self.counts.write(steps.agg(F.max("n_forecast").alias("n_forecast")), number),
         )
 
-    @staticmethod
-    def _checked_last_step(batch: DataFrame, history: DataFrame) -> int | None:
-        first, last = batch.agg(F.min("ts_index"), F.max("ts_index")).first()
-        (reached,) = history.where("is_test = 1").agg(F.max("ts_index")).first()
-        if first is not None and reached is not None and first <= reached:
-            raise ValueError(f"step {first} arrived after step {reached} was forecast")
-        return last
-
     def read(self) -> DataFrame:
         """Every forecast, with its row's position among the series' test rows."""
         return self.forecasts.read_all().select("id", "step", "prediction")
@@ -140,53 +148,114 @@ class OnlineRefitStream(_LiveForecast):
     """Forecasts arriving steps while the targets of earlier ones are released and revised.
 
     A released target takes the place of the prediction that stood in for it in later histories.
-    Once ``refit_after`` releases have come in since the last fit, the model is fitted again to the
-    training rows and all released rows. The training rows enter through their stored moments, so a
-    refit reads only the test rows. Test steps must follow the training steps.
+    Without releases, the forecasts are those of ``SequentialForecastStream``. Once the usable truth
+    of ``refit_after`` forecast rows has changed since the last fit, the model is fitted again to
+    the training rows and all released rows. Repeated and outdated releases change nothing, and the
+    release of an unknown id waits for its row.
+
+    Only a refit reads the earlier forecasts; the training rows enter it through their stored
+    moments. The scaling, the bounds and the target means stay those of training.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, refit_after: int = 100):
         super().__init__(spark, output_dir)
         self.refit_after = refit_after
-        releases = StructType(list(RELEASE_SCHEMA)).add("batch", "integer")
+        release = StructType([RELEASE_SCHEMA[name] for name in _RELEASE_COLUMNS])
+        ledger = StructType.fromDDL("id string, prediction double").add("release", release)
         forecasts = _row_schema("given array<double>, model_version int, prediction double")
-        self.releases = Table(spark, f"{output_dir}/releases", releases)
+        self.ledger = KeyedTable(
+            spark, f"{output_dir}/ledger", ledger.add("is_forecast", "boolean"), found_by=["id"]
+        )
         self.forecasts = Table(spark, f"{output_dir}/forecasts", forecasts)
-
-    def _starting_history(self, train: DataFrame) -> DataFrame:
-        return series_tails(train)
+        self.unlearnt = Table(spark, f"{output_dir}/unlearnt", StructType.fromDDL("n_ids bigint"))
 
     def process(self, batch: DataFrame, number: int) -> None:
-        arrived = batch.where("release_id IS NOT NULL").withColumn("batch", F.lit(number))
-        self.releases.write(latest_releases(arrived), number)
         rows = batch.where("release_id IS NULL").selectExpr(*TEST_SCHEMA.names)
-        history, future = concurrently(
-            self.spark, lambda: self._learn(number), lambda: self._with_inputs(rows)
+        history = self.history.read(before=number)
+        last_step, future, entries = concurrently(
+            self.spark,
+            lambda: self._checked_last_step(rows, history),
+            lambda: self._with_inputs(rows),
+            lambda: stage(self._ledger_entries(batch, number)),
+        )
+        n_unlearnt = self._refit_if_due(entries, number)
+
+        changed = entries.where("is_forecast AND has_changed")
+        best_known = F.expr("if(has_changed, coalesce(truth.y_target, prediction), y_target)")
+        history = history.join(flag_origin(changed, True), ["id", "is_test"], "left")
+        history = history.withColumn("y_target", best_known)
+        version = F.lit(max(self.fits.versions()))
+        future = future.withColumns({"given": F.col("inputs"), "model_version": version})
+        walked = walk(history, future, ridge_predictor(self.fits.model()))
+        forecasts = self.forecasts.write(walked, number)
+
+        fed_back = forecasts.join(entries.select("id", "truth"), "id", "left").withColumn(
+            "y_target", F.coalesce("truth.y_target", "prediction")
+        )
+        renewed = entries.join(forecasts.selectExpr("id", "prediction AS made"), "id", "left")
+        renewed = renewed.withColumns(
+            {
+                "prediction": F.coalesce("prediction", "made"),
+                "is_forecast": F.expr("is_forecast OR has_arrived"),
+            }
+        )
+        count = small_table(self.spark, [(n_unlearnt,)], self.unlearnt.schema)
+        concurrently(
+            self.spark,
+            lambda: self._carry(history, fed_back, last_step, number),
+            lambda: self.ledger.merge(renewed, number=number),
+            lambda: self.unlearnt.write(count, number),
+        )
+
+    def _ledger_entries(self, batch: DataFrame, number: int) -> DataFrame:
+        """The current release and ``truth`` of each id of the batch, and if it ``has_changed``."""
+        is_row = F.isnull("release_id")
+        mentioned = batch.groupBy("id").agg(
+            F.max(F.when(~is_row, F.struct(*_RELEASE_COLUMNS))).alias("newest"),
+            F.max(is_row).alias("has_arrived"),
+        )
+        current = F.greatest("release", "newest")
+        return mentioned.join(self.ledger.read(number, near=batch), "id", "left").select(
+            "id",
+            "prediction",
+            "has_arrived",
+            F.expr("is_forecast IS TRUE AS is_forecast"),
+            current.alias("release"),
+            _truth(current).alias("truth"),
+            (~_truth(current).eqNullSafe(_truth(F.col("release")))).alias("has_changed"),
         )
-        version = max(self.fits.versions())
-        future = future.withColumns({"given": F.col("inputs"), "model_version": F.lit(version)})
-        self.forecasts.write(walk(history, future, ridge_predictor(self.fits.model())), number)
 
-    def _learn(self, number: int) -> DataFrame:
-        """Refit if it is due, and return the history with the best value known for every row."""
-        releases = self.releases.read_all(before=number + 1)
+    def _refit_if_due(self, entries: DataFrame, number: int) -> int:
+        """Return how many truths the next refit will be the first to see."""
+        earlier = sum(row.n_ids for row in self.unlearnt.read(before=number).collect())
+        n_changed, n_waiting = entries.selectExpr(
+            "count_if(is_forecast AND has_changed)", "count_if(has_arrived AND truth IS NOT NULL)"
+        ).first()
+        if earlier + n_changed < self.refit_after:
+            return earlier + n_changed + n_waiting
+
+        untouched = self.ledger.read(before=number).join(entries, "id", "left_anti")
+        truths = untouched.select("id", _truth(F.col("release")).alias("truth"))
+        truths = truths.union(entries.select("id", "truth")).select("id", "truth.*")
         forecasts = flag_origin(self.forecasts.read_all(before=number), True)
-        labelled = forecasts.join(usable_truths(releases), "id", "left")
-        best_known = labelled.withColumn("y_target", F.coalesce("y_target", "prediction"))
-        history = self.history.read().unionByName(best_known, allowMissingColumns=True)
-        if releases.where(f"batch > {max(self.fits.versions())}").count() >= self.refit_after:
-            self._refit(history, number)
-        return history
-
-    def _refit(self, history: DataFrame, number: int) -> None:
+        labelled = forecasts.join(truths, "id", "left")
+        labelled = stage(labelled.withColumn("y_target", F.coalesce("y_target", "prediction")))
+        training = needed_history(self.history.read(before=1), labelled, SERIES_KEYS, HISTORY_ROWS)
         inputs = (
             name if name in HISTORY_COLUMNS else f"given[{index}] AS {name}"
             for index, name in enumerate(MODEL_INPUTS)
         )
-        released = with_history(history).where("weight > 0").selectExpr(*inputs, *LABEL_COLUMNS)
-        training = self.fits.load(before=1)
-        self.fits.save(training.including(stage(released).dropna()), ALPHA, number)
+        rows = with_history(labelled.unionByName(training, allowMissingColumns=True))
+        released = stage(rows.where("weight > 0").selectExpr(*inputs, *LABEL_COLUMNS))
+        self.fits.save(self.fits.load(before=1).including(released.dropna()), ALPHA, number)
+        return n_waiting
 
     def read(self) -> DataFrame:
         """Every forecast, with the batch in which its model was fitted; 0 for the first model."""
         return self.forecasts.read_all().select("id", "ts_index", "model_version", "prediction")
+
+
+def _truth(release: Column) -> Column:
+    """The target and weight of a release, or null if they cannot be used."""
+    is_usable = release["y_target"].isNotNull() & (release["weight"] > 0)
+    return F.when(is_usable, release.dropFields(*RELEASE_ORDER))

@@ -7,7 +7,7 @@ import pytest
 from lagwright.operators.bundling import bundle
 from lagwright.operators.feature_sets import with_features, with_features_as_coded
 from lagwright.operators.stacking import stack
-from lagwright.plans import exploration, features, scoring, steps
+from lagwright.plans import exploration, features, ridge, scoring, steps
 from lagwright.session import BLOCK_ROWS_SETTING
 from lagwright.sources.tables import read_panels
 from tests.support import physical_plan, settings
@@ -40,6 +40,16 @@ def test_running_means_need_no_second_shuffle_without_broadcasts(spark, odd_dir,
     assert "Broadcast" not in physical_plan(derived)
 
 
+def test_basic_features_shuffle_wide_rows_at_most_twice(spark, odd_dir, strained):
+    train, test = features.basic_feature_tables(*read_panels(spark, odd_dir))
+    assert [shuffles_with(table, "raw_features") for table in (train, test)] == [2, 1]
+
+
+def test_the_scans_of_the_as_coded_fit_repeat_no_shuffle(spark, odd_dir, strained):
+    tables = ridge.with_all_time_means(features.store_features(*read_panels(spark, odd_dir)))
+    assert "Exchange" not in physical_plan(tables.train)
+
+
 def test_ridge_scoring_is_a_plain_projection(spark, odd_dir):
     plan = physical_plan(steps.clip_predictions(spark, odd_dir))
     assert not re.search("Exchange|Python|Arrow", plan)

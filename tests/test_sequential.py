@@ -4,12 +4,13 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lagwright.operators.ridge import RidgeModel
 from lagwright.operators.scaling import Scaler
-from lagwright.operators.sequential import ridge_predictor, walk
+from lagwright.operators.sequential import MAX_SWEEPS, ridge_predictor, walk
 from lagwright.schema import MODEL_INPUTS
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def linear_model(intercept: float, limit: float = np.inf, **coefficients: float) -> RidgeModel:
@@ -20,15 +21,19 @@ def linear_model(intercept: float, limit: float = np.inf, **coefficients: float)
     return RidgeModel(scaler, slopes, intercept, -limit, limit)
 
 
-def forecast(spark: SparkSession, model: RidgeModel, n_steps: int, n_series: int = 1) -> DataFrame:
-    """Walk series whose only known target is 10."""
-    rows = spark.range(n_series * (n_steps + 1)).selectExpr(
+def steps_of(spark: SparkSession, n_steps: int, n_series: int = 1) -> DataFrame:
+    return spark.range(n_series * (n_steps + 1)).selectExpr(
         "string(id) AS id",
         f"id % {n_series} AS key",
         f"id DIV {n_series} AS ts_index",
         "10D AS y_target",
         f"array_repeat(0D, {len(MODEL_INPUTS)}) AS inputs",
     )
+
+
+def forecast(spark: SparkSession, model: RidgeModel, n_steps: int, n_series: int = 1) -> DataFrame:
+    """Walk series whose only known target is 10."""
+    rows = steps_of(spark, n_steps, n_series)
     history, future = rows.where("ts_index = 0"), rows.where("ts_index > 0")
     walked = walk(history, future, ridge_predictor(model), ["key"])
     return walked.select("key", "step", "prediction")
@@ -53,3 +58,30 @@ def test_blocks_settle_exactly_even_if_the_model_never_forgets(spark, strained):
         pd.DataFrame({"key": key, "step": steps, "prediction": 10.0 + steps}) for key in (0, 1)
     )
     assert_same_rows(forecast(spark, linear_model(1, lag_1=1), len(steps), 2), expected)
+
+
+@pytest.mark.parametrize(
+    ("model", "walks_per_row"),
+    [(linear_model(1, lag_1=1), MAX_SWEEPS + 1), (linear_model(1), 2)],
+    ids=["never_forgets", "no_memory"],
+)
+def test_the_work_is_linear_in_the_number_of_blocks(spark, strained, model, walks_per_row):
+    n_predictions = spark.sparkContext.accumulator(0)
+
+    def counting(inputs: np.ndarray, series: np.ndarray) -> np.ndarray:
+        n_predictions.add(len(inputs))
+        return model.predict_values(inputs)
+
+    rows = steps_of(spark, 2000)
+    history, future = rows.where("ts_index = 0"), rows.where("ts_index > 0")
+    walked = walk(history, future, lambda first_rows: counting, ["key"])
+    assert walked.count() == 2000 <= n_predictions.value <= walks_per_row * 2000
+
+
+def test_a_long_history_with_a_short_future_takes_one_pass(spark, strained):
+    rows = steps_of(spark, 5000).withColumn("y_target", F.col("ts_index") * 1.0)
+    is_open = F.col("ts_index").isin(4000, 4001, 4030)
+    model = linear_model(0, lag_1=1, lag_30=1)
+    walked = walk(rows.where(~is_open), rows.where(is_open), ridge_predictor(model), ["key"])
+    assert "_block" not in physical_plan(walked)
+    assert sorted(row.prediction for row in walked.collect()) == [7969, 7969 + 3971, 4029 + 7969]

@@ -13,8 +13,9 @@ from lagwright.plans.common_sql import MERGED_PANEL, TRAIN_HISTORY
 from lagwright.plans.ingestion_sql import PANEL_SORT, PANEL_UPSERT
 from lagwright.schema import FEATURE_SCHEMA, TEST_SCHEMA, TRAIN_SCHEMA, SchemaError
 from lagwright.sources.feature_tables import read_feature_tables
+from lagwright.sources.keyed_tables import KeyedTable
 from lagwright.sources.scratch import scratch_folder, scratch_scope
-from lagwright.sources.store import KeyedTable, Table, Versions
+from lagwright.sources.store import Table, Versions
 from lagwright.sources.tables import read_train
 from tests import brute_force
 from tests.support import assert_same_rows, run_sql, settings
@@ -49,20 +50,21 @@ def test_a_failed_write_leaves_the_earlier_version_current(spark, tmp_path):
     assert [view.count() for view in views] == [5, 3, 8]
 
 
-def test_a_keyed_table_follows_its_merges_through_snapshots(spark, tmp_path):
+def test_a_keyed_table_follows_its_merges_through_compactions(spark, tmp_path):
     def rows(values: dict):
         return spark.createDataFrame(list(values.items()), "id string, value int")
 
-    table = KeyedTable(spark, str(tmp_path), rows({}).schema, snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), rows({}).schema)
     states = [{"a": 0, "b": 0}]
     table.create(rows(states[0]))
-    merges = [("ac", "b"), ("b", "cz"), ("c", ""), ("", "a")]
+    merges = [("ac", "b"), ("b", "cz"), ("c", ""), ("", "a"), ("d", "b"), ("a", "")]
     for number, (upserted, deleted) in enumerate(merges, start=1):
         upserts = dict.fromkeys(upserted, number)
         table.merge(rows(upserts), rows(dict.fromkeys(deleted, 0)))
         states.append({k: v for k, v in (states[-1] | upserts).items() if k not in deleted})
     table.merge(rows({"repeated": 9}), number=2)
-    assert [dict(table.read(before=n).collect()) for n in range(1, 6)] == states
+    assert [dict(table.read(before=n).collect()) for n in range(1, 8)] == states
+    assert Versions(spark, f"{tmp_path}/compacted").committed()
 
 
 def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
@@ -92,14 +94,14 @@ def test_feature_tables_are_plain_parquet_and_must_agree(spark, odd_dir, tmp_pat
         read_feature_tables(spark, f"{tmp_path}/features")
 
 
-def test_labels_in_the_test_panel_are_used_only_on_request(spark, odd_dir, tmp_path):
+def test_labels_in_the_test_panel_are_used_unless_turned_off(spark, odd_dir, tmp_path):
     train, test = brute_force.panels(odd_dir)
     labelled = test.assign(y_target=0.5, weight=1.0)
     train.to_parquet(tmp_path / "panel_train.parquet")
     labelled.to_parquet(tmp_path / "panel_test.parquet")
-    blind = features.features_combined(spark, str(tmp_path))
+    blind = features.features_combined(spark, str(tmp_path), test_labels=False)
     assert_same_rows(blind, run_sql(features_sql.FEATURES_COMBINED, odd_dir))
-    one_step = features.features_combined_as_coded(spark, str(tmp_path), test_labels=True)
+    one_step = features.features_combined_as_coded(spark, str(tmp_path))
     _, expected = brute_force.feature_tables(train, labelled, as_coded=True)
     actual = one_step.where("split = 'test'").selectExpr("id", "lags[0] AS lag_1", "code_mean")
     assert_same_rows(actual, expected[actual.columns])
