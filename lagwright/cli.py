@@ -7,6 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -15,15 +16,24 @@ from lagwright import plans
 from lagwright.schema import SchemaError
 from lagwright.session import build_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``lagwright.plans`` that take a session and a data folder."""
+
+def jobs_in(module: ModuleType) -> Jobs:
+    """The public functions of a module that take a session and a data folder."""
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        is_own = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+            jobs[name] = function
+    return jobs
+
+
+def find_jobs() -> Jobs:
+    """The jobs of all modules in ``lagwright.plans``."""
     jobs = {}
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-            is_own = function.__module__ == module.name and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                jobs[name] = function
+        jobs |= jobs_in(import_module(module.name))
     return jobs
 
 
@@ -35,7 +45,7 @@ def _parse_option(option: str) -> tuple[str, object]:
         return name, value
 
 
-def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     summaries = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="lagwright",
@@ -44,7 +54,7 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")
-    parser.add_argument("data_dir", help="folder with panel_train.parquet and the other tables")
+    parser.add_argument("data_dir", help="folder of raw tables, or the one stored table to read")
     parser.add_argument("--output-dir", help="where the job stores its tables, model or submission")
     parser.add_argument("--result", help="new Parquet folder for the result, instead of a preview")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -59,9 +69,9 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run the job that the arguments name, and preview or store its result."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     job, options = jobs[arguments.job], dict(arguments.set)
@@ -80,5 +90,5 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.show()
         else:
             result.write.parquet(arguments.result)
-    except (AnalysisException, SchemaError) as error:
+    except (AnalysisException, FileNotFoundError, SchemaError) as error:
         parser.exit(1, f"lagwright: error: {error}\n")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from lagwright.functions.values import membership, pack
+from lagwright.functions.values import membership, pack, quoted
 from lagwright.operators.batches import in_chunks, to_lists, to_matrix, to_vector
 from lagwright.operators.skew import SALT, salt_large_groups
 from lagwright.schema import fields
@@ -71,7 +71,8 @@ class Moments:
 
 
 def _weighted_rows(df: DataFrame, columns: Sequence[str], *others: str) -> DataFrame:
-    return df.where("weight > 0").selectExpr(f"{pack(columns)} AS values", "weight", *others)
+    values = pack(map(quoted, columns))
+    return df.where("weight > 0").selectExpr(f"{values} AS values", "weight", *others)
 
 
 def _reduce_groups(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:

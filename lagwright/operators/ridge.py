@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lagwright.functions.values import clamp, double, pack
+from lagwright.functions.values import clamp, double, pack, quoted
 from lagwright.operators.batches import to_lists, to_matrix
 from lagwright.operators.moments import Moments, moments_by_group, weighted_moments
 from lagwright.operators.quantiles import exact_quantiles
@@ -124,7 +124,7 @@ def summarise(
     columns = [*inputs, "y_target"]
     quantiles, moments = concurrently(
         train.sparkSession,
-        lambda: exact_quantiles(train, columns, list(STATISTICS.values()), subsets),
+        lambda: exact_quantiles(train, [*map(quoted, columns)], list(STATISTICS.values()), subsets),
         lambda: weighted_moments(train, columns, subsets),
     )
     return [

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from lagwright.functions.values import clamp, count_nulls, double
+from lagwright.functions.values import clamp, count_nulls, double, quoted
 from lagwright.operators.quantiles import exact_quantiles
 from lagwright.sources.tables import small_table
 
@@ -37,13 +37,17 @@ class Scaler:
         """The interquartile range, or 1 where that is 0."""
         return np.where(self.q3 == self.q1, 1.0, self.q3 - self.q1)
 
+    @property
+    def _columns(self) -> list[str]:
+        return [quoted(name) for name in self.inputs]
+
     def imputed(self) -> list[str]:
         """The inputs with nulls replaced by the median."""
-        return [f"coalesce({x}, {double(median)})" for x, median in zip(self.inputs, self.median)]
+        return [f"coalesce({x}, {double(median)})" for x, median in zip(self._columns, self.median)]
 
     def clamped(self) -> list[str]:
         """The inputs clamped to their training range. Nulls stay."""
-        return list(map(clamp, self.inputs, self.min_value, self.max_value))
+        return list(map(clamp, self._columns, self.min_value, self.max_value))
 
     def centred(self) -> list[str]:
         """The inputs imputed, clamped and then reduced by the median."""
@@ -60,13 +64,13 @@ class Scaler:
 
     def count_imputed(self) -> str:
         """How many of a row's inputs are null."""
-        return count_nulls(self.inputs)
+        return count_nulls(self._columns)
 
     def count_clamped(self) -> str:
         """How many of a row's inputs lie strictly outside their training range."""
         return " + ".join(
             f"if({x} < {double(low)} OR {x} > {double(high)}, 1, 0)"
-            for x, low, high in zip(self.inputs, self.min_value, self.max_value)
+            for x, low, high in zip(self._columns, self.min_value, self.max_value)
         )
 
     def centred_values(self, inputs: np.ndarray) -> np.ndarray:
@@ -87,5 +91,5 @@ class Scaler:
 
 def fit_scaler(train: DataFrame, inputs: Sequence[str]) -> Scaler:
     """Compute the exact statistics of the inputs."""
-    (statistics,) = exact_quantiles(train, inputs, list(STATISTICS.values()))
+    (statistics,) = exact_quantiles(train, [*map(quoted, inputs)], list(STATISTICS.values()))
     return Scaler(tuple(inputs), *statistics)

@@ -9,6 +9,7 @@ from lagwright.functions.values import clamp
 from lagwright.operators.correlation import weighted_correlations
 from lagwright.operators.history import in_series
 from lagwright.operators.ordering import nulls_last
+from lagwright.operators.redundancy import pairwise_correlations
 from lagwright.operators.sketches import approximate_quantiles
 from lagwright.operators.skew import join_on_keys
 from lagwright.schema import LAGS, OBSERVATION_COLUMNS, RAW_FEATURES, SERIES_KEYS
@@ -116,6 +117,11 @@ def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighted_correlations(read_train(spark, data_dir), RAW_FEATURES)
 
 
+def feature_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of every pair of raw features, to find those that say the same."""
+    return pairwise_correlations(read_train(spark, data_dir, RAW_FEATURES), RAW_FEATURES)
+
+
 def weighted_target_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target's distribution as the weighted metric sees it, per category and horizon."""
     by = ["sub_category", "horizon"]
