@@ -52,15 +52,14 @@ class LeakRule:
 
     The overlap of a question or answer is the share of its words that lie in a run of
     ``gram_words`` (or all of its words, if it has fewer) that is also found around the passage. An
-    item has leaked if both parts overlap by ``min_overlap`` with ``min_words`` in all, or if one
-    part does with ``min_words_alone``. Fewer words are no evidence, since they meet by chance.
+    item has leaked if enough of its words overlap: ``min_words`` says how many, for when none, one
+    or all of its parts overlap by ``min_overlap``. Fewer words could meet by chance.
     """
 
     min_score: float = 0.5
     gram_words: int = 4
     min_overlap: float = 0.5
-    min_words: int = 8
-    min_words_alone: int = 13
+    min_words: tuple[int, int, int] = (50, 13, 8)
 
 
 class _Items(NamedTuple):
@@ -205,8 +204,7 @@ def _verify(parts: list[np.ndarray], text: np.ndarray, rule: LeakRule) -> list[f
     covered = [_covered_words(part, text, rule.gram_words) for part in parts]
     overlaps = [n / len(part) if len(part) else None for n, part in zip(covered, parts)]
     is_found = [overlap >= rule.min_overlap for overlap in overlaps if overlap is not None]
-    needed = rule.min_words if all(is_found) else rule.min_words_alone
-    return overlaps if any(is_found) and sum(covered) >= needed else None
+    return overlaps if sum(covered) >= rule.min_words[any(is_found) + all(is_found)] else None
 
 
 def _covered_words(part: np.ndarray, text: np.ndarray, gram_words: int) -> int:

@@ -72,6 +72,7 @@ def test_leaks_are_found_however_they_are_dressed_and_sharded(spark):
         (3, f"{question} {prose(5, 40)}"),
         (4, f"{prose(6, 100_000)} {essay} It is 42."),
         (5, prose(4, 12)),
+        (11, " ".join(essay.split()[100:200])),
         (None, f"{question} {answer}"),
         (6, f"{prose(7, 40)} {answer}"),
         (7, shuffled),
@@ -84,7 +85,7 @@ def test_leaks_are_found_however_they_are_dressed_and_sharded(spark):
     leaks = find_leaks(docs, items)
     expected = [(100 + n, 1, 1.0, 1.0) for n in range(200)] + [(None, 1, 1.0, 1.0)]
     expected += [(1, 1, 1.0, 1.0), (2, 1, 29 / 30, 1.0), (3, 1, 1.0, 0.0), (4, 2, 1.0, 1.0)]
-    expected += [(5, 3, 1.0, None)]
+    expected += [(5, 3, 1.0, None), (11, 2, 0.2, 0.0)]
     overlaps = leaks.select("doc_id", "item_id", "question_overlap", "answer_overlap")
     assert unordered(overlaps) == unordered(expected)
     assert unordered(find_leaks(docs, items, shard_words=700)) == unordered(leaks)
