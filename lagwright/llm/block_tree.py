@@ -5,6 +5,7 @@ itself from the root down, and a pair of nodes that cannot hold similar rows is
 with all pairs of blocks under it. Only the blocks of the surviving pairs are ever moved.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import count
 
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from lagwright.sources.scratch import stage
 
 _FAN_OUT = 16
+_MAX_TASKS = 20_000
 
 
 def pack_blocks(
@@ -68,7 +70,7 @@ def pair_blocks(
     ``summary`` names the columns that describe a node, each with the aggregate that gives its value
     for a parent. ``may_match`` gets two structs of them. A block is also paired with itself.
     """
-    (last,) = blocks.selectExpr("zeroifnull(max(block))").first()
+    last, n_blocks = blocks.selectExpr("zeroifnull(max(block))", "greatest(count(*), 1)").first()
     height = next(level for level in count(1) if last < _FAN_OUT**level)
     merged = F.struct(*(aggregate.alias(name) for name, aggregate in summary.items()))
 
@@ -83,11 +85,17 @@ def pair_blocks(
             pairs.where("left_node <= right_node")
             .where(may_match(F.col("left"), F.col("right")))
             .select("left_node", "right_node")
+            .transform(_spread, "left_node", n_blocks / _FAN_OUT**level)
         )
 
-    # A block is large and is copied for each partner, so both joins are spread over the cluster.
-    contents = blocks.select("block", F.struct("*")).hint("merge")
-    return _look_up(_look_up(pairs, contents, "left"), contents, "right").select("left", "right")
+    contents = blocks.select("block", F.struct("*")).hint("shuffle_hash")
+    halves = _look_up(pairs, contents, "left").transform(_spread, "right_node", n_blocks)
+    return _look_up(halves, contents, "right").select("left", "right")
+
+
+def _spread(pairs: DataFrame, node: str, n_nodes: float) -> DataFrame:
+    """A task for each node. Spark would go by the size of the pairs, not the work behind them."""
+    return pairs.repartition(min(math.ceil(n_nodes), _MAX_TASKS), node)
 
 
 def _look_up(pairs: DataFrame, nodes: DataFrame, side: str) -> DataFrame:

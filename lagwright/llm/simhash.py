@@ -28,6 +28,8 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 BLOCK_FINGERPRINTS = 65_536
 
+_OPEN_PAIRS = 8192
+
 Level = tuple[np.ndarray, np.ndarray]
 
 
@@ -174,8 +176,8 @@ def _close_pairs(
         if level == 0:
             yield ours[close], theirs[close]
             continue
-        for start in range(0, len(close), 8192):
-            part = close[start : start + 8192]
+        for start in range(0, len(close), _OPEN_PAIRS):
+            part = close[start : start + _OPEN_PAIRS]
             our_children = np.add.outer([0, 0, 1, 1], 2 * ours[part]).ravel()
             their_children = np.add.outer([0, 1, 0, 1], 2 * theirs[part]).ravel()
             pending.append((level - 1, our_children, their_children))
