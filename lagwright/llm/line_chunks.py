@@ -37,7 +37,7 @@ def remove_repeated_chunks(
     with freeing_shuffles(docs.sparkSession):
         chunked = F.inline(line_chunks(F.col("text"), rolling_lines, boundary_odds))
         chunks = stage(texts.select(*DOCUMENT_KEY, chunked).where("n_filled > 1").drop("n_filled"))
-        removals = Lookup.of(_later_occurrences(stage(_suspects(texts, chunks))))
+        removals = stage(_later_occurrences(stage(_suspects(texts, chunks))))
 
     rows = keyed_texts(docs, F.struct("*").alias("row")).drop("text")
     text, removed = F.col("row.text").cast("string"), F.coalesce("chunks", F.array())
@@ -49,7 +49,7 @@ def remove_repeated_chunks(
     shortened = F.when(F.isnull("chunks"), text).otherwise(_without(text, removed))
     row = F.col("row").withField("text", shortened).dropFields(*added)
     return (
-        rows.join(removals.hinted, DOCUMENT_KEY, "left")
+        _with_chunks(rows, removals, "left")
         .select(row.alias("row"), *(value.alias(name) for name, value in added.items()))
         .select("row.*", *added)
     )
@@ -103,7 +103,7 @@ def _suspects(texts: DataFrame, chunks: DataFrame) -> DataFrame:
     """The chunks whose digest occurs more than once, each with its ``body``."""
     counts = chunks.groupBy("digest").agg(F.count("*").alias(GROUP_ROWS))
     repeated = Lookup.of(counts.where(f"{GROUP_ROWS} > 1"))
-    suspects = Lookup.of(_by_document(repeated.attach(chunks, ["digest"], "left_semi", "doc_id")))
+    suspects = _by_document(repeated.attach(chunks, ["digest"], "left_semi", salt_by="doc_id"))
 
     def with_bodies(lines: Column) -> Column:
         def with_body(chunk: Column) -> Column:
@@ -113,7 +113,7 @@ def _suspects(texts: DataFrame, chunks: DataFrame) -> DataFrame:
         return F.transform("chunks", with_body)
 
     bodies = F.inline(let(_lines(F.col("text")), with_bodies))
-    return texts.join(suspects.hinted, DOCUMENT_KEY).select(*DOCUMENT_KEY, bodies)
+    return _with_chunks(texts, suspects, "inner").select(*DOCUMENT_KEY, bodies)
 
 
 def _later_occurrences(suspects: DataFrame) -> DataFrame:
@@ -128,6 +128,11 @@ def _by_document(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy(*DOCUMENT_KEY).agg(listed.alias("chunks"))
 
 
+def _with_chunks(rows: DataFrame, by_document: DataFrame, how: str) -> DataFrame:
+    """The lists grow with the corpus and are never broadcast. A hash join leaves text unsorted."""
+    return rows.join(by_document.hint("shuffle_hash"), DOCUMENT_KEY, how)
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
