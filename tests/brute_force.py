@@ -174,7 +174,7 @@ def walk(features: pd.DataFrame, model: Ridge, own: dict | None = None, **lookba
     for row, values in zip(rows, features[model.inputs].to_numpy(float)):
         series, target = row[:4], row.y_target
         if row.is_test:
-            values[slots] = history_of(seen[series])
+            values[slots] = history_of(seen[series], **lookback)
             target = np.clip((own or {}).get(series, model.raw)(values), *model.target_range)
             steps[series] += 1
             forecasts.append((row.id, steps[series], target))

@@ -1,11 +1,14 @@
 """What single batches of the streaming jobs cost, and how the online forecast treats releases."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from lagwright.operators.history import with_history
@@ -26,29 +29,28 @@ STATE_ROWS = 60_000
 TINY_BATCHES = range(2, 27)
 
 
-def rows_read_and_written(spark: SparkSession, action: Callable[[], object]) -> int:
-    """The records that the stages of an action take from files and put into them."""
-    context = spark.sparkContext._jsc.sc()
-    first_stage = context.dagScheduler().nextStageId()
-    action()
-    context.listenerBus().waitUntilEmpty()
-    numbers = range(first_stage, context.dagScheduler().nextStageId())
-    stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
-    return sum(one.inputRecords() + one.outputRecords() for one in stages)
-
-
 @pytest.fixture
-def small_buckets(spark):
-    with settings(spark, {BLOCK_ROWS_SETTING: "150"}):
-        yield
+def send_tiny_batches(spark, tmp_path, monkeypatch) -> Iterator[Callable]:
+    """Process batches, none of which may open or write files with many rows in all."""
+    opened, read = set(), DataFrameReader.parquet
+
+    def read_and_note(reader: DataFrameReader, *paths: str) -> DataFrame:
+        rows = read(reader, *paths)
+        opened.update(Path(urlparse(file).path) for file in rows.inputFiles())
+        return rows
 
+    def send(job, batch_of: Callable[[int], DataFrame]) -> None:
+        for number in TINY_BATCHES:
+            opened.clear()
+            stored = set(tmp_path.rglob("*.parquet"))
+            job.process(batch_of(number), number)
+            touched = opened | set(tmp_path.rglob("*.parquet")) - stored
+            assert 0 < sum(pq.read_metadata(file).num_rows for file in touched) < STATE_ROWS / 10
 
-def assert_tiny_batches_are_cheap(spark, job, batch_of: Callable[[int], DataFrame]) -> None:
-    costs = [
-        rows_read_and_written(spark, lambda n=number: job.process(batch_of(n), n))
-        for number in TINY_BATCHES
-    ]
-    assert 0 < max(costs) < STATE_ROWS / 5
+    monkeypatch.setattr(DataFrameReader, "parquet", read_and_note)
+    quick = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "2"}
+    with settings(spark, quick | {BLOCK_ROWS_SETTING: "150"}):
+        yield send
 
 
 def observations(ids: DataFrame) -> DataFrame:
@@ -64,19 +66,19 @@ def observations(ids: DataFrame) -> DataFrame:
     )
 
 
-def test_late_observations_cost_what_they_change(spark, tmp_path, small_buckets):
+def test_late_observations_cost_what_they_change(spark, tmp_path, send_tiny_batches):
     def late(number: int) -> DataFrame:
         return spark.range(1).selectExpr(f"{STATE_ROWS + 2301 * number}L AS id")
 
     job = HistoryFeatureStream(spark, str(tmp_path))
     job.process(observations(spark.range(STATE_ROWS)), 1)
-    assert_tiny_batches_are_cheap(spark, job, lambda number: observations(late(number)))
+    send_tiny_batches(job, lambda number: observations(late(number)))
     ids = spark.range(STATE_ROWS).union(spark.range(STATE_ROWS + 2 * 2301, 2 * STATE_ROWS, 2301))
     features = job.read()
     assert_same_rows(features, with_history(observations(ids)).select(*features.columns))
 
 
-def test_deliveries_cost_what_they_change(spark, tmp_path, small_buckets):
+def test_deliveries_cost_what_they_change(spark, tmp_path, send_tiny_batches):
     def deliveries(ids: DataFrame, number: int, kind: str) -> DataFrame:
         envelope = {"delivery_id": number, "changed_at": START, "change_kind": kind}
         rows = observations(ids).withColumns({name: F.lit(x) for name, x in envelope.items()})
@@ -88,13 +90,13 @@ def test_deliveries_cost_what_they_change(spark, tmp_path, small_buckets):
     job = PanelUpsertStream(spark, str(tmp_path))
     job.initialise(small_table(spark, [], TRAIN_SCHEMA))
     job.process(deliveries(spark.range(STATE_ROWS), 1, "upsert"), 1)
-    assert_tiny_batches_are_cheap(spark, job, change)
+    send_tiny_batches(job, change)
     written_by = dict(job.read().groupBy("delivery_id").count().collect())
     assert written_by == {1: STATE_ROWS - 25} | dict.fromkeys(TINY_BATCHES[1::2], 1)
 
 
 def test_releases_cost_what_they_change_and_absurd_errors_leave_no_trace(
-    spark, tmp_path, small_buckets
+    spark, tmp_path, send_tiny_batches
 ):
     def truths(ids: DataFrame, weight: float) -> DataFrame:
         return ids.selectExpr("string(id) AS id", "0.25D AS y_target", f"{weight}D AS weight")
@@ -108,7 +110,7 @@ def test_releases_cost_what_they_change_and_absurd_errors_leave_no_trace(
     job.initialise(lines, observations(ids))
     job.process(truths(ids, 2), 1)
     assert job.read().first().weighted_rmse == float("inf")
-    assert_tiny_batches_are_cheap(spark, job, lambda n: truths(spark.range(n, n + 1), 0))
+    send_tiny_batches(job, lambda n: truths(spark.range(n, n + 1), 0))
     assert job.read().collect() == [(1, 1, STATE_ROWS - 25, 2 * (STATE_ROWS - 25), 0.25)]
 
 
