@@ -9,21 +9,24 @@
    over all of them. A shard compiles the passages that can occur in it into an automaton and
    streams its documents through that. The work thus follows the corpus, not corpus times passages.
 
-Hashes only nominate passages. Text is removed where an automaton found it letter for letter.
+Hashes only nominate passages. Text is removed where an automaton found it word for word.
 """
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lagwright.llm.arrays import changes, gram_hashes, merge_spans, owners, ranges
+from lagwright.llm.arrays import changes, gram_hashes, merge_spans, offsets_of, owners, ranges
 from lagwright.llm.corpus import DOCUMENT_KEY, freeing_shuffles, keyed_texts
 from lagwright.llm.expressions import let
 from lagwright.llm.words import Words, split_at_blanks, text_slices
@@ -36,8 +39,8 @@ SHARD_WORDS = 150_000
 # Longer stretches are cut into overlapping ones, which loses no window.
 _STRETCH_WINDOWS = 2048
 
-# An automaton takes about 70 bytes for each character. A shard with more gets several in turn.
-_AUTOMATON_CHARACTERS = 1_000_000
+# An automaton takes about 70 bytes for each word. A shard with more gets several in turn.
+_AUTOMATON_WORDS = 500_000
 
 _WORD_WITH_BLANKS = re.compile(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 
@@ -223,45 +226,53 @@ def _deal_to_shards(passages: DataFrame, windows: DataFrame) -> DataFrame:
     return Lookup.of(passages).attach(stage(wanted), ["digest"], salt_by="shard").drop("digest")
 
 
-def _automata(patterns: pa.Table) -> Iterator[ahocorasick.Automaton]:
-    """Automata that report the first document and the length in bytes of each passage."""
-    automaton, size = ahocorasick.Automaton(), 0
-    for number, pattern in enumerate(patterns.to_pylist(), start=1):
-        spelled = _as_bytes(f" {pattern['text']} ".encode())
-        automaton.add_word(spelled, (pattern["first_doc"], len(spelled) - 2))
-        size += len(spelled)
-        if size >= _AUTOMATON_CHARACTERS or number == patterns.num_rows:
-            automaton.make_automaton()
-            yield automaton
-            automaton, size = ahocorasick.Automaton(), 0
+def _occurrences(words: Words, patterns: pa.Table) -> Iterator[tuple[int, int, int, int]]:
+    """The text, the first word, the end and the ``first_doc`` of every occurrence of a pattern.
 
-
-def _as_bytes(encoded: bytes) -> str:
-    """One character for each byte, so that an automaton reports positions in bytes."""
-    return encoded.decode("latin-1")
+    The letters of an automaton are whole words, numbered through a dictionary of the patterns' own.
+    Any other word ends all matches, so the automaton skips what lies between two that are close.
+    """
+    spelled = pc.split_pattern(patterns["text"].combine_chunks(), " ")
+    lengths = pc.list_value_length(spelled).to_numpy()
+    opening = np.flatnonzero(changes(offsets_of(lengths)[:-1] // _AUTOMATON_WORDS))
+    stream = pc.split_pattern(pa.array([words.units.tobytes()], pa.string()), " ").values
+    for first, end in pairwise([*opening, len(lengths)]):
+        numbered = spelled[first:end].flatten().dictionary_encode()
+        letters, automaton = _as_letters(numbered.indices), ahocorasick.Automaton()
+        bounds = pairwise(offsets_of(lengths[first:end]).tolist())
+        for (start, stop), first_doc in zip(bounds, patterns["first_doc"][first:end].to_pylist()):
+            automaton.add_word(letters[start:stop], (stop - start, first_doc))
+        automaton.make_automaton()
+
+        numbers = pc.index_in(stream, numbered.dictionary).fill_null(-1)
+        breaks = np.sort(np.append(np.flatnonzero(numbers.to_numpy() < 0), words.offsets))
+        letters = _as_letters(numbers)
+        for run in np.flatnonzero(np.diff(breaks) >= lengths.min()):
+            start, stop = breaks[run : run + 2].tolist()
+            text = words.offsets.searchsorted(start, "right") - 1
+            after = start + 1 - words.offsets[text].item()
+            for last, (length, first_doc) in automaton.iter(letters[start:stop]):
+                yield text, after + last - length, after + last, first_doc
+
+
+def _as_letters(numbers: pa.Array) -> str:
+    """One character for each number from -1 up, all beyond the range of the surrogates."""
+    return (numbers.to_numpy() + 0x10001).astype("<u4").tobytes().decode("utf-32-le")
 
 
 def _clean_shard(docs: pa.Table, patterns: pa.Table) -> pa.Table:
     words = split_at_blanks(docs["text"].combine_chunks())
     ids = docs["doc_id"].to_pylist()
-    stream = _as_bytes(b" " + words.units.tobytes())
-    bounds = np.append(words.starts, len(words.units))[words.offsets].tolist()
-    found = [[] for _ in ids]
-    for automaton in _automata(patterns):
-        for number, doc_id in enumerate(ids):
-            start, end = bounds[number : number + 2]
-            found[number] += [
-                (start + last - 1 - length, start + last)
-                for last, (first_doc, length) in automaton.iter(stream[start : end + 1])
-                if doc_id is not None and first_doc < doc_id
-            ]
+    found = defaultdict(list)
+    for number, start, end, first_doc in _occurrences(words, patterns):
+        if ids[number] is not None and first_doc < ids[number]:
+            found[number].append((start, end))
 
     results = []
     for number, (text, n_words) in enumerate(zip(docs["text"].to_pylist(), words.counts())):
         spans = []
-        if found[number]:
-            in_words = np.searchsorted(words.starts, found[number]) - words.offsets[number]
-            starts, ends = merge_spans(*in_words.T)
+        if number in found:
+            starts, ends = merge_spans(*np.transpose(found[number]))
             spans = list(zip(starts.tolist(), (ends - starts).tolist(), strict=True))
             text = _without(text, starts, ends)
         values = ids[number], text, n_words, sum(length for _, length in spans), spans
