@@ -84,7 +84,12 @@ def embedding_groups(
         _links(distinct.where(F.size("vector") == length), length, min_cosine, tile_vectors)
         for length, _ in lengths
     ]
-    links = stage(reduce(DataFrame.union, found, small_table(spark, [], _LINK_SCHEMA)))
+    # A vector of a large group is reported once for every tile that it has links into.
+    links = stage(
+        reduce(DataFrame.union, found, small_table(spark, [], _LINK_SCHEMA))
+        .groupBy("node", "other")
+        .agg(F.sum("n_links").alias("n_links"))
+    )
     linked = (
         distinct.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
         .withColumn("n_links", F.expr(f"zeroifnull(n_links) + {GROUP_ROWS} - 1"))
