@@ -3,8 +3,8 @@
 1. Narrow down. The anchor of a window is the lowest hash among the short phrases in it, so equal
    windows have equal anchors, and neighbouring windows mostly share one. Only the stretches of text
    whose anchors occur in several documents can hold a recurring window.
-2. Confirm. The windows of those stretches are counted over the whole corpus. Recurring windows that
-   always occur together are chained into one passage.
+2. Confirm. The windows of those stretches, with equal stretches taken once, are counted over the
+   whole corpus. Recurring windows that always occur together are chained into one passage.
 3. Locate. The documents are dealt into shards by a hash of their id, so a group of copies spreads
    over all of them. A shard compiles the passages that can occur in it into an automaton and
    streams its documents through that. The work thus follows the corpus, not corpus times passages.
@@ -77,10 +77,11 @@ def remove_repeated_passages(
         n_shards = math.ceil((n_windows + window_words * docs.count() + 1) / shard_words)
         texts = texts.withColumn("shard", F.pmod("row_hash", F.lit(n_shards)))
 
-        stretches = stage(_suspect_stretches(texts, runs, window_words))
+        suspects = stage(_suspect_stretches(texts, runs, window_words))
+        stretches = stage(_distinct_stretches(suspects))
         windows = _windows(stretches, window_words)
         passages = stage(_recurring_passages(stretches, windows, window_words))
-        patterns = stage(_deal_to_shards(passages, windows))
+        patterns = stage(_deal_to_shards(passages, windows, suspects))
 
     shards = texts.drop("row_hash").groupBy("shard").cogroup(patterns.groupBy("shard"))
     return shards.applyInArrow(_clean_shard, from_arrow_schema(_RESULT))
@@ -117,7 +118,7 @@ def _anchor_runs(texts: DataFrame, window_words: int) -> DataFrame:
 
 
 def _suspect_stretches(texts: DataFrame, runs: DataFrame, window_words: int) -> DataFrame:
-    """The single-spaced, numbered stretches of text whose anchors are in several documents."""
+    """The single-spaced stretches of text whose anchors are in several documents."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
@@ -146,7 +147,16 @@ def _suspect_stretches(texts: DataFrame, runs: DataFrame, window_words: int) ->
         )
     )
     stretches = texts.join(suspects, DOCUMENT_KEY).mapInArrow(cut, from_arrow_schema(_STRETCH))
-    return stretches.withColumn("stretch", F.monotonically_increasing_id())
+    return stretches.withColumn("content", F.xxhash64("text"))
+
+
+def _distinct_stretches(suspects: DataFrame) -> DataFrame:
+    """Each text once and numbered, so that a group of copies costs no more than one of them."""
+    return (
+        suspects.groupBy("content", "text")
+        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+        .withColumn("stretch", F.monotonically_increasing_id())
+    )
 
 
 def _windows(stretches: DataFrame, window_words: int) -> DataFrame:
@@ -157,16 +167,13 @@ def _windows(stretches: DataFrame, window_words: int) -> DataFrame:
             words = split_at_blanks(rows["text"])
             text, first = _window_starts(words, window_words)
             digests = gram_hashes(words.hashes(), window_words)[words.offsets[text] + first]
-            yield pa.record_batch(
-                {
-                    "digest": digests.view(np.int64),
-                    "doc_id": rows["doc_id"].take(text),
-                    "shard": rows["shard"].take(text),
-                    "place": rows["stretch"].to_numpy()[text] * (_STRETCH_WINDOWS + 1) + first,
-                }
-            )
+            places = rows["stretch"].to_numpy()[text] * (_STRETCH_WINDOWS + 1) + first
+            own = rows.select(carried).take(text)
+            yield own.append_column("digest", digests.view(np.int64)).append_column("place", places)
 
-    return stretches.mapInArrow(digest, "digest bigint, doc_id bigint, shard bigint, place bigint")
+    carried = ["content", "first_doc", "last_doc"]
+    schema = ", ".join(f"{name} bigint" for name in (*carried, "digest", "place"))
+    return stretches.mapInArrow(digest, schema)
 
 
 def _recurring_passages(stretches: DataFrame, windows: DataFrame, window_words: int) -> DataFrame:
@@ -179,8 +186,9 @@ def _recurring_passages(stretches: DataFrame, windows: DataFrame, window_words:
     recurring = (
         windows.groupBy("digest")
         .agg(
-            F.min("doc_id").alias("first_doc"),
-            F.max("doc_id").alias("last_doc"),
+            F.min("first_doc").alias("first_doc"),
+            F.max("last_doc").alias("last_doc"),
+            F.count("*").alias(GROUP_ROWS),
             F.min("place").alias("first_place"),
             F.expr("bit_xor(xxhash64(place)) AS places"),
             F.expr("bit_xor(xxhash64(place + 1)) AS successors"),
@@ -191,6 +199,7 @@ def _recurring_passages(stretches: DataFrame, windows: DataFrame, window_words:
     )
     along = Window.partitionBy("stretch").orderBy("first")
     opens = ~F.lag("successors").over(along).eqNullSafe(F.col("places"))
+    described = F.struct("first", "last", "digest", "first_doc", GROUP_ROWS)
     chained = (
         recurring.withColumn("passage", F.count_if(opens).over(along))
         .groupBy("stretch", "passage")
@@ -199,9 +208,10 @@ def _recurring_passages(stretches: DataFrame, windows: DataFrame, window_words:
             F.expr(f"max(first) + {window_words - 1} AS last"),
             F.min_by("digest", "first").alias("digest"),
             F.min("first_doc").alias("first_doc"),
+            F.min(GROUP_ROWS).alias(GROUP_ROWS),
         )
         .groupBy("stretch")
-        .agg(F.collect_list(F.struct("first", "last", "digest", "first_doc")).alias("passages"))
+        .agg(F.collect_list(described).alias("passages"))
     )
 
     def spell_out(words: Column) -> Column:
@@ -214,16 +224,24 @@ def _recurring_passages(stretches: DataFrame, windows: DataFrame, window_words:
     return stretches.join(chained, "stretch").select(F.inline(let(F.split("text", " "), spell_out)))
 
 
-def _deal_to_shards(passages: DataFrame, windows: DataFrame) -> DataFrame:
+def _deal_to_shards(passages: DataFrame, windows: DataFrame, suspects: DataFrame) -> DataFrame:
     """Give a passage to each shard in which a later document has its first window."""
-    wanted = (
-        Lookup.of(passages.select("digest", "first_doc"))
-        .attach(windows.drop("place"), ["digest"], "inner", salt_by="doc_id")
+    by_stretch = (
+        Lookup.of(passages.drop("text"))
+        .attach(windows.select("digest", "content"), ["digest"], "inner", salt_by="content")
+        .groupBy("content")
+        .agg(F.collect_set(F.struct("digest", "first_doc")).alias("passages"))
+    )
+    wanted = stage(
+        Lookup.of(by_stretch)
+        .attach(suspects.drop("text"), ["content"], "inner", salt_by="doc_id")
+        .select("doc_id", "shard", F.inline("passages"))
         .where("doc_id > first_doc")
         .select("digest", "shard")
         .distinct()
     )
-    return Lookup.of(passages).attach(stage(wanted), ["digest"], salt_by="shard").drop("digest")
+    spelled_out = Lookup.of(passages.drop(GROUP_ROWS))
+    return spelled_out.attach(wanted, ["digest"], salt_by="shard").drop("digest")
 
 
 def _occurrences(words: Words, patterns: pa.Table) -> Iterator[tuple[int, int, int, int]]:
