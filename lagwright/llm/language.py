@@ -38,23 +38,32 @@ _FIT_TASK_ROWS = 1500
 _PRODUCT_COLUMNS = 4096
 _GRAM_BASE = np.uint32(0x9E3779B1)
 
+# Even if the landmarks of a language have nothing in common, one known letter must not be enough.
+_LEAST_USUAL_SHARE = 0.1
+
 _PREDICTION = pa.struct({"lang": pa.string(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The sorted n-gram hashes of the landmarks, and the weight of each for each language."""
+    """The sorted n-gram hashes of the landmarks, and the weight of each for each language.
+
+    ``usual_shares`` says for each language how many of a new text's n-grams are usually known.
+    """
 
     languages: Sequence[str]
     grams: np.ndarray
     weights: np.ndarray
+    usual_shares: np.ndarray
     longest_gram: int
 
     def predict(self, text: Column) -> Column:
         """A struct of the ``lang`` of a whole text and a ``score`` from 0 to 1.
 
-        The score is the winner's share of the positive regression outputs, times the share of the
-        text's n-grams that the model knows. It is thus low for mixed text and for foreign scripts.
+        The score is the winner's share of the positive regression outputs, scaled down as far as
+        the model knows fewer of the text's n-grams than is usual in that language. It is thus low
+        for mixed text and for foreign scripts, but not for a language with a large alphabet.
+
         Ties go to the first language by code point. A text that is null or has no letter gets
         ``und`` with score 0, and so does every text if the model was fitted to no rows.
         """
@@ -72,10 +81,10 @@ class LanguageModel:
         if not self.languages:
             return pa.array([(UNDETERMINED, 0.0)] * len(texts), _PREDICTION)
         outputs, n_known = _presence_product(spectra, self.grams, self.weights.__getitem__)
-        votes = np.maximum(outputs, 0)
+        votes, best = np.maximum(outputs, 0), outputs.argmax(axis=1)
         share = votes.max(axis=1) / np.maximum(votes.sum(axis=1), np.finfo(float).tiny)
-        score = share * n_known / np.maximum(sizes, 1)
-        winner = np.where(sizes > 0, outputs.argmax(axis=1), len(self.languages))
+        score = share * np.minimum(n_known / np.maximum(sizes, 1) / self.usual_shares[best], 1)
+        winner = np.where(sizes > 0, best, len(self.languages))
         names = pa.array([*self.languages, UNDETERMINED]).take(winner)
         return pa.StructArray.from_arrays([names, pa.array(score.round(6))], fields=_PREDICTION)
 
@@ -98,12 +107,13 @@ def fit_language_model(
     rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     counts = dict(rows.groupBy("lang").agg(F.approx_count_distinct("text", 0.02)).collect())
     if not counts:
-        return LanguageModel([], np.zeros(0, dtype=np.uint32), np.zeros((0, 0)), longest_gram)
+        no_grams = np.zeros(0, dtype=np.uint32)
+        return LanguageModel([], no_grams, np.zeros((0, 0)), np.zeros(0), longest_gram)
     languages = sorted(counts)
     sample = stage(_sample(rows, counts, max(max_rows // len(counts), 1)))
 
     chosen = sample.where(f"place <= {max(n_landmarks // len(counts), 1)}")
-    landmarks = _collect_spectra(chosen, longest_gram)
+    landmarks, labels = _collect_spectra(chosen, longest_gram)
     grams, kernel = _landmark_kernel(landmarks)
 
     def moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +136,8 @@ def fit_language_model(
     weights = np.zeros((len(grams), len(languages)))
     for spectrum, coefficients in zip(landmarks, alpha, strict=True):
         weights[np.searchsorted(grams, spectrum)] += coefficients / max(len(spectrum), 1) ** 0.5
-    return LanguageModel(languages, grams, weights, longest_gram)
+    usual_shares = _usual_shares(landmarks, grams, np.equal.outer(languages, labels))
+    return LanguageModel(languages, grams, weights, usual_shares, longest_gram)
 
 
 def _sample(rows: DataFrame, counts: dict[str, int], quota: int) -> DataFrame:
@@ -141,14 +152,27 @@ def _sample(rows: DataFrame, counts: dict[str, int], quota: int) -> DataFrame:
     return drawn.withColumn("place", place).where(f"place <= {quota}")
 
 
-def _collect_spectra(chosen: DataFrame, longest_gram: int) -> list[np.ndarray]:
+def _collect_spectra(chosen: DataFrame, longest_gram: int) -> tuple[list[np.ndarray], list[str]]:
+    """The spectra of the landmarks in a fixed order, and their languages."""
+
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            spectra = _spectra(part["text"], longest_gram)
-            yield pa.record_batch({"spectrum": [spectrum.tobytes() for spectrum in spectra]})
-
-    rows = chosen.select("text").mapInArrow(describe, "spectrum binary").collect()
-    return [np.frombuffer(spectrum, dtype=np.uint32) for (spectrum,) in sorted(rows)]
+            spectra = [spectrum.tobytes() for spectrum in _spectra(part["text"], longest_gram)]
+            yield pa.record_batch({"spectrum": spectra, "lang": part["lang"]})
+
+    rows = sorted(chosen.mapInArrow(describe, "spectrum binary, lang string").collect())
+    return [np.frombuffer(row.spectrum, np.uint32) for row in rows], [row.lang for row in rows]
+
+
+def _usual_shares(
+    landmarks: list[np.ndarray], grams: np.ndarray, is_language: np.ndarray
+) -> np.ndarray:
+    """Per language, the lower quartile of the share of a landmark's n-grams that another has."""
+    columns = [np.searchsorted(grams, spectrum) for spectrum in landmarks]
+    is_shared = np.bincount(np.concatenate(columns)) > 1
+    shares = np.array([is_shared[own].sum() / max(len(own), 1) for own in columns])
+    quartiles = [np.quantile(shares[is_own], 0.25) for is_own in is_language]
+    return np.maximum(quartiles, _LEAST_USUAL_SHARE)
 
 
 def _landmark_kernel(landmarks: list[np.ndarray]) -> tuple[np.ndarray, Callable]:

@@ -1,5 +1,6 @@
 """Language identification: held-out accuracy, the algebra behind it, and odd rows."""
 
+import random
 import re
 import zlib
 
@@ -56,19 +57,42 @@ def test_with_every_text_as_a_landmark_it_is_exact_kernel_ridge_regression(spark
         own = map(spectrum, texts)
         return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in known] for a in own])
 
+    def usual_share(language: str) -> float:
+        shares = [
+            len(own & set.union(*known[:at], *known[at + 1 :])) / len(own)
+            for at, own in enumerate(known)
+            if names[at] == language
+        ]
+        return max(np.quantile(shares, 0.25), 0.1)
+
     names, texts = zip(*LABELLED)
     known, languages = [spectrum(text) for text in texts], sorted(set(names))
     alpha = np.linalg.solve(kernel(texts) + 0.01 * np.eye(7), np.equal.outer(names, languages))
     asked = ["The friends' garden!", "DIE STADT 42 ist schön", "τα παιδιά", "the Kinder"]
+    asked += ["the совсем другие буквы и слова"]
     expected = []
     for text, votes in zip(asked, np.maximum(kernel(asked) @ alpha, 0)):
-        familiar = len(spectrum(text) & set.union(*known)) / len(spectrum(text))
-        score = pytest.approx(familiar * votes.max() / votes.sum(), abs=1e-5)
-        expected.append((languages[votes.argmax()], score))
+        winner = languages[votes.argmax()]
+        known_share = len(spectrum(text) & set.union(*known)) / len(spectrum(text))
+        familiar = min(known_share / usual_share(winner), 1)
+        expected.append((winner, pytest.approx(familiar * votes.max() / votes.sum(), abs=1e-5)))
     model = fit_language_model(small_table(spark, LABELLED, "lang string, text string"))
     assert predictions(spark, model, asked) == expected
 
 
+def test_a_large_alphabet_does_not_lower_the_score_of_clean_text(spark):
+    def ideographs(seed: int) -> str:
+        """Made-up text in which most n-grams occur only once."""
+        draw = random.Random(seed)
+        return "".join(chr(0x4E00 + int(3000 ** draw.random())) for _ in range(300))
+
+    rows = LABELLED + [("zh", ideographs(seed)) for seed in range(40)]
+    model = fit_language_model(small_table(spark, rows, "lang string, text string"))
+    *clean, foreign = predictions(spark, model, [*map(ideographs, range(100, 120)), "не тот язык"])
+    assert all(lang == "zh" and score > 0.8 for lang, score in clean)
+    assert foreign[1] == 0
+
+
 def test_odd_rows(spark):
     odd = [(None, "no label"), ("xx", None), ("yy", "123 ..."), *[LABELLED[0]] * 500]
     model = fit_language_model(
