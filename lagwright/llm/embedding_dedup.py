@@ -31,6 +31,9 @@ from lagwright.sources.tables import small_table
 MIN_COSINE = 0.9
 TILE_VECTORS = 8192
 
+# A tile travels as one row, so it takes fewer vectors if they are long.
+_TILE_VALUES = 1 << 21
+
 _BOX_AXES = 8
 _STEP_AXES = 16
 _PATCH_VECTORS = 512
@@ -173,6 +176,7 @@ def _links(distinct: DataFrame, length: int, min_cosine: float, tile_vectors: in
         "low array<double>, high array<double>, ids array<bigint>, copies array<bigint>, "
         f"values {dict(distinct.dtypes)['vector']}"
     )
+    tile_vectors = min(tile_vectors, math.ceil(_TILE_VALUES / length))
     tiles = pack_blocks(located, ["cell", "leading", "node"], tile_vectors, pack, columns)
     corners = {
         "low": F.array(*(F.min(F.col("low")[axis]) for axis in box)),

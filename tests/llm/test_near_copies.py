@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lagwright.llm import jobs
+from lagwright.llm import embedding_dedup, jobs
 from lagwright.llm.components import connected_components
 from lagwright.llm.embedding_dedup import embedding_groups
 from lagwright.llm.simhash import drop_near_copies, gray_rank, simhash_groups
@@ -80,6 +80,23 @@ def test_embeddings_around_the_threshold(spark, tile_vectors):
     assert 25 < len({row[2] for row in expected}) < 600
 
 
+def test_long_vectors_make_shorter_tiles(spark, monkeypatch):
+    sizes = []
+
+    def measuring(tiles, *arguments, pair=embedding_dedup.pair_blocks):
+        sizes.extend(size for (size,) in tiles.select(F.size("values")).collect())
+        return pair(tiles, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "pair_blocks", measuring)
+    monkeypatch.setattr(embedding_dedup, "_TILE_VALUES", 2000)
+    draw = np.random.default_rng(2)
+    vectors = np.tile(draw.normal(size=(10, 200)), (6, 1)) + 0.3 * draw.normal(size=(60, 200))
+    rows = list(enumerate(vectors.tolist()))
+    groups = embedding_groups(small_table(spark, rows, "vec_id bigint, embedding array<double>"))
+    assert unordered(groups) == unordered(brute_force.embedding_groups(rows))
+    assert sum(sizes) == vectors.size and max(sizes) <= 2000
+
+
 def test_odd_vectors_and_a_group_of_copies(spark, strained):
     just_inside, just_outside = math.acos(0.9 + 1e-12), math.acos(0.9 - 1e-12)
     rows = [(100 + n, [0.0, 0.0, 2.0]) for n in range(300)] + [
