@@ -45,7 +45,7 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     """A 64-bit hash of each ``values[start:end]``, in time that does not depend on their lengths.
 
     It is a polynomial in the unsigned values, taken as a difference of prefix sums and scrambled
-    with the finaliser of SplitMix64.
+    with the finaliser of SplitMix64. Its constant term is the length, so trailing zeros count.
     """
     size = len(values)
     powers = np.cumprod(np.full(size + 1, _BASE, dtype=np.uint64))
@@ -53,6 +53,7 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     np.cumsum(powers[:-1] * values, out=sums[1:])
     hashes = (sums[ends] - sums[starts]) * powers[size - starts]
     hashes *= np.uint64(pow(_BASE, -size, 1 << 64))
+    hashes += (ends - starts).astype(np.uint64)
     hashes = (hashes ^ (hashes >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     hashes = (hashes ^ (hashes >> 27)) * np.uint64(0x94D049BB133111EB)
     return hashes ^ (hashes >> 31)
