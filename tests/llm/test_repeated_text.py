@@ -92,6 +92,19 @@ def test_passages_that_overlap_branch_and_loop(spark, monkeypatch, alphabet, win
     assert_passages_removed(spark, rows, window_words, shard_words=400)
 
 
+def test_the_windows_of_exact_copies_are_counted_once(spark, monkeypatch):
+    n_windows = []
+
+    def counting(*arguments, windows=repeated_passages._windows):
+        found = windows(*arguments)
+        n_windows.append(found.count())
+        return found
+
+    monkeypatch.setattr(repeated_passages, "_windows", counting)
+    assert_passages_removed(spark, [(n, prose(0, 120)) for n in range(300)], 50, shard_words=5000)
+    assert n_windows == [120 - 50 + 1]
+
+
 def test_passages_of_odd_rows_and_a_group_of_copies(spark, strained):
     shared, long_text = prose(0, 50), prose(1, 60_000)
     one_short = shared.rpartition(" ")[0]
