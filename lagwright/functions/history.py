@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from lagwright.schema import LAGS, WINDOWS, Lookback
+from lagwright.schema import LAGS, LOOKBACK, WINDOWS, Lookback
 
 
 def lag(rows: int, past: str = "past") -> str:
@@ -34,7 +34,7 @@ def history_expressions(
     return columns
 
 
-def history_values(past: np.ndarray, lookback: Lookback) -> np.ndarray:
+def history_values(past: np.ndarray, lookback: Lookback = LOOKBACK) -> np.ndarray:
     """The same features inside a task: one row for each past, with NaN for null."""
     columns = [past[:, rows - 1] for rows in lookback.lags]
     offsets = past - past[:, :1]
