@@ -78,8 +78,8 @@ def write_warc(pages: DataFrame, root: str, layout: WarcLayout = WarcLayout()) -
 
     The payload is the HTML in UTF-8, and empty for null. Of the pages with equal payloads of at
     least ``min_revisit_bytes``, that with the largest id is a response and the others revisit it.
-    Rows that are equal in all three columns give one record. A null id is left out of the headers
-    and counts as the smallest. No pages give an empty manifest.
+    Every row gives a record; those of repeated rows differ only in their record id. A null id is
+    left out of the headers and counts as the smallest. No pages give an empty manifest.
     """
     spark = pages.sparkSession
     tune_for_text(spark)
@@ -199,14 +199,13 @@ def _task_uri(spark: SparkSession, folder: str) -> str:
 def _members(rows: Iterable[dict], date: str) -> Iterator[tuple[str, bytes]]:
     """The key and the compressed record of each page among sorted pages and notes."""
     for key, same in groupby(rows, itemgetter("key")):
-        original = None
+        original, repeats = None, count()
         for row in same:
             if note := row["original"]:
                 original = Capture(note["page_id"], note["url"], date)
             else:
-                page = Capture(row["page_id"], row["url"], date)
+                page = Capture(row["page_id"], row["url"], date, next(repeats))
                 yield key, page_record(page, row["payload"], original)
-                break
 
 
 def _write_files(

@@ -19,11 +19,12 @@ class WarcError(ValueError):
 
 
 class Capture(NamedTuple):
-    """What identifies the record of a page."""
+    """What identifies the record of a page. ``repeat`` counts the equal records before it."""
 
     page_id: int | None
     url: str | None
     date: str
+    repeat: int = 0
 
     @property
     def uri(self) -> str:
@@ -32,7 +33,7 @@ class Capture(NamedTuple):
 
     def record_id(self, payload_digest: str) -> str:
         """An id that follows from the content, so that any task can refer to any record."""
-        name = f"{self.uri} {self.date} {self.page_id} {payload_digest}"
+        name = f"{self.uri} {self.date} {self.page_id} {self.repeat} {payload_digest}"
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
 

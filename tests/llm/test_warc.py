@@ -35,7 +35,8 @@ def described(pages: list[tuple]) -> list[tuple]:
     payloads = {page_id: (html or "").encode() for page_id, _, html in pages}
     last = {payloads[page_id]: page_id for page_id in sorted(payloads)}
     rows = []
-    for page_id, payload in payloads.items():
+    for page_id, _, _ in pages:
+        payload = payloads[page_id]
         is_revisit = len(payload) >= 1000 and last[payload] != page_id
         kind = ("revisit", last[payload]) if is_revisit else ("response", None)
         rows.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
@@ -52,10 +53,12 @@ def test_job(spark, sample_dir):
 
 
 def test_round_trip_of_odd_pages(spark, strained, tmp_path):
-    pages = with_clashes(small_table(spark, [*PAGES, PAGES[0], PAGES[200], PAGES[499]], SCHEMA))
+    rows = [*PAGES, PAGES[0], PAGES[200], PAGES[200], PAGES[499]]
+    pages = with_clashes(small_table(spark, rows, SCHEMA))
     read = read_warc(spark, write_warc(pages, f"{tmp_path}/with blank", SMALL_FILES))
     columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
-    assert unordered(read.select(*columns)) == unordered(described(PAGES))
+    assert unordered(read.select(*columns)) == unordered(described(rows))
+    assert read.select("record_id").distinct().count() == len(rows)
     records = {row.page_id: row for row in read.collect()}
     for page_id, _, html in PAGES:
         assert records[records[page_id].refers_to or page_id].payload == (html or "").encode()
