@@ -101,6 +101,25 @@ def find_leaks(
     return reduce(DataFrame.union, leaks)
 
 
+def leak_report(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """For every row, whether it is ``contaminated``, by ``n_items`` ids, and the best evidence.
+
+    A row is judged by its own text, even if its id is null or repeated. A clean row has zeros.
+    """
+    evidence = ["bm25_score", "question_overlap", "answer_overlap"]
+    n_items = F.count_distinct(F.struct("item_id"))
+    leaks = Lookup.of(
+        find_leaks(docs, items, rule)
+        .groupBy(*DOCUMENT_KEY)
+        .agg(n_items.alias("n_items"), F.max(F.struct(*evidence)).alias("best"))
+    )
+    return (
+        join_on_keys(keyed_texts(docs).drop("text"), leaks.hinted, DOCUMENT_KEY, "left")
+        .selectExpr("doc_id", "n_items IS NOT NULL AS contaminated", "n_items", "best.*")
+        .fillna(0, ["n_items", *evidence])
+    )
+
+
 def drop_leaked(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows into which no benchmark item has leaked."""
     leaked = Lookup.of(find_leaks(docs, items, rule).select(*DOCUMENT_KEY))

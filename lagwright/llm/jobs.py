@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagwright.llm.corpus import read_table
-from lagwright.llm.decontamination import find_leaks
+from lagwright.llm.decontamination import leak_report
 from lagwright.llm.embedding_dedup import embedding_groups
 from lagwright.llm.expressions import single_spaced
 from lagwright.llm.language import fit_language_model
@@ -25,19 +25,8 @@ from lagwright.sources.scratch import output_folder
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether benchmark items have leaked into it, and the best evidence."""
-    docs = read_table(spark, data_dir, "documents")
-    evidence = ["bm25_score", "question_overlap", "answer_overlap"]
-    leaks = (
-        find_leaks(docs, read_table(spark, data_dir, "benchmark").select("item_id", "text"))
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("n_items"), F.max(F.struct(*evidence)).alias("best"))
-    )
-    return (
-        docs.select("doc_id")
-        .join(leaks, "doc_id", "left")
-        .selectExpr("doc_id", "n_items IS NOT NULL AS contaminated", "n_items", "best.*")
-        .fillna(0, ["n_items", *evidence])
-    )
+    items = read_table(spark, data_dir, "benchmark").select("item_id", "text")
+    return leak_report(read_table(spark, data_dir, "documents"), items)
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from lagwright.llm import jobs
 from lagwright.llm.bm25 import Index
-from lagwright.llm.decontamination import drop_leaked, find_leaks
+from lagwright.llm.decontamination import drop_leaked, find_leaks, leak_report
 from lagwright.sources.tables import small_table
 from tests.llm.corpus import documents, prose, stored_rows, stored_texts, unordered, with_clashes
 
@@ -92,6 +92,16 @@ def test_leaks_are_found_however_they_are_dressed_and_sharded(spark):
     assert unordered(drop_leaked(docs, items)) == unordered(docs.where("doc_id BETWEEN 6 AND 10"))
 
 
+def test_the_report_judges_each_row_by_its_own_text(spark):
+    question, answer = prose(1, 30), prose(2, 8)
+    items = small_table(spark, [(None, question, answer)], ITEM_SCHEMA)
+    leaked, clean = f"{question} {answer}", prose(3, 40)
+    rows = [(1, leaked), (1, leaked), (1, clean), (None, leaked), (None, clean), (2, None)]
+    report = leak_report(documents(spark, rows), items).select("doc_id", "contaminated", "n_items")
+    expected = [(doc_id, text == leaked, int(text == leaked)) for doc_id, text in rows]
+    assert unordered(report) == unordered(expected)
+
+
 def test_nothing_leaks_without_items_or_without_documents(spark):
     items = small_table(spark, [(1, prose(1, 30), "yes")], ITEM_SCHEMA)
     assert find_leaks(documents(spark, []), items).collect() == []
