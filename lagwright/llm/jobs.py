@@ -109,13 +109,8 @@ def plan_source_mix(
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, the words that a mix of 150% of the corpus takes from it."""
-    return plan_source_mix(read_table(spark, data_dir, "documents")).selectExpr(
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        "size * n_rows * copies AS taken",
-        "source",
-        "copies",
+    """For every row, repeated or not, the words that a mix of 150% of the corpus takes from it."""
+    plan = plan_source_mix(read_table(spark, data_dir, "documents"))
+    return plan.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows"))).selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )

@@ -52,6 +52,13 @@ def test_job_meets_the_targets(spark, sample_dir):
         assert own.taken.sum() == pytest.approx(targets[source], rel=0.002)
 
 
+def test_job_reports_repeated_rows_one_by_one(spark, tmp_path):
+    rows = [(1, "a", "x y z")] * 3 + [(2, "b", "w " * 100)]
+    small_table(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    mix = jobs.source_mix(spark, str(tmp_path)).where("doc_id = 1")
+    assert mix.select("size", "source_size", "target", "taken").collect() == [(3, 9, 18, 6)] * 3
+
+
 def test_a_hot_source_flies_in_blocks_lands_once_and_reruns_agree(spark, strained):
     lengths = np.random.default_rng(0).lognormal(3, 1, 3000).astype(int)
     rows = [(n, "hot" if n % 3 else f"s{n % 2}", "w " * size) for n, size in enumerate(lengths)]
