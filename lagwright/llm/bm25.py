@@ -80,6 +80,17 @@ class Index(NamedTuple):
         term = np.searchsorted(self.terms[:-1], words)
         return np.where(self.terms[term] == words, term, -1)
 
+    def shares(self, entries: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """For the words that were indexed, their term's impact divided among its uses."""
+        posting = np.searchsorted(self.postings, self.look_up(words) * self.n_entries + entries)
+        return self.impacts[posting] / np.bincount(posting)[posting]
+
+    def relative_to(self, thresholds: np.ndarray) -> "Index":
+        """The index in which an entry scores at least 1 where it reached its own threshold."""
+        impacts = np.minimum(self.impacts / thresholds[self.postings % self.n_entries], 1)
+        maxima = np.maximum.reduceat(impacts, self.block_starts[:-1])
+        return self._replace(impacts=impacts, block_maxima=maxima)
+
     def search(self, query: np.ndarray, term: np.ndarray, threshold: float) -> Hits:
         """All entries that score at least ``threshold``, for distinct terms listed by query."""
         n_blocks = self.n_entries // BLOCK_ENTRIES + 1

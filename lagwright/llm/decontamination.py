@@ -1,9 +1,10 @@
 """Finding benchmark items in training text: retrieve with BM25, then verify the overlap.
 
-Every item is indexed in pieces of at most ``ENTRY_WORDS``. Every document is read as passages of
-twice that length that overlap by half, so a copied piece lies wholly in some passage, where it
-scores 1. Each passage is a query, and every item that it retrieves is verified. Words are runs of
-letters and digits, so case, punctuation and layout hide nothing.
+The terms of the index are the short runs of words that an overlap is made of, and each document is a
+query. The threshold of an item is the least that a leak of it can score, so retrieval loses nothing
+that verification accepts. A retrieved item is verified around the passages of the document, which
+start every ``PASSAGE_STEP`` words and overlap by half. Words are runs of letters and digits, so
+case, punctuation and layout hide nothing.
 
 The corpus is never shuffled. The index travels to it in shards of a bounded size, one per scan, and
 all shards share the term statistics of the whole benchmark.
@@ -30,7 +31,7 @@ from lagwright.operators.skew import Lookup, join_on_keys
 from lagwright.sources.scratch import stage
 from lagwright.sources.tables import small_table
 
-ENTRY_WORDS = 64
+PASSAGE_STEP = 64
 SHARD_WORDS = 1_000_000
 
 _LEAK = pa.schema(
@@ -48,7 +49,7 @@ _LEAK = pa.schema(
 
 @dataclass(frozen=True)
 class LeakRule:
-    """When a passage retrieves an item, and when the item then counts as leaked.
+    """When an item counts as leaked into a passage.
 
     The overlap of a question or answer is the share of its words that lie in a run of
     ``gram_words`` (or all of its words, if it has fewer) that is also found around the passage. An
@@ -56,19 +57,37 @@ class LeakRule:
     or all of its parts overlap by ``min_overlap``. Fewer words could meet by chance.
     """
 
-    min_score: float = 0.5
     gram_words: int = 4
     min_overlap: float = 0.5
     min_words: tuple[int, int, int] = (50, 13, 8)
 
+    @property
+    def term_words(self) -> int:
+        """The length of a run that every leak shares, as one part has half of its words."""
+        return max(min(self.gram_words, math.ceil(min(self.min_words) / 2)), 1)
+
+    def fewest_terms(self, parts: np.ndarray) -> np.ndarray:
+        """How many terms a leak must share, for rows of a question's and an answer's length."""
+        enough = np.ceil(parts * self.min_overlap - 1e-9)
+        one = np.maximum(enough.min(axis=1), self.min_words[1])
+        both = np.maximum(enough.sum(axis=1), self.min_words[2])
+        n_words = np.minimum(np.minimum(one, both), self.min_words[0])
+        unindexed = (parts * (parts < self.term_words)).sum(axis=1)
+        return np.maximum(np.ceil((n_words - unindexed) / self.term_words), 1)
+
 
 class _Items(NamedTuple):
-    """The question of item ``i`` is ``words[bounds[2i]:bounds[2i + 1]]``; its answer follows."""
+    """The question of item ``i`` is ``words[bounds[2i]:bounds[2i + 1]]``; its answer follows.
+
+    Its ``terms``, and their ``shares`` of its score, start at ``term_bounds[i]``.
+    """
 
     ids: list[int | None]
     words: np.ndarray
     bounds: np.ndarray
-    item_of_entry: np.ndarray
+    terms: np.ndarray
+    shares: np.ndarray
+    term_bounds: np.ndarray
 
 
 def find_leaks(
@@ -86,17 +105,18 @@ def find_leaks(
     """
     spark = docs.sparkSession
     texts = keyed_texts(docs)
-    items = stage(_item_words(items))
-    n_words, n_entries = items.selectExpr("sum(size(words))", "sum(n_entries)").first()
+    items = stage(_item_words(items, rule.term_words))
+    totals = items.selectExpr("count(*)", "sum(size(words))", "avg(size(terms))")
+    n_items, n_words, mean_length = totals.first()
     n_shards = math.ceil((n_words or 0) / shard_words)
-    idf = stage(_inverse_frequencies(items, n_entries or 0))
+    idf = stage(_inverse_frequencies(items, n_items))
 
     leaks = [small_table(spark, [], from_arrow_schema(_LEAK))]
     for shard in range(n_shards):
         own = items.where(f"pmod(xxhash64(item_id, words), {n_shards}) = {shard}")
         if (rows := own.toArrow()).num_rows:
-            used = own.select(F.explode("words").alias("word")).distinct()
-            built = _build_shard(rows, idf.join(used, "word").toArrow(), n_words / n_entries)
+            used = own.select(F.explode("terms").alias("term")).distinct()
+            built = _build_shard(rows, idf.join(used, "term").toArrow(), mean_length, rule)
             leaks.append(_scan(texts, *built, rule))
     return reduce(DataFrame.union, leaks)
 
@@ -127,14 +147,25 @@ def drop_leaked(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule())
     return join_on_keys(rows, leaked.hinted, DOCUMENT_KEY, "left_anti").select("row.*")
 
 
-def _item_words(items: DataFrame) -> DataFrame:
-    """The hashed ``words`` of each distinct item, of which the first ``n_question`` ask."""
+def _item_words(items: DataFrame, term_words: int) -> DataFrame:
+    """The hashed ``words`` of each distinct item, of which the first ``n_question`` ask.
+
+    Its ``terms`` are the runs of ``term_words`` within the question and within the answer.
+    """
 
     @F.arrow_udf("array<bigint>")
     def hashed(texts: pa.Array) -> pa.Array:
         words = split_into_terms(texts)
         return pa.ListArray.from_arrays(words.offsets, words.hashes().view(np.int64))
 
+    @F.arrow_udf("array<bigint>")
+    def terms(words: pa.Array, n_question: pa.Array) -> pa.Array:
+        parts = _part_lengths(words, n_question).ravel()
+        counts = np.maximum(parts - term_words + 1, 0)
+        grams = gram_hashes(pc.list_flatten(words).to_numpy().view(np.uint64), term_words)
+        within = grams[ranges(offsets_of(parts)[:-1], counts)]
+        return pa.ListArray.from_arrays(offsets_of(counts)[::2], within.view(np.int64))
+
     item_id = F.col("item_id").cast("bigint")
     if {"question", "answer"} <= set(items.columns):
         parts = (hashed(F.col(part).cast("string")).alias(part) for part in ("question", "answer"))
@@ -144,35 +175,45 @@ def _item_words(items: DataFrame) -> DataFrame:
     else:
         words = items.select(item_id, hashed(F.col("text").cast("string")).alias("words"))
         words = words.withColumn("n_question", F.expr("size(words) - size(words) DIV 4"))
-    counted = words.withColumn("n_entries", F.expr(f"ceil(size(words) / {ENTRY_WORDS})"))
-    return counted.where("n_entries > 0").distinct()
+    longest = F.greatest("n_question", F.size("words") - F.col("n_question"))
+    usable = words.where(longest >= term_words).distinct()
+    return usable.withColumn("terms", terms("words", "n_question"))
+
 
+def _part_lengths(words: pa.Array, n_question: pa.Array) -> np.ndarray:
+    asked = n_question.to_numpy()
+    return np.column_stack([asked, pc.list_value_length(words).to_numpy() - asked])
 
-def _inverse_frequencies(items: DataFrame, n_entries: int) -> DataFrame:
-    """Word ``i`` of an item with ``n`` of them is in its entry ``i * n_entries // n``."""
-    entry = "xxhash64(item_id, words, n_question)", "n_entries", "size(words)"
+
+def _inverse_frequencies(items: DataFrame, n_items: int) -> DataFrame:
     return (
-        items.selectExpr(*entry, "posexplode(words)")
-        .toDF("item", "n_entries", "n_words", "place", "word")
-        .groupBy("word")
-        .agg(F.expr("count(DISTINCT item, place * n_entries DIV n_words) AS n"))
-        .selectExpr("word", f"ln(1 + ({n_entries} - n + 0.5D) / (n + 0.5D)) AS idf")
+        items.select(F.explode(F.array_distinct("terms")).alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("n"))
+        .selectExpr("term", f"ln(1 + ({n_items} - n + 0.5D) / (n + 0.5D)) AS idf")
     )
 
 
-def _build_shard(rows: pa.Table, idf: pa.Table, mean_length: float) -> tuple[Index, _Items]:
-    # Entries of similar length have similar impacts, so the maxima of their blocks are tight.
-    rows = rows.append_column("length", pc.list_value_length(rows["words"]))
+def _build_shard(
+    rows: pa.Table, idf: pa.Table, mean_length: float, rule: LeakRule
+) -> tuple[Index, _Items]:
+    # Items of similar length have similar impacts, so the maxima of their blocks are tight.
+    rows = rows.append_column("length", pc.list_value_length(rows["terms"]))
     rows = rows.sort_by([("length", "ascending"), ("item_id", "ascending")])
-    lengths, asked, n_entries = (rows[n].to_numpy() for n in ("length", "n_question", "n_entries"))
-    words, item = pc.list_flatten(rows["words"]).to_numpy(), owners(lengths)
-    entries = offsets_of(n_entries)[item] + ranges(0, lengths) * n_entries[item] // lengths[item]
-    word_idf = idf["idf"].take(pc.index_in(words, idf["word"])).to_numpy()
+    lengths, parts = rows["length"].to_numpy(), _part_lengths(rows["words"], rows["n_question"])
+    words, terms = (pc.list_flatten(rows[name]).to_numpy() for name in ("words", "terms"))
+    term_idf = idf["idf"].take(pc.index_in(terms, idf["term"])).to_numpy()
+
+    words, terms, item = words.view(np.uint64), terms.view(np.uint64), owners(lengths)
+    index = Index.build(item, terms, term_idf, mean_length)
+    shares = index.shares(item, terms)
+    ids, bounds = rows["item_id"].to_pylist(), offsets_of(parts.ravel())
+    items = _Items(ids, words, bounds, terms, shares, offsets_of(lengths))
 
-    words = words.view(np.uint64)
-    bounds = offsets_of(np.column_stack([asked, lengths - asked]).ravel())
-    items = _Items(rows["item_id"].to_pylist(), words, bounds, owners(n_entries))
-    return Index.build(entries, words, word_idf, mean_length), items
+    # No leak scores less than the lightest terms that are enough for one, save for rounding.
+    is_needed = ranges(0, lengths) < rule.fewest_terms(parts)[item]
+    least = np.bincount(item, shares[np.lexsort([shares, item])] * is_needed)
+    return index.relative_to(least * (1 - 1e-9)), items
 
 
 def _scan(texts: DataFrame, index: Index, items: _Items, rule: LeakRule) -> DataFrame:
@@ -193,29 +234,48 @@ def _scan(texts: DataFrame, index: Index, items: _Items, rule: LeakRule) -> Data
 def _leaks(rows: pa.RecordBatch, index: Index, items: _Items, rule: LeakRule) -> list[dict]:
     words = split_into_terms(rows["text"])
     hashes = words.hashes()
-    n_passages = np.maximum((words.counts() - 1) // ENTRY_WORDS, 1)
-    doc = owners(n_passages)
-    starts = words.offsets[doc] + ranges(0, n_passages) * ENTRY_WORDS
-    lengths = np.minimum(words.offsets[doc + 1] - starts, 2 * ENTRY_WORDS)
-
-    terms = index.look_up(hashes)[ranges(starts, lengths)]
-    asked = sorted_distinct((owners(lengths) * len(index.terms) + terms)[terms >= 0])
-    hits = index.search(*np.divmod(asked, len(index.terms)), rule.min_score)
-
-    leaks = {}
-    for hit in np.lexsort([hits.query, -hits.score.round(9)]):
-        passage, item = hits.query[hit], items.item_of_entry[hits.entry[hit]]
-        if (doc[passage], item) in leaks:
-            continue
-        first, middle, end = items.bounds[2 * item : 2 * item + 3]
-        text = hashes[slice(*words.offsets[doc[passage] : doc[passage] + 2])]
-        at, reach = starts[passage] - words.offsets[doc[passage]], end - first
-        around = text[max(at - reach, 0) : at + lengths[passage] + reach]
-        if overlaps := _verify([items.words[first:middle], items.words[middle:end]], around, rule):
-            key = (rows[name][doc[passage]].as_py() for name in DOCUMENT_KEY)
-            values = *key, items.ids[item], at, hits.score[hit].round(9), *overlaps
-            leaks[doc[passage], item] = dict(zip(_LEAK.names, values, strict=True))
-    return list(leaks.values())
+    grams = gram_hashes(hashes, rule.term_words)
+    counts = np.maximum(words.counts() - rule.term_words + 1, 0)
+
+    terms = index.look_up(grams[ranges(words.offsets[:-1], counts)])
+    asked = sorted_distinct((owners(counts) * len(index.terms) + terms)[terms >= 0])
+    hits = index.search(*np.divmod(asked, len(index.terms)), threshold=1)
+
+    leaks = []
+    for doc, item in zip(hits.query, hits.entry):
+        text = hashes[slice(*words.offsets[doc : doc + 2])]
+        if evidence := _best_passage(text, items, item, rule):
+            key = (rows[name][doc].as_py() for name in DOCUMENT_KEY)
+            leaks.append(dict(zip(_LEAK.names, (*key, items.ids[item], *evidence), strict=True)))
+    return leaks
+
+
+def _best_passage(text: np.ndarray, items: _Items, item: int, rule: LeakRule) -> tuple | None:
+    """The start, score and overlaps of the best passage into which the item has leaked, if any.
+
+    A passage is read with as many words before and after it as the item has.
+    """
+    first, middle, end = items.bounds[2 * item : 2 * item + 3]
+    parts, reach = [items.words[first:middle], items.words[middle:end]], end - first
+    own = slice(*items.term_bounds[item : item + 2])
+    grams = gram_hashes(text, rule.term_words)
+    shared = np.flatnonzero(np.isin(grams, items.terms[own]))
+
+    starts = np.arange(max((len(text) - 1) // PASSAGE_STEP, 1)) * PASSAGE_STEP
+    stops = starts + 2 * PASSAGE_STEP - rule.term_words + 1
+    n_inside = np.searchsorted(shared, stops) - np.searchsorted(shared, starts)
+    low, high = np.searchsorted(shared, [starts - reach, stops + reach])
+    scores = {}
+    for passage in np.flatnonzero(high > low):
+        is_found = np.isin(items.terms[own], grams[shared[low[passage] : high[passage]]])
+        scores[passage] = items.shares[own][is_found].sum().round(9)
+
+    for passage in sorted(scores, key=lambda passage: (-scores[passage], -n_inside[passage])):
+        at = starts[passage]
+        around = text[max(at - reach, 0) : at + 2 * PASSAGE_STEP + reach]
+        if overlaps := _verify(parts, around, rule):
+            return at, scores[passage], *overlaps
+    return None
 
 
 def _verify(parts: list[np.ndarray], text: np.ndarray, rule: LeakRule) -> list[float | None] | None:

@@ -9,7 +9,7 @@ import pytest
 
 from lagwright.llm import jobs
 from lagwright.llm.bm25 import Index
-from lagwright.llm.decontamination import drop_leaked, find_leaks, leak_report
+from lagwright.llm.decontamination import LeakRule, _verify, drop_leaked, find_leaks, leak_report
 from lagwright.sources.tables import small_table
 from tests.llm.corpus import documents, prose, stored_rows, stored_texts, unordered, with_clashes
 
@@ -92,6 +92,41 @@ def test_leaks_are_found_however_they_are_dressed_and_sharded(spark):
     assert unordered(drop_leaked(docs, items)) == unordered(docs.where("doc_id BETWEEN 6 AND 10"))
 
 
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(gram_words=6, min_words=(20, 7, 3))])
+def test_retrieval_finds_all_that_verifying_every_item_finds(spark, rule):
+    def numbers(text: str) -> np.ndarray:
+        return np.array([int(word[1:]) for word in text.split()], dtype=np.uint64)
+
+    def has_leaked(parts: list[np.ndarray], text: np.ndarray) -> bool:
+        reach, starts = sum(map(len, parts)), range(0, max(len(text) - 64, 1), 64)
+        windows = (text[max(at - reach, 0) : at + 128 + reach] for at in starts)
+        return any(_verify(parts, window, rule) for window in windows)
+
+    sizes = [(45, 14), (14, 45), (20, 3), (5, 3), (2, 2), (16, 0), (300, 20)]
+    rows = [(n, prose(1 + n, q), prose(50 + n, a)) for n, (q, a) in enumerate(sizes)]
+    rows += [(7, prose(8, 40), "w7 w8 " * 8)]
+    draw, texts = random.Random(0), []
+    for _, question, answer in rows:
+        own = f"{question} {answer}".split()
+        excerpts = [[answer.split()], [own[:10], answer.split()]]
+        excerpts += [[part] for n in (8, 12, 13, 20, 25) for part in (own[:n], own[-n:])]
+        excerpts += [[own[at : at + 4] for at in range(0, len(own), n)] for n in (4, 7, 20)]
+        for pieces in excerpts:
+            for gap in (5, 90):
+                padded = (f"{prose(draw.random(), gap)} {' '.join(piece)}" for piece in pieces)
+                texts.append(" ".join(padded))
+    expected = [
+        (doc_id, item_id)
+        for doc_id, text in enumerate(map(numbers, texts))
+        for item_id, *parts in rows
+        if has_leaked(list(map(numbers, parts)), text)
+    ]
+    items = small_table(spark, rows, ITEM_SCHEMA)
+    leaks = find_leaks(documents(spark, enumerate(texts)), items, rule)
+    assert unordered(leaks.select("doc_id", "item_id")) == unordered(expected)
+    assert 50 < len(expected) < len(texts)
+
+
 def test_the_report_judges_each_row_by_its_own_text(spark):
     question, answer = prose(1, 30), prose(2, 8)
     items = small_table(spark, [(None, question, answer)], ITEM_SCHEMA)
