@@ -1,13 +1,11 @@
-"""Removing repeated runs of lines, found by content-defined chunking.
+"""Removing repeated runs of lines, found by overlapping chunks.
 
-A rolling hash over the hashes of the last few lines decides where a chunk ends. A boundary thus
-depends only on the lines just before it, and a block that recurs at another place in another
-document is cut into the same chunks. Hashes only nominate: a chunk is removed after its bytes were
-found equal to those of the occurrence that stays.
+Every non-blank line opens a chunk that ends with the next one. A run of any length is the union of
+its chunks, and none of them depends on a line outside it, so a block that recurs is found from its
+first line to its last wherever it stands. Hashes only nominate: a chunk is removed after its bytes
+were found equal to those of its first occurrence.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,27 +14,22 @@ from lagwright.llm.expressions import let, places
 from lagwright.operators.skew import GROUP_ROWS, Lookup
 from lagwright.sources.scratch import stage
 
-ROLLING_LINES = 2
-BOUNDARY_ODDS = 2
-
 
-def remove_repeated_chunks(
-    docs: DataFrame, rolling_lines: int = ROLLING_LINES, boundary_odds: int = BOUNDARY_ODDS
-) -> DataFrame:
-    """Remove every occurrence of a multi-line chunk but the first, by ``doc_id`` and then by line.
+def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
+    """Remove every occurrence of a multi-line run but the first, by ``doc_id`` and then by line.
 
     Every row is returned with its ``text`` rewritten and with three columns that replace any of the
     same name: ``n_lines``, ``n_removed_lines`` and ``removed_chunks`` (each with its ``first_line``
     from 0 and its ``n_lines``). Lines end at line feeds, and the other lines stay byte for byte.
 
-    A chunk with fewer than two non-blank lines is never removed. A null text stays null and has no
-    lines, and a text that loses all of its lines becomes empty. Repeated rows are one document and
-    share their result. A row with a null id is left as it is and counts for nothing.
+    A run starts and ends with a non-blank line, so a single repeated line stays, and so do the
+    blank lines around a run. Removed runs that overlap are listed as one. A null text stays null
+    and has no lines, and a text that loses all of its lines becomes empty. Repeated rows are one
+    document and share their result. A row with a null id is left as it is and counts for nothing.
     """
     texts = keyed_texts(docs).dropna()
     with freeing_shuffles(docs.sparkSession):
-        chunked = F.inline(line_chunks(F.col("text"), rolling_lines, boundary_odds))
-        chunks = stage(texts.select(*DOCUMENT_KEY, chunked).where("n_filled > 1").drop("n_filled"))
+        chunks = stage(texts.select(*DOCUMENT_KEY, F.inline(line_chunks(F.col("text")))))
         removals = stage(_later_occurrences(stage(_suspects(texts, chunks))))
 
     rows = keyed_texts(docs, F.struct("*").alias("row")).drop("text")
@@ -55,46 +48,23 @@ def remove_repeated_chunks(
     )
 
 
-def line_chunks(
-    text: Column, rolling_lines: int = ROLLING_LINES, boundary_odds: int = BOUNDARY_ODDS
-) -> Column:
-    """The chunks of a text: ``first_line``, ``n_lines``, ``n_filled`` lines and a ``digest``.
-
-    The rolling hash fires on one line in ``boundary_odds``, and a chunk ends where it starts to
-    fire. With no cut next to either end of the text, every chunk of a text of several lines has at
-    least two of them. The defaults give four on average.
-    """
-
-    def cuts(hashes: Column) -> Column:
-        def fires(at: Column) -> Column:
-            window = (_rotate(F.get(hashes, at - age), age) for age in range(rolling_lines))
-            return F.pmod(reduce(Column.bitwiseXOR, map(F.zeroifnull, window)), boundary_odds) == 0
-
-        def opens_chunk(_: Column, at: Column) -> Column:
-            return (at == 0) | (at.between(2, F.size(hashes) - 2) & fires(at - 1) & ~fires(at - 2))
-
-        return places(hashes, opens_chunk)
-
-    def describe(first: Column, lines: Column) -> Column:
-        return F.struct(
-            first.alias("first_line"),
-            F.size(lines).alias("n_lines"),
-            F.size(F.filter(lines, lambda line: F.btrim(line, F.lit(" \t\r")) != "")).alias(
-                "n_filled"
-            ),
-            F.xxhash64(lines).alias("digest"),
-        )
+def line_chunks(text: Column) -> Column:
+    """From each non-blank line to the next: the ``first_line``, ``n_lines`` and a ``digest``."""
 
-    def split(lines: Column, firsts: Column) -> Column:
-        def chunk(first: Column, number: Column) -> Column:
-            end = F.coalesce(F.get(firsts, number + 1), F.size(lines))
-            return let(_line_range(lines, first, end - first), lambda own: describe(first, own))
+    def between(lines: Column, filled: Column) -> Column:
+        def chunk(last: Column, number: Column) -> Column:
+            first = filled[number]
+            count = last - first + 1
+            digest = F.xxhash64(_line_range(lines, first, count))
+            return F.struct(
+                first.alias("first_line"), count.alias("n_lines"), digest.alias("digest")
+            )
 
-        return F.transform(firsts, chunk)
+        return F.transform(F.slice(filled, 2, F.size(filled)), chunk)
 
     def chunks(lines: Column) -> Column:
-        firsts = let(F.transform(lines, lambda line: F.xxhash64(line)), cuts)
-        return let(firsts, lambda bound: split(lines, bound))
+        filled = places(lines, lambda line, _: F.btrim(line, F.lit(" \t\r")) != "")
+        return let(filled, lambda bound: between(lines, bound))
 
     return let(_lines(text), chunks)
 
@@ -117,10 +87,38 @@ def _suspects(texts: DataFrame, chunks: DataFrame) -> DataFrame:
 
 
 def _later_occurrences(suspects: DataFrame) -> DataFrame:
-    """The suspects that are not the first with their bytes. No join is keyed on a hot body."""
-    place = [*DOCUMENT_KEY, "first_line"]
+    """The suspects that come wholly after the first with their bytes, merged where they overlap.
+
+    No join is keyed on a hot body.
+    """
+    suspects = suspects.withColumn("digest", F.xxhash64("body"))
+    place = [*DOCUMENT_KEY, "first_line", "n_lines", "digest"]
     firsts = suspects.groupBy("body").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
-    return _by_document(suspects.join(firsts, place, "left_anti"))
+    # In three equal lines, the second chunk would take a line of the first one with it.
+    kept = firsts.withColumn("first_line", F.explode(F.array("first_line", _last_line(firsts))))
+    later = _by_document(suspects.join(kept, place, "left_anti"))
+    return later.withColumn("chunks", let(F.col("chunks"), _merged))
+
+
+def _merged(chunks: Column) -> Column:
+    """Chunks in order of their lines, with those that share a line made into one."""
+
+    def opens_run(chunk: Column, at: Column) -> Column:
+        return (at == 0) | (chunk.first_line > _last_line(F.get(chunks, at - 1)))
+
+    def runs(heads: Column) -> Column:
+        def run(head: Column, number: Column) -> Column:
+            first = chunks[head].first_line
+            last = _last_line(chunks[F.coalesce(F.get(heads, number + 1), F.size(chunks)) - 1])
+            return F.struct(first.alias("first_line"), (last - first + 1).alias("n_lines"))
+
+        return F.transform(heads, run)
+
+    return let(places(chunks, opens_run), runs)
+
+
+def _last_line(chunk: Column | DataFrame) -> Column:
+    return chunk["first_line"] + chunk["n_lines"] - 1
 
 
 def _by_document(chunks: DataFrame) -> DataFrame:
@@ -155,7 +153,3 @@ def _without(text: Column, chunks: Column) -> Column:
         return F.array_join(F.transform(kept, lambda at: lines[at]), "\n")
 
     return let(_lines(text), rest)
-
-
-def _rotate(bits: Column, by: int) -> Column:
-    return F.shiftleft(bits, by).bitwiseOR(F.shiftrightunsigned(bits, 64 - by))

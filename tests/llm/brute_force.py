@@ -80,28 +80,18 @@ def without_repeated_windows(rows: Texts, size: int = 50) -> list[tuple]:
     return results
 
 
-def line_chunks(text: str) -> list[list[str]]:
-    own = text.split("\n")
-    hashes = [xxhash.xxh64(line.encode(), seed=42).intdigest() for line in own]
-    fires = [(h ^ before >> 63) % 2 == 0 for before, h in zip([0, *hashes], hashes)]
-    chunks = [[]]
-    for at, line in enumerate(own):
-        if 2 <= at <= len(own) - 2 and fires[at - 1] and not fires[at - 2]:
-            chunks.append([])
-        chunks[-1].append(line)
-    return chunks
-
-
-def without_repeated_chunks(rows: Texts) -> Texts:
-    """For rows whose ids are all different."""
-    seen, cleaned = set(), {}
+def without_repeated_chunks(rows: Texts, longest: int = 8) -> Texts:
+    """For rows whose ids are all different. A run above ``longest`` is made up of shorter ones."""
+    first_end, cleaned = {}, {}
     for doc_id, text in sorted(row for row in rows if None not in row):
-        kept = []
-        for chunk in map(tuple, line_chunks(text)):
-            if chunk not in seen or sum(line.strip(" \t\r") != "" for line in chunk) < 2:
-                kept += chunk
-            seen.add(chunk)
-        cleaned[doc_id] = "\n".join(kept)
+        own, removed = text.split("\n"), set()
+        filled = [at for at, line in enumerate(own) if line.strip(" \t\r")]
+        for number, start in enumerate(filled):
+            for last in filled[number + 1 : number + longest]:
+                run = tuple(own[start : last + 1])
+                if first_end.setdefault(run, (doc_id, last)) < (doc_id, start):
+                    removed.update(range(start, last + 1))
+        cleaned[doc_id] = "\n".join(line for at, line in enumerate(own) if at not in removed)
     return [(doc_id, cleaned.get(doc_id, text)) for doc_id, text in rows]
 
 

@@ -26,13 +26,34 @@ def test_a_block_is_removed_wherever_it_was_shifted_to(spark, strained):
     cleaned = dict(result.select("doc_id", "text").collect())
     assert cleaned == dict(brute_force.without_repeated_chunks(rows))
     assert cleaned[1] == rows[0][1]
-    # Only the cuts at the very ends of the block can depend on the lines around it.
-    inner = sum(brute_force.line_chunks("\n".join(block))[2:-1], [])
-    assert len(inner) > len(block) / 2
     for n in range(2, 301):
-        kept = cleaned[n].splitlines()
-        assert [line for line in kept if line not in block] == lines(n, n % 7) + lines(-n, n % 3)
-        assert set(kept).isdisjoint(inner)
+        assert cleaned[n].splitlines() == lines(n, n % 7) + lines(-n, n % 3)
+
+
+def test_short_headers_and_footers_go_whole(spark):
+    rows, expected = [], []
+    for size in range(2, 9):
+        header, footer = lines(size, size), lines(10 + size, size)
+        for n in range(12):
+            doc_id = 100 * size + n
+            body = lines(doc_id, 1 + n % 4)
+            rows.append((doc_id, "\n".join(header + body + footer)))
+            runs = [(0, size), (size + len(body), size)]
+            expected.append((doc_id, "\n".join(body), 2 * size, runs) if n else (*rows[-1], 0, []))
+    cleaned = remove_repeated_chunks(documents(spark, rows))
+    found = cleaned.select("doc_id", "text", "n_removed_lines", "removed_chunks").collect()
+    assert sorted(found) == expected
+
+
+def test_runs_with_blank_lines_and_runs_that_overlap_themselves(spark):
+    texts = ["x\n\ny", "p\n\nx\n\ny\n\nq", "x\ny", "z\nz\nz", "w\nw\nw\nw\nw"]
+    draw, alphabet = random.Random(0), [*"abcdefgh", "", " "]
+    texts += ["\n".join(draw.choices(alphabet, k=draw.randrange(15))) for _ in range(80)]
+    rows = list(enumerate(texts))
+    cleaned = remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text")
+    found = sorted(cleaned.collect())
+    assert [row.text for row in found[:5]] == ["x\n\ny", "p\n\n\nq", "x\ny", "z\nz\nz", "w\nw"]
+    assert found == brute_force.without_repeated_chunks(rows)
 
 
 def test_lines_of_odd_rows(spark):
