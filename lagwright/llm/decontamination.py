@@ -6,19 +6,23 @@ that verification accepts. A retrieved item is verified around the passages of t
 start every ``PASSAGE_STEP`` words and overlap by half. Words are runs of letters and digits, so
 case, punctuation and layout hide nothing.
 
-The corpus is never shuffled. The index travels to it in shards of a bounded size, one per scan, and
-all shards share the term statistics of the whole benchmark.
+The corpus is never shuffled. Executors build the index in shards of a bounded size and store them
+in the shared folder. Each scan reads one, and all share the term statistics of the whole benchmark.
 """
 
 import math
+import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -34,6 +38,9 @@ from lagwright.sources.tables import small_table
 PASSAGE_STEP = 64
 SHARD_WORDS = 1_000_000
 
+# A stored shard is cut into rows of this size, so that Spark never has to hold it as one value.
+_PIECE_BYTES = 1 << 18
+
 _LEAK = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -109,15 +116,12 @@ def find_leaks(
     totals = items.selectExpr("count(*)", "sum(size(words))", "avg(size(terms))")
     n_items, n_words, mean_length = totals.first()
     n_shards = math.ceil((n_words or 0) / shard_words)
-    idf = stage(_inverse_frequencies(items, n_items))
+    shard = F.pmod(F.xxhash64("item_id", "words"), F.lit(n_shards))
 
     leaks = [small_table(spark, [], from_arrow_schema(_LEAK))]
-    for shard in range(n_shards):
-        own = items.where(f"pmod(xxhash64(item_id, words), {n_shards}) = {shard}")
-        if (rows := own.toArrow()).num_rows:
-            used = own.select(F.explode("terms").alias("term")).distinct()
-            built = _build_shard(rows, idf.join(used, "term").toArrow(), mean_length, rule)
-            leaks.append(_scan(texts, *built, rule))
+    if n_shards:
+        folders = _store_shards(items.withColumn("shard", shard), n_items, mean_length, rule)
+        leaks += [_scan(texts, folder, rule) for folder in folders]
     return reduce(DataFrame.union, leaks)
 
 
@@ -194,6 +198,24 @@ def _inverse_frequencies(items: DataFrame, n_items: int) -> DataFrame:
     )
 
 
+def _store_shards(items: DataFrame, n_items: int, mean_length: float, rule: LeakRule) -> list[str]:
+    """Index each ``shard`` of the items in a task, and return the folders of the results."""
+
+    def build(rows: pa.Table, idf: pa.Table) -> pa.Table:
+        # Plain tuples, because executors have no class to unpickle the named ones with.
+        built = pickle.dumps(tuple(map(tuple, _build_shard(rows, idf, mean_length, rule))))
+        starts = range(0, len(built), _PIECE_BYTES)
+        pieces = [built[start : start + _PIECE_BYTES] for start in starts]
+        shard = pa.repeat(rows["shard"][0], len(pieces))
+        return pa.table({"shard": shard, "start": starts, "piece": pieces})
+
+    used = items.selectExpr("shard AS used_in", "explode(terms) AS term").distinct()
+    idf = stage(used.join(_inverse_frequencies(items, n_items), "term"))
+    shards = items.groupBy("shard").cogroup(idf.groupBy("used_in"))
+    stored = stage(shards.applyInArrow(build, "shard bigint, start bigint, piece binary"), "shard")
+    return sorted({file.rpartition("/")[0] for file in stored.inputFiles()})
+
+
 def _build_shard(
     rows: pa.Table, idf: pa.Table, mean_length: float, rule: LeakRule
 ) -> tuple[Index, _Items]:
@@ -216,21 +238,42 @@ def _build_shard(
     return index.relative_to(least * (1 - 1e-9)), items
 
 
-def _scan(texts: DataFrame, index: Index, items: _Items, rule: LeakRule) -> DataFrame:
-    # Plain tuples, because executors have no class to unpickle the named ones with.
-    shard = texts.sparkSession.sparkContext.broadcast((tuple(index), tuple(items)))
+def _scan(texts: DataFrame, folder: str, rule: LeakRule) -> DataFrame:
+    """The leaks of a stored shard. It is broadcast only if Spark alone can read the folder."""
+    spark, relayed = texts.sparkSession, None
+    if not _arrow_can_open(folder):
+        relayed = spark.sparkContext.broadcast(spark.read.parquet(unquote(folder)).toArrow())
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shipped = Index(*shard.value[0]), _Items(*shard.value[1])
+        shard = _unpack(_open(folder).read(use_threads=False) if relayed is None else relayed.value)
         for rows in text_slices(batches):
-            if leaks := _leaks(rows, *shipped, rule):
+            if leaks := _leaks(rows, *shard, rule):
                 yield pa.RecordBatch.from_pylist(leaks, _LEAK)
 
     found = stage(texts.mapInArrow(scan, from_arrow_schema(_LEAK)))
-    shard.unpersist()
+    if relayed is not None:
+        relayed.unpersist()
     return found
 
 
+def _open(folder: str) -> pq.ParquetDataset:
+    system, path = FileSystem.from_uri(folder)
+    return pq.ParquetDataset(path, filesystem=system, partitioning=None)
+
+
+def _arrow_can_open(folder: str) -> bool:
+    try:
+        _open(folder)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _unpack(stored: pa.Table) -> tuple[Index, _Items]:
+    index, items = pickle.loads(b"".join(stored.sort_by("start")["piece"].to_pylist()))
+    return Index(*index), _Items(*items)
+
+
 def _leaks(rows: pa.RecordBatch, index: Index, items: _Items, rule: LeakRule) -> list[dict]:
     words = split_into_terms(rows["text"])
     hashes = words.hashes()

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lagwright.llm import jobs
+from lagwright.llm import decontamination, jobs
 from lagwright.llm.bm25 import Index
 from lagwright.llm.decontamination import LeakRule, _verify, drop_leaked, find_leaks, leak_report
 from lagwright.sources.tables import small_table
@@ -127,6 +127,19 @@ def test_retrieval_finds_all_that_verifying_every_item_finds(spark, rule):
     assert 50 < len(expected) < len(texts)
 
 
+@pytest.mark.parametrize("arrow_can_open", [True, False])
+def test_shards_are_collected_only_where_tasks_cannot_open_them(spark, monkeypatch, arrow_can_open):
+    rows = [(n, prose(n, 600), prose(50 + n, 8)) for n in range(20)]
+    items = small_table(spark, rows, ITEM_SCHEMA)
+    docs = documents(spark, [(n, f"{question} {answer}") for n, question, answer in rows])
+    if arrow_can_open:
+        monkeypatch.setattr(type(items), "toArrow", lambda _: pytest.fail("a table was collected"))
+    else:
+        monkeypatch.setattr(decontamination, "_arrow_can_open", lambda _: False)
+    leaks = find_leaks(docs, items, shard_words=7000).select("doc_id", "item_id", "bm25_score")
+    assert sorted(leaks.collect()) == [(n, n, 1.0) for n in range(20)]
+
+
 def test_the_report_judges_each_row_by_its_own_text(spark):
     question, answer = prose(1, 30), prose(2, 8)
     items = small_table(spark, [(None, question, answer)], ITEM_SCHEMA)
