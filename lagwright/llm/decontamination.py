@@ -1,6 +1,6 @@
 """Finding benchmark items in training text: retrieve with BM25, then verify the overlap.
 
-The terms of the index are the short runs of words that an overlap is made of, and each document is a
+The terms of the index are the short runs of words that make up an overlap, and each document is a
 query. The threshold of an item is the least that a leak of it can score, so retrieval loses nothing
 that verification accepts. A retrieved item is verified around the passages of the document, which
 start every ``PASSAGE_STEP`` words and overlap by half. Words are runs of letters and digits, so
