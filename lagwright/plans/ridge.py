@@ -11,18 +11,17 @@ from lagwright.functions.values import double, pack
 from lagwright.operators.bundling import bundle, unbundle
 from lagwright.operators.feature_sets import with_features_as_coded
 from lagwright.operators.profiling import column_ranges
-from lagwright.operators.releases import usable_truths
+from lagwright.operators.releases import with_truths
 from lagwright.operators.ridge import ALPHA, RidgeModel, fit_ridge, predict_per_group
 from lagwright.operators.scaling import fit_scaler
 from lagwright.operators.stacking import stack
 from lagwright.operators.target_means import all_time_means, with_fitted_means
 from lagwright.plans.features import FEATURES_FOLDER, store_features
 from lagwright.schema import FORECAST_SCHEMA, LABEL_COLUMNS, MODEL_INPUTS
-from lagwright.session import concurrently
 from lagwright.sources.feature_tables import FeatureTables, read_test_features
 from lagwright.sources.keyed_tables import KeyedTable
 from lagwright.sources.model_files import load_model, save_model
-from lagwright.sources.scratch import output_folder, stage
+from lagwright.sources.scratch import output_folder, scratch_scope, stage
 from lagwright.sources.store import overwrite_table
 from lagwright.sources.submission_files import write_submission
 from lagwright.sources.tables import read_panels, read_releases, small_table
@@ -208,24 +207,21 @@ def ridge_refit_with_releases(
     """
     folder = output_folder(spark, output_dir)
     train, test = read_panels(spark, data_dir)
+    table = forecast_table(spark, folder)
 
-    def forecast(train: DataFrame, test: DataFrame) -> tuple[RidgeModel, DataFrame]:
+    def forecast(train: DataFrame, test: DataFrame, number: int | None = None) -> DataFrame:
         tables = store_features(train, test)
         model = fit_ridge(tables.train)
-        return model, model.predict(tables.test, "id")
-
-    def forecast_with_releases() -> tuple[RidgeModel, DataFrame]:
-        labelled = stage(test.join(usable_truths(read_releases(spark, data_dir)), "id", "left"))
+        save_model(spark, model, f"{folder}/{MODEL_FOLDER}", number=number)
+        return model.predict(tables.test, "id")
+
+    # One fit after the other, so that only one pair of feature tables is on disk at a time.
+    with scratch_scope(spark):
+        table.create(forecast(train, test, number=0))
+    with scratch_scope(spark):
+        labelled = stage(with_truths(test, read_releases(spark, data_dir)))
         enlarged = train.unionByName(labelled.where("y_target IS NOT NULL"))
-        return forecast(enlarged, labelled.where("y_target IS NULL").drop(*LABEL_COLUMNS))
-
-    (model, forecasts), (new_model, renewed) = concurrently(
-        spark, lambda: forecast(train, test), forecast_with_releases
-    )
-    table = forecast_table(spark, folder)
-    save_model(spark, model, f"{folder}/{MODEL_FOLDER}", number=0)
-    table.create(forecasts)
-    save_model(spark, new_model, f"{folder}/{MODEL_FOLDER}")
-    stored = table.merge(renewed)
+        still_open = labelled.where("y_target IS NULL").drop(*LABEL_COLUMNS)
+        stored = table.merge(forecast(enlarged, still_open))
     previous = table.read(before=1).withColumnRenamed("prediction", "previous_prediction")
     return stored.join(previous, "id", "left")
