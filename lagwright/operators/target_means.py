@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagwright.operators.ordering import OrderedGroups
-from lagwright.operators.skew import Lookup
+from lagwright.operators.skew import Lookup, join_on_keys
 from lagwright.schema import ENCODED_KEYS
 
 LABEL_KEYS = ("key_column", "label")
@@ -75,10 +75,17 @@ def with_fitted_means(df: DataFrame, means: Lookup) -> DataFrame:
     return df
 
 
-def point_in_time_means(step_totals: DataFrame, counts: bool = False) -> Lookup:
-    """Per label and step, the mean over strictly earlier steps, and on request their count."""
+def point_in_time_means(
+    step_totals: DataFrame, counts: bool = False, at: DataFrame | None = None
+) -> Lookup:
+    """Per label and step, the mean over strictly earlier steps, and on request their count.
+
+    With ``at``, only its labels and steps are kept. They may fit a broadcast when all would not.
+    """
     values = [F.col("target_count").alias("count")] if counts else []
     before = totals_before_each_step(step_totals)
+    if at is not None:
+        before = join_on_keys(before, at, [*LABEL_KEYS, "ts_index"], "left_semi")
     return Lookup.of(before.select(*LABEL_KEYS, "ts_index", *values, mean_of_totals()))
 
 

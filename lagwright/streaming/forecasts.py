@@ -94,7 +94,8 @@ class _LiveForecast(StreamJob):
         """Raw test rows with all the model inputs that do not depend on earlier predictions."""
         unlabelled = rows.withColumn("y_target", F.lit(None).cast("double"))
         new_steps = target_totals(unlabelled, "ts_index")
-        means = point_in_time_means(add_totals(self.totals.read().union(new_steps), "ts_index"))
+        totals = add_totals(self.totals.read().union(new_steps), "ts_index")
+        means = point_in_time_means(totals, at=new_steps)
         return rows_to_forecast(attach_by_label(rows, means, ["ts_index"]).withColumns(trend()))
 
 
@@ -237,8 +238,20 @@ class OnlineRefitStream(_LiveForecast):
         untouched = self.ledger.read(before=number).join(entries, "id", "left_anti")
         truths = untouched.select("id", _truth(F.col("release")).alias("truth"))
         truths = truths.union(entries.select("id", "truth")).select("id", "truth.*")
-        forecasts = flag_origin(self.forecasts.read_all(before=number), True)
-        labelled = forecasts.join(truths, "id", "left")
+        released = self._released_rows(truths, number)
+        self.fits.save(self.fits.load(before=1).including(released.dropna()), ALPHA, number)
+        return n_waiting
+
+    def _released_rows(self, truths: DataFrame, number: int) -> DataFrame:
+        """Inputs and labels of the rows that were forecast before a batch and have a truth.
+
+        The histories are rebuilt without the other inputs, which are shuffled only once to rejoin
+        them. They meet by the row's place in its file, since an id may have arrived twice.
+        """
+        stored = self.forecasts.read_all(before=number)
+        place = "struct(_metadata.row_index, _metadata.file_name)" if stored.inputFiles() else "0"
+        stored = stored.withColumn("_place", F.expr(place))
+        labelled = flag_origin(stored.drop("given"), True).join(truths, "id", "left")
         labelled = stage(labelled.withColumn("y_target", F.coalesce("y_target", "prediction")))
         training = needed_history(self.history.read(before=1), labelled, SERIES_KEYS, HISTORY_ROWS)
         inputs = (
@@ -246,9 +259,9 @@ class OnlineRefitStream(_LiveForecast):
             for index, name in enumerate(MODEL_INPUTS)
         )
         rows = with_history(labelled.unionByName(training, allowMissingColumns=True))
-        released = stage(rows.where("weight > 0").selectExpr(*inputs, *LABEL_COLUMNS))
-        self.fits.save(self.fits.load(before=1).including(released.dropna()), ALPHA, number)
-        return n_waiting
+        released = rows.where("weight > 0").select("_place", *HISTORY_COLUMNS, *LABEL_COLUMNS)
+        whole = stored.select("_place", "given").join(released, "_place")
+        return whole.selectExpr(*inputs, *LABEL_COLUMNS)
 
     def read(self) -> DataFrame:
         """Every forecast, with the batch in which its model was fitted; 0 for the first model."""
