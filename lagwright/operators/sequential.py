@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lagwright.functions.history import history_values
+from lagwright.functions.keys import entity_keys
 from lagwright.functions.values import pack
 from lagwright.operators.batches import group_starts, in_chunks, to_matrix, to_vector
-from lagwright.operators.ordering import BLOCK, OrderedGroups, last_rows
+from lagwright.operators.ordering import BLOCK, OrderedGroups, deal, last_rows
 from lagwright.operators.ridge import RidgeModel
 from lagwright.operators.skew import Lookup, join_on_keys
 from lagwright.operators.stacking import flag_origin, time_order
@@ -108,7 +109,8 @@ def walk(
     known = needed_history(known, future, keys, lookback.reach)
     rows = known.unionByName(flag_origin(future, True), allowMissingColumns=True)
     series = OrderedGroups.of(rows, keys, time_order(rows), _BLOCKS_SIDE_BY_SIDE)
-    task = _Task(predictor, lookback, [name for name in future.columns if name != "inputs"])
+    kept = [name for name in future.columns if name != "inputs"]
+    task = _Task(predictor, lookback, kept, series.n_rows)
     if series.is_cut is None:
         return task.walk(rows, keys, models)
     short = task.walk(rows.where(~series.is_cut), keys, models)
@@ -124,6 +126,7 @@ class _Task:
     predictor: Predictor
     lookback: Lookback
     kept: Sequence[str]
+    n_rows: int
 
     def walk(self, rows: DataFrame, keys: Sequence[str], models: DataFrame | None) -> DataFrame:
         """Walk each group from its first row to its last."""
@@ -139,8 +142,8 @@ class _Task:
                 columns = chunk.select(self.kept).filter(chunk["inputs"].is_valid()).columns
                 yield from pa.table(columns + walker.advance(chunk), schema.names).to_batches()
 
-        in_order = rows.repartition(*keys).sortWithinPartitions(*keys, *time_order(rows))
-        return in_order.mapInArrow(forecast, schema)
+        dealt = deal(rows, entity_keys(keys), self.n_rows)
+        return dealt.sortWithinPartitions(*keys, *time_order(rows)).mapInArrow(forecast, schema)
 
 
 def _walk_blocks(series: OrderedGroups, models: DataFrame | None, task: _Task) -> DataFrame:
