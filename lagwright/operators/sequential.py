@@ -106,7 +106,8 @@ def walk(
     """
     flag = "is_test" if "is_test" in history.columns else "0 AS is_test"
     known = history.selectExpr("id", *keys, "ts_index", flag, "y_target AS _target")
-    known = needed_history(known, future, keys, lookback.reach)
+    # Stored, or else counting and walking the series would each search the whole history.
+    known = stage(needed_history(known, future, keys, lookback.reach))
     rows = known.unionByName(flag_origin(future, True), allowMissingColumns=True)
     series = OrderedGroups.of(rows, keys, time_order(rows), _BLOCKS_SIDE_BY_SIDE)
     kept = [name for name in future.columns if name != "inputs"]

@@ -19,3 +19,10 @@ def test_a_batch_looks_up_only_the_means_of_its_own_steps(spark):
     totals = target_totals(rows, "ts_index")
     means = point_in_time_means(totals, at=totals.where("ts_index = 5")).table
     assert sorted(means.collect()) == [("code", "c", 5, 2.0), ("sub_category", "s", 5, 2.0)]
+
+
+def test_a_walk_does_not_search_the_history_again(spark):
+    future = spark.range(99).selectExpr("id", "id % 3 k", "99 + id ts_index", "array(0D) inputs")
+    history = spark.range(99).selectExpr("id", "id % 3 k", "id ts_index", "0D AS y_target")
+    plan = physical_plan(walk(history, future, ridge_predictor(None), ["k"]))
+    assert "Join" not in plan and plan.count("Exchange") == 1
